@@ -1,0 +1,46 @@
+"""Card families: connected components of cards linked by reissue or covering relations.
+
+Min-label propagation with pointer jumping, all as DataFrame joins and
+aggregates: each round every node takes the smallest label among itself and
+its neighbours (a grouped ``min``, partially aggregated before the shuffle,
+so a covering card with many children costs one row per task), then jumps to
+its label's label.  Rounds stop when no label changes; the labels are
+checkpointed each round so the plan stays small.  The number of rounds grows
+with the logarithm of a family's diameter, not with the number of cards.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def connected_min_labels(edges: DataFrame, nodes: DataFrame, max_rounds: int = 64,
+                         materialize=None) -> DataFrame:
+    """(node, label) where label is the smallest node reachable from node.
+
+    ``edges`` has columns src, dst (undirected; self loops allowed);
+    ``nodes`` has column node and may contain nodes without edges.
+    ``materialize(df, label)`` cuts lineage between rounds.
+    """
+    both = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
+            .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
+            .filter(F.col("a") != F.col("b")).distinct())
+    if materialize is not None:
+        both = materialize(both, "edges")
+    labels = nodes.select("node").distinct().select("node", F.col("node").alias("label"))
+    for round_no in range(max_rounds):
+        offered = (both.join(labels.withColumnRenamed("node", "a"), "a")
+                   .select(F.col("b").alias("node"), F.col("label").alias("offer")))
+        best = (labels.select("node", F.col("label").alias("offer")).unionByName(offered)
+                .groupBy("node").agg(F.min("offer").alias("best")))
+        jumped = (best.join(best.select(F.col("node").alias("best"), F.col("best").alias("hop")), "best", "left")
+                  .select("node", F.least(F.col("best"), F.coalesce(F.col("hop"), F.col("best"))).alias("label")))
+        if materialize is not None:
+            jumped = materialize(jumped, f"labels-{round_no}")
+        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old"))
+        done = changed.limit(1).count() == 0
+        labels = jumped
+        if done:
+            return labels
+    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
