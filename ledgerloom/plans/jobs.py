@@ -30,7 +30,6 @@ SPAN_START = dt.date(2026, 3, 2)
 SPAN_END = dt.date(2026, 4, 1)
 RUN_DATE = dt.date(2026, 3, 10)
 RECON_KEYS = [("card", "card"), ("txn_date", "txn_date"), ("amount", "amount")]
-MOVEMENTS_RULE = "TFV_CDAV_MOV"
 
 
 def _ledger(spark: SparkSession, tables_dir: str) -> Ledger:
