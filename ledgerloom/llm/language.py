@@ -154,6 +154,6 @@ def language_report(spark: SparkSession, tables_dir: str, folds: int = 5) -> Dat
                         "rejected")
 
 
-def with_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+def with_known_language(docs: DataFrame) -> DataFrame:
     """The documents whose language the model is certain of."""
     return identify(docs, train_on(docs)).where("NOT rejected").select(*docs.columns)
