@@ -19,10 +19,14 @@ from pyspark.sql import functions as F
 BLOCK_BYTES = 16_000_000
 
 
+def block_count(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> int:
+    """How many blocks of the given size the texts of ``docs`` fill."""
+    return -(-(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes) or 1
+
+
 def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
-    """``docs`` with a column ``block``, and the number of blocks; texts are spread evenly by id and content."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    count = -(-size // block_bytes) or 1
+    """``docs`` with a column ``block``, and the number of blocks; texts are spread evenly by id and length."""
+    count = block_count(docs, block_bytes)
     return docs.withColumn("block", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(count)).cast("int")), count
 
 

@@ -18,6 +18,8 @@ Work that no link can come from is avoided without losing one:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -27,7 +29,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerloom.functions.components import component_labels
-from ledgerloom.llm.blocks import bucket_slices, columns, in_blocks, pack, table, unpack
+from ledgerloom.llm.blocks import block_count, bucket_slices, columns, pack, table, unpack
 from ledgerloom.llm.text import add_columns, hash_windows, hash_words, lower_spaced_words, text_bytes
 from ledgerloom.session import checkpoint_root
 from ledgerloom.sources.tables import read_table
@@ -52,15 +54,44 @@ def gram_set(text: bytes, words: int) -> np.ndarray:
     return np.unique(hash_windows(hashes, min(words, len(hashes)))) if len(hashes) else hashes
 
 
-def set_prints(docs: DataFrame, words: int, keep: list[str]) -> DataFrame:
-    """``docs`` with n_shingles and a digest that equal sets share."""
+def _print(grams: np.ndarray) -> bytes:
+    return xxhash.xxh3_128_digest(grams.tobytes())
+
+
+def set_prints(docs: DataFrame, words: int) -> DataFrame:
+    """doc_id, n_shingles and a digest that equal sets share."""
 
     def measure(texts: list[bytes]) -> list[list]:
         sets = [gram_set(t, words) for t in texts]
-        return [[len(s) for s in sets], [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]]
+        return [[len(s) for s in sets], [_print(s) for s in sets]]
 
     fields = [T.StructField("n_shingles", T.LongType()), T.StructField("print", T.BinaryType())]
-    return add_columns(docs, lambda: measure, fields, keep=keep)
+    return add_columns(docs, lambda: measure, fields, keep=["doc_id"])
+
+
+def _firsts(prints: list[bytes], ids: list[int]) -> list[int]:
+    """For each distinct print the row with the smallest id."""
+    best: dict[bytes, int] = {}
+    for row, name in enumerate(prints):
+        if name not in best or ids[row] < ids[best[name]]:
+            best[name] = row
+    return list(best.values())
+
+
+def class_texts(docs: DataFrame, words: int, blocks: int) -> DataFrame:
+    """Texts in blocks by their set's print, so that equal sets meet; each batch sends one copy of a set at most."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [gram_set(t, words) for t in text_bytes(batch.column(1))]
+            prints, ids = [_print(s) for s in sets], batch.column(0).to_pylist()
+            rows = pa.array([r for r in _firsts(prints, ids) if len(sets[r])], pa.int64())
+            names = pa.array([int.from_bytes(prints[r][:8], "little") % blocks for r in rows.to_pylist()], pa.int32())
+            yield pa.RecordBatch.from_arrays([names, batch.column(0).take(rows), batch.column(1).take(rows)],
+                                             names=["block", "doc_id", "text"])
+
+    return docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        run, "block int, doc_id long, text string")
 
 
 def _split(frame: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -68,7 +99,14 @@ def _split(frame: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
 
 
 def _text_sets(words: int):
-    return lambda group: (group["doc_id"].to_numpy(), [gram_set(t, words) for t in text_bytes(group["text"])])
+    """Reads a block's distinct sets, each with the smallest id that has it."""
+
+    def read(group: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
+        ids, sets = group["doc_id"].to_numpy(), [gram_set(t, words) for t in text_bytes(group["text"])]
+        rows = _firsts([_print(s) for s in sets], ids.tolist())
+        return ids[rows], [sets[r] for r in rows]
+
+    return read
 
 
 def _ask(read, buckets: int, part: int):
@@ -160,10 +198,10 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(linked("_left", "_right")).select("a", "b")
 
 
-def link_classes(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links between the documents of ``texts`` (doc_id and text, no two sets equal) that join all similar ones."""
-    blocks, buckets = in_blocks(texts)
-    grouped = blocks.groupBy("block")
+def link_classes(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links that join all similar sets; each stands for its documents by their smallest id."""
+    buckets = block_count(docs)
+    grouped = class_texts(docs, words, buckets).groupBy("block")
     asked = lambda g, read, part: g.applyInArrow(_ask(read, buckets, part), from_arrow_schema(ASKED)).groupBy(
         "bucket").applyInArrow(_answer, from_arrow_schema(ANSWER)).groupBy("block")
     sets = grouped.cogroup(asked(grouped, _text_sets(words), FIRST_LOOK)).applyInArrow(
@@ -206,12 +244,10 @@ def near_copy_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.select("doc_id", "text")
-    prints = set_prints(docs, words, ["doc_id"]).checkpoint()
+    prints = set_prints(docs, words).checkpoint()
     with_words = prints.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = with_words.groupBy("print").agg(F.min("doc_id").alias("first"))
-    chosen = classes.select(F.col("first").alias("doc_id"))
-    texts = docs.join(chosen, "doc_id").dropDuplicates(["doc_id"])
-    labels = component_labels(link_classes(texts, words, percent))
+    labels = component_labels(link_classes(docs, words, percent))
     groups = classes.join(labels, F.col("first") == F.col("node"), "left").select(
         "print", F.coalesce("label", "first").alias("label"))
     alone = F.when(F.col("doc_id").isNull() | (F.col("n_shingles") == 0), F.col("doc_id"))
