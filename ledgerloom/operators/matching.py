@@ -192,14 +192,38 @@ class PassResult:
     pairs: DataFrame
     open_left: DataFrame
     open_right: DataFrame
-    state: DataFrame
 
 
 def apply_rule(left: DataFrame, right: DataFrame, rule: Rule) -> PassResult:
-    """One rule alone on two frames; pairs are (txn_date, <left>_id, <right>_id)."""
-    state = label_rule(to_state({rule.left_feed: left, rule.right_feed: right}), rule)
-    pairs = rule_pairs(state, replace(rule, enabled=True)).drop("rule")
-    return PassResult(pairs, open_rows(state, rule.left_feed), open_rows(state, rule.right_feed), state)
+    """One rule alone on two frames; pairs are (txn_date, <left>_id, <right>_id).
+
+    Pairs come from one join of the usable keys; a side stays open where no
+    distinct key of the other side fits, so neither open side multiplies rows.
+    """
+    sides = [with_alternates(df).select(*CONFORMED_COLUMNS) for df in (left, right)]
+    feeds = (rule.left_feed, rule.right_feed)
+
+    def keys(side: int, prefix: str) -> DataFrame:
+        column = rule.key_for(feeds[side])
+        rows = sides[side].where(usable_key(column) & F.col("amount").isNotNull())
+        return rows.select(F.col(column).alias(f"{prefix}key"), F.col("amount").alias(f"{prefix}amount"),
+                           F.col("txn_date").alias(f"{prefix}date"), F.col("id").alias(f"{prefix}id"))
+
+    def agree(key: Column, amount: Column, date: Column) -> Column:
+        both = (key == F.col("_rkey")) & (amount == F.col("_ramount"))
+        return both & (date == F.col("_rdate")) if rule.same_date else both
+
+    pairs = keys(0, "_l").join(keys(1, "_r"), agree(F.col("_lkey"), F.col("_lamount"), F.col("_ldate"))).select(
+        F.col("_ldate" if feeds[0] == "B" else "_rdate").alias("txn_date"),
+        F.col("_lid").alias(f"{feeds[0].lower()}_id"), F.col("_rid").alias(f"{feeds[1].lower()}_id"))
+
+    def unpaired(side: int) -> DataFrame:
+        column = rule.key_for(feeds[side])
+        other = keys(1 - side, "_r").select("_rkey", "_ramount", *(["_rdate"] if rule.same_date else [])).distinct()
+        fits = agree(F.col(column), F.col("amount"), F.col("txn_date")) & usable_key(column)
+        return sides[side].join(other, fits, "left_anti")
+
+    return PassResult(pairs, unpaired(0), unpaired(1))
 
 
 @dataclass
@@ -269,16 +293,16 @@ def labelled_pairs(state: DataFrame, rules: Sequence[Rule], date_feed: str = "B"
             cond, value = F.col("rule") == F.lit(r.name), F.col(r.key_for(feed))
             key = F.when(cond, value) if key is None else key.when(cond, value)
         rows = state.filter((F.col("side") == feed) & F.col("rule").isin(names))
-        return rows.select("rule", key.alias("_k"), "amount", day_key.alias("_d"),
-                           F.col("id").alias(f"{prefix}id"), F.col("txn_date").alias(f"{prefix}date"))
-
-    left, right = side(lf, "_l"), side(rf, "_r")
-    cond = ((left["rule"] == right["rule"]) & (left["_k"] == right["_k"]) & (left["amount"] == right["amount"])
-            & left["_d"].eqNullSafe(right["_d"]))
-    date_col = left["_ldate"] if date_feed == lf else right["_rdate"]
-    return left.join(right, cond).select(
-        left["rule"].alias("rule"), date_col.alias("txn_date"),
-        left["_lid"].alias(f"{lf.lower()}_id"), right["_rid"].alias(f"{rf.lower()}_id"),
+        return rows.select(*[c.alias(prefix + n) for n, c in (
+            ("rule", F.col("rule")), ("key", key), ("amount", F.col("amount")), ("day", day_key), ("id", F.col("id")),
+            ("date", F.col("txn_date")))])
+
+    agree = F.col("_lday").eqNullSafe(F.col("_rday"))
+    for name in ("rule", "key", "amount"):
+        agree = agree & (F.col("_l" + name) == F.col("_r" + name))
+    return side(lf, "_l").join(side(rf, "_r"), agree).select(
+        F.col("_lrule").alias("rule"), F.col("_ldate" if date_feed == lf else "_rdate").alias("txn_date"),
+        F.col("_lid").alias(f"{lf.lower()}_id"), F.col("_rid").alias(f"{rf.lower()}_id"),
     )
 
 
@@ -331,19 +355,27 @@ def _mark(frame: DataFrame, source: DataFrame, rule: Rule, live: Column, tag: st
                        F.coalesce(F.col(tag), F.lit(False)).alias(tag))
 
 
-def potential_mask(state: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Add ``_p``: bit i set when rule i has a partner for the row in ``state`` as given.
+def rule_bits(frame: DataFrame, rules: Sequence[tuple[int, Rule, Column]], column: str) -> DataFrame:
+    """Add ``column``: bit i is set when rule i has a partner for the row within ``frame``.
 
-    Open sets only shrink along a cascade, so a row can only ever be paired by
-    a rule whose bit is set.  Every rule's key set is computed from the same
-    input, so the plan is a linear chain of joins.
+    ``rules`` gives each rule's bit, the rule, and which rows may take part.
+    Every such row yields one entry for each rule, so that one aggregate finds
+    the keys with both sides and one join brings the bits back, whatever the
+    number of rules.  ``frame`` needs a stored row number ``_row``.
     """
-    out = state
-    for i, rule in enumerate(rules):
-        live = F.col("rule").isNull() & _side_usable(rule)
-        out = _mark(out, state, rule, live, f"_b{i}")
-    mask = sum((F.col(f"_b{i}").cast("int") * F.lit(1 << i) for i in range(len(rules))), F.lit(0))
-    return out.select(*state.columns, mask.alias("_p"))
+    side = F.col("side")
+    entries = [F.when(live & _side_usable(rule), F.struct(
+        F.lit(bit).alias("bit"), _side_value(rule).alias("key"), F.col("amount").alias("value"),
+        (F.col("txn_date") if rule.same_date else F.lit(None).cast("date")).alias("day"),
+        (side == rule.left_feed).alias("left"))) for bit, rule, live in rules]
+    one = F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e")
+    rows = frame.select("_row", one).select("_row", F.struct("e.bit", "e.key", "e.value", "e.day").alias("entry"), "e.left")
+    both = (rows.groupBy("entry").agg(F.min("left").alias("_least"), F.max("left").alias("_most"))
+            .where("_most AND NOT _least").select(F.col("entry").alias("_hit")))
+    bits = (rows.join(both, F.col("entry").eqNullSafe(F.col("_hit")))
+            .groupBy(F.col("_row").alias("_marked")).agg(F.bit_or(F.expr("shiftleft(1, entry.bit)")).alias("_bits")))
+    return frame.join(bits, F.col("_row") == F.col("_marked"), "left").select(
+        *[c for c in frame.columns if c != column], F.coalesce("_bits", F.lit(0)).alias(column))
 
 
 def rule_rounds(masks: Iterable[int], n_rules: int) -> list[list[int]]:
@@ -374,8 +406,7 @@ def rule_rounds(masks: Iterable[int], n_rules: int) -> list[list[int]]:
     return [[c[j] for c in clusters.values() if len(c) > j] for j in range(depth)]
 
 
-def cascade(state: DataFrame, rules: Sequence[Rule], materialize=None, date_feed: str = "B",
-            passive: DataFrame | None = None) -> CascadeResult:
+def cascade(state: DataFrame, rules: Sequence[Rule], materialize=None, date_feed: str = "B") -> CascadeResult:
     """Apply rules in order; rows paired by a rule leave all later rules.
 
     Exact, and usually far fewer steps than one per rule: one job marks which
@@ -384,31 +415,23 @@ def cascade(state: DataFrame, rules: Sequence[Rule], materialize=None, date_feed
     every cluster at once.  ``materialize(df, label)`` cuts lineage after the
     marking job and after each round; without it the plain sequential form is
     used.  Disabled rules pair and remove nothing.
-
-    ``passive`` rows (same layout) are known to take no part; they are
-    written with the first step and returned unchanged in the final state.
     """
     enabled = [r for r in rules if r.enabled]
     if materialize is None or len(enabled) <= 1:
-        full = state if passive is None else state.unionByName(passive)
-        return cascade_sequential(full, enabled, materialize, date_feed)
-    marked = potential_mask(state, enabled)
-    if passive is not None:
-        marked = marked.unionByName(passive.withColumn("_p", F.lit(0)))
+        return cascade_sequential(state.drop("_row"), enabled, materialize, date_feed)
+    if "_row" not in state.columns:
+        state = materialize(state.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    open_ = F.col("rule").isNull()
+    marked = rule_bits(state, [(i, rule, open_) for i, rule in enumerate(enabled)], "_p")
     marked = materialize(marked, "potential")
     masks = [r["_p"] for r in marked.filter(F.col("_p") != 0).select("_p").distinct().collect()]
-    settled = marked.filter(F.col("_p") == 0).drop("_p")
+    settled = marked.filter(F.col("_p") == 0).drop("_p", "_row")
     active = marked.filter(F.col("_p") != 0)
     for k, round_rules in enumerate(rule_rounds(masks, len(enabled))):
-        source = active
-        labelled = active
-        for i in round_rules:
-            rule = enabled[i]
-            live = F.col("rule").isNull() & ((F.col("_p").bitwiseAND(F.lit(1 << i))) != 0) & _side_usable(rule)
-            labelled = _mark(labelled, source, rule, live, "_hit")
-            labelled = labelled.select(*[
-                F.when(F.col("_hit") & F.col("rule").isNull(), F.lit(rule.name)).otherwise(F.col("rule")).alias("rule")
-                if c == "rule" else F.col(c) for c in active.columns])
-        active = materialize(labelled, f"round-{k + 1}")
-    final = active.drop("_p").unionByName(settled)
+        live = [(i, enabled[i], open_ & (F.col("_p").bitwiseAND(F.lit(1 << i)) != 0)) for i in round_rules]
+        hits = rule_bits(active, live, "_hits")
+        name = F.coalesce(*[F.when(F.col("_hits").bitwiseAND(F.lit(1 << i)) != 0, F.lit(enabled[i].name))
+                            for i in round_rules])
+        active = materialize(hits.withColumn("rule", F.coalesce("rule", name)).drop("_hits"), f"round-{k + 1}")
+    final = active.drop("_p", "_row").unionByName(settled)
     return CascadeResult(final, labelled_pairs(final, enabled, date_feed))

@@ -13,13 +13,9 @@ A close of run date D
 
 Scale
 -----
-Open A grows every day (unmatched A rows never expire) while open B holds
-about two days of B.  Each close therefore splits open A *once* into rows
-that share a (card value, amount) with some open B row under any remaining
-rule -- the only rows a rule could ever pair, since open sets only shrink --
-and the rest, which pass straight to the closing open items.  The rule
-cascade then runs over those candidates and open B only, with one written
-lineage cut per rule.  The split is exact, not a heuristic.
+Open A grows every day, since unmatched A rows never expire.  One aggregate over
+the keys of all open rows tells which rows any rule could still pair; the others
+take no part in the later steps of the close.
 """
 
 from __future__ import annotations
@@ -29,7 +25,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,10 +38,9 @@ from ledgerloom.operators.matching import (
     load_rules,
     rules_between,
     to_state,
-    usable_key,
 )
 from ledgerloom.schemas import AMOUNT_TYPE, OPEN_ITEMS_SCHEMA
-from ledgerloom.session import Scratch, compact
+from ledgerloom.session import Scratch, by_size
 from ledgerloom.schemas import FEED_TABLES
 from ledgerloom.sources.feeds import DateLike, as_date, load_backlog, load_column_maps, load_feed
 from ledgerloom.sources.tables import read_table
@@ -123,49 +118,6 @@ def _null_card(df: DataFrame) -> DataFrame:
     return df.filter(F.col("card").isNull())
 
 
-def spread_key(column: str, usable: Column) -> Column:
-    """The column where ``usable``, else a value no key can equal that spreads across partitions."""
-    return F.when(usable, F.col(column)).otherwise(
-        F.concat(F.lit("~"), F.coalesce(F.col("id").cast("string"), F.lit(""))))
-
-
-def flag_membership(frame: DataFrame, keys: DataFrame, column: str, flag: str) -> DataFrame:
-    """OR into boolean ``flag`` whether (``column``, amount) is among ``keys`` (columns _v, amount).
-
-    ``keys`` must be distinct, so the left join never multiplies rows.  Rows
-    whose value is not usable take part with a never-matching spread key, so
-    the frame is read once and NULLs do not gather in one partition.
-    """
-    usable = usable_key(column) & F.col("amount").isNotNull()
-    probe = frame.withColumn("_live", usable).withColumn("_v", spread_key(column, F.col("_live")))
-    hit = keys.select("_v", "amount", F.lit(True).alias("_live"), F.lit(True).alias("_hit"))
-    out = probe.join(hit, ["_v", "amount", "_live"], "left")
-    return out.withColumn(flag, F.col(flag) | F.coalesce(F.col("_hit"), F.lit(False))).drop("_v", "_live", "_hit")
-
-
-def candidate_flags(open_a: DataFrame, open_b: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Open A with boolean ``cand``: true when some rule could pair the row.
-
-    For each A key column used by a rule, the row is a candidate when (its
-    value, its amount) is among the distinct (value, amount) of the B key
-    columns used by the rules.  A superset of the rows the rules can pair,
-    which is all the cascade needs to be exact.
-    """
-    a_cols = sorted({r.key_for("A") for r in rules if r.enabled})
-    b_cols = sorted({r.key_for("B") for r in rules if r.enabled})
-    flagged = open_a.withColumn("cand", F.lit(False))
-    if not a_cols:
-        return flagged
-    keys = None
-    for col in b_cols:
-        part = open_b.filter(usable_key(col) & F.col("amount").isNotNull()).select(F.col(col).alias("_v"), "amount")
-        keys = part if keys is None else keys.unionByName(part)
-    keys = keys.distinct()
-    for col in a_cols:
-        flagged = flag_membership(flagged, keys, col, "cand")
-    return flagged
-
-
 def close_day(
     spark: SparkSession,
     run_date: DateLike,
@@ -200,29 +152,21 @@ def close_day(
     if initial is not None:
         s1 = label_rule(s1, initial)
 
-    # 2. open sets after the first rule; open A splits into candidates and resting rows
-    open_a = _not_null_card(oa0).unionByName(s1.filter(alive & (F.col("side") == "A")).select(*CONFORMED_COLUMNS))
-    open_b = _not_null_card(ob0).unionByName(s1.filter(alive & (F.col("side") == "B")).select(*CONFORMED_COLUMNS))
-    flagged = candidate_flags(open_a, open_b, later)
-    no_rule = F.lit(None).cast("string").alias("rule")
-    split = scratch.materialize(
-        flagged.select(F.lit("A").alias("side"), *CONFORMED_COLUMNS, no_rule, F.col("cand").alias("_active"))
-        .unionByName(open_b.select(F.lit("B").alias("side"), *CONFORMED_COLUMNS, no_rule, F.lit(True).alias("_active")))
-        .unionByName(s1.filter(~alive).withColumn("_active", F.lit(False))),
-        "open-split")
+    # 2. the day's rows join the opening items; rows paired already keep their rule
+    opened = to_state({"A": _not_null_card(oa0), "B": _not_null_card(ob0)}).unionByName(s1)
+    opened = scratch.materialize(opened.withColumn("_row", F.monotonically_increasing_id()), "open")
 
     # 3. remaining A-B rules; the final state also carries the first rule's pairs
-    result = cascade(split.filter("_active").drop("_active"), later, scratch.materialize,
-                     passive=split.filter(~F.col("_active")).drop("_active"))
+    result = cascade(opened, later, scratch.materialize)
     state = result.state
     ab_pairs = labelled_pairs(state, ab_rules)
 
-    # 4. expiry and the movements rule (computed inside the final write)
+    # 4. expiry and the movements rule 
     open_b_after = state.filter(alive & (F.col("side") == "B")).select(*CONFORMED_COLUMNS)
     expired = (open_b_after.filter(F.col("txn_date").isNull() | (F.col("txn_date") != F.lit(day)))
                .withColumn("feed", F.lit("B")).withColumn("reason", F.lit("expired")))
     s9 = to_state({"B": open_b_after.filter(F.col("txn_date") == F.lit(day)), "M": lm})
-    s9 = cascade(s9, bm_rules, None).state if bm_rules else s9
+    s9 = scratch.materialize(cascade(s9, bm_rules, None).state if bm_rules else s9, "movements")
     bm_pairs = labelled_pairs(s9, bm_rules) if bm_rules else spark.createDataFrame(
         [], "rule string, txn_date date, b_id bigint, m_id bigint")
 
@@ -338,7 +282,7 @@ class CloseStore:
     def write_day(self, close: DayClose) -> None:
         attempt = uuid.uuid4().hex
         path = f"{self.results_path}/run_date={close.run_date.isoformat()}/attempt={attempt}"
-        compact(self.spark, close.results()).write.mode("errorifexists").partitionBy("kind").parquet(path)
+        by_size(close.results()).write.mode("errorifexists").partitionBy("kind").parquet(path)
         (self.spark.createDataFrame([(close.run_date, attempt)], "run_date date, attempt string")
          .withColumn("committed_at", F.current_timestamp())
          .coalesce(1).write.mode("append").json(self.commits_path))

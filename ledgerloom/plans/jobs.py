@@ -20,6 +20,7 @@ from ledgerloom.operators import audit, joins, matching, transforms
 from ledgerloom.plans import reports
 from ledgerloom.plans.close import CloseStore, Ledger, close_span, daily_close
 from ledgerloom.schemas import CONFORMED_COLUMNS, MOVEMENT_COLUMNS, OPEN_ITEMS_SCHEMA, TOTAL_TYPE
+from ledgerloom.functions.components import component_labels
 from ledgerloom.session import Scratch, work_folder
 from ledgerloom.sinks.tables import Output, TableStore, route_outputs
 from ledgerloom.sources import tables as source_tables
@@ -528,13 +529,11 @@ def approx_distinct_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def card_families(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every card with its family: the smallest card linked to it by reissue or covering relations."""
-    from ledgerloom.functions.families import connected_min_labels
-
     ledger = _ledger(spark, tables_dir)
     frames = [ledger.feed("A"), ledger.feed("B"), ledger.backlogs["A"], ledger.backlogs["B"]]
     nodes, edges = reports.card_edges(frames)
-    scratch = Scratch(spark)
-    labels = connected_min_labels(edges, nodes, materialize=scratch.materialize)
+    alone = nodes.select(F.col("node").alias("a"), F.col("node").alias("b"))
+    labels = component_labels(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).unionByName(alone))
     return labels.select(F.col("node").alias("card"), F.col("label").alias("family"))
 
 

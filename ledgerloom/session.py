@@ -61,15 +61,13 @@ def work_folder(spark: SparkSession, label: str, key: str | None = None) -> str:
     return f"{checkpoint_root(spark)}/ledgerloom/{label}-{suffix}"
 
 
-def compact(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Cap a frame's partitions at ``spark.sql.shuffle.partitions`` without a shuffle.
+def by_size(df: DataFrame) -> DataFrame:
+    """Let Spark choose the partitions of a frame by their size before it is stored.
 
-    Unions concatenate their inputs' partitions, so iterative plans would
-    otherwise multiply tiny partitions step after step.  ``coalesce`` never
-    raises the count, so large inputs keep the parallelism the session is
-    sized for.
+    Unions add up their inputs' partitions, so iterative plans would otherwise
+    multiply tiny ones; large or skewed partitions are split.
     """
-    return df.coalesce(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.hint("rebalance")
 
 
 class Scratch:
@@ -89,11 +87,4 @@ class Scratch:
         """Compute ``df`` once, store it reliably, and return a frame reading the stored copy."""
         self._n += 1
         checkpoint_root(self.spark)
-        return compact(self.spark, df).checkpoint(eager=True)
-
-    def write(self, df: DataFrame, label: str = "step") -> DataFrame:
-        """Like :meth:`materialize` but as parquet under this scratch folder (readable later)."""
-        self._n += 1
-        path = f"{self.folder}/{self._n:05d}-{label}"
-        compact(self.spark, df).write.mode("errorifexists").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        return by_size(df).checkpoint(eager=True)

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom.operators.transforms import Predicate, filter_chain
-from ledgerloom.session import compact
+from ledgerloom.session import by_size
 
 LOG_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -86,7 +86,8 @@ class TableStore:
         return T.StructType.fromJson(json.loads(log[0]["schema"]))
 
     def read(self, name: str) -> DataFrame:
-        """The table's current rows: its last replace plus the appends after it."""
+        """The table's current rows: its last replace plus the appends after it, by any writer so far."""
+        self._logs.pop(name.lower(), None)
         log = self._log(name)
         if not log:
             raise ValueError(f"table {name} does not exist")
@@ -110,7 +111,7 @@ class TableStore:
 
     def _write_part(self, name: str, df: DataFrame) -> str:
         part = f"part-{len(self._log(name)) + 1:06d}-{uuid.uuid4().hex[:12]}"
-        compact(self.spark, df).write.mode("errorifexists").format(self.fmt).save(f"{self.path(name)}/{part}")
+        by_size(df).write.mode("errorifexists").format(self.fmt).save(f"{self.path(name)}/{part}")
         return part
 
     def create_empty_like(self, name: str, df: DataFrame) -> DataFrame:

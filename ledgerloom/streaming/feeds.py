@@ -10,12 +10,13 @@ with its feed letter.
   file's rows.
 * :func:`close_continuously` closes business dates as rows arrive.  Every
   micro-batch is landed as its own idempotent table, and each date whose rows
-  can no longer arrive -- the latest load time seen, minus the allowed
-  lateness, has passed the end of the date -- is closed in order into a
+  can no longer arrive -- the latest load time of the slowest feed, minus the
+  allowed lateness, has passed the end of the date -- is closed in order into a
   :class:`~ledgerloom.plans.close.CloseStore`.  Open A and open B are the
   state carried between dates; the store's commit log is where a restarted
-  stream resumes, so no date is closed twice and no pair is repeated.  When
-  the input ends, the remaining dates of the span are closed.
+  stream resumes, so no date is closed twice and no pair is repeated.  The
+  remaining dates of the span are closed when the caller says that the input
+  has ended.
 """
 
 from __future__ import annotations
@@ -38,10 +39,11 @@ def feed_stream(spark: SparkSession, folder: str, feed: str, mapping: ColumnMapp
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """One raw feed as a stream of conformed rows with its feed letter and load time."""
     table = FEED_TABLES[feed]
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.parquet(folder)
+    # The pattern names files and folders of part files alike.
+    raw = reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
     mapped = {dst: F.col(f"`{src}`") for src, dst in mapping.pairs}
     return raw.select(
         F.lit(feed).alias("feed"),
@@ -113,10 +115,10 @@ class ContinuousClose:
         self.batches.replace(f"batch_{batch_id:010d}", batch.select(*LANDING_COLUMNS))
         self.batches.append("landed", self.spark.createDataFrame([(batch_id,)], "batch_id long"))
         landed = self._landed()
-        latest = landed.agg(F.max("loaded_at")).collect()[0][0]
-        if latest is None:
+        latest = [r[1] for r in landed.groupBy("feed").agg(F.max("loaded_at")).collect() if r[1] is not None]
+        if len(latest) < len(FEED_TABLES):
             return
-        complete = (latest - self.lateness).date() - dt.timedelta(days=1)
+        complete = (min(latest) - self.lateness).date() - dt.timedelta(days=1)
         last = min(self.end, complete)
         if last >= self.start:
             close_span(self._ledger(landed), self.start, last, self.store)
@@ -132,12 +134,16 @@ class ContinuousClose:
 def close_continuously(spark: SparkSession, folder: str, maps: dict[str, ColumnMapping], rules: list[Rule],
                        backlogs: dict[str, DataFrame], root: str, start: DateLike, end: DateLike,
                        lateness: dt.timedelta = dt.timedelta(days=14),
-                       max_files_per_trigger: int | None = None) -> CloseStore:
-    """Stream the feeds in ``folder`` and close the span's dates as their rows arrive."""
+                       max_files_per_trigger: int | None = None, input_ended: bool = False) -> CloseStore:
+    """Stream the feeds in ``folder`` and close the span's dates as their rows arrive.
+
+    Dates that rows may still arrive for stay open, unless ``input_ended`` says
+    that there will be none.
+    """
     closer = ContinuousClose(spark, rules, backlogs, root, start, end, lateness)
     query = (all_feeds_stream(spark, folder, maps, max_files_per_trigger)
              .writeStream.foreachBatch(closer.handle)
              .option("checkpointLocation", f"{root}/stream-checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return closer.finish()
+    return closer.finish() if input_ended else closer.store

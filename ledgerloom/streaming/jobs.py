@@ -22,5 +22,6 @@ def streaming_close(spark: SparkSession, tables_dir: str, start=SPAN_START, end=
     """Close the span while streaming the feeds; return every A-B pair with rule and run date."""
     ledger = Ledger.open(spark, tables_dir)
     root = work_folder(spark, "stream-close")
-    store = close_continuously(spark, tables_dir, ledger.maps, ledger.rules, ledger.backlogs, root, start, end)
+    store = close_continuously(spark, tables_dir, ledger.maps, ledger.rules, ledger.backlogs, root, start, end,
+                               input_ended=True)
     return store.results("ab_pair").select("run_date", "rule", "txn_date", "a_id", "b_id")
