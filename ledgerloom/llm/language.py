@@ -70,8 +70,9 @@ class LanguageModel:
         """Fit on four fifths of the rows and calibrate on the rest."""
         languages = sorted(set(labels))
         rng = np.random.default_rng(7)
-        counts = np.stack([gram_counts(t) for t in texts]).astype(np.float32)
-        counts /= np.maximum(counts.sum(axis=1, keepdims=True), 1)
+        # One byte a count keeps the sample small; no n-gram of a sample row needs more.
+        packed = np.stack([np.minimum(gram_counts(t), 255).astype(np.uint8) for t in texts])
+        sizes = np.maximum(packed.sum(axis=1, dtype=np.int64), 1)[:, None]
         target = np.searchsorted(languages, labels)
         order = rng.permutation(len(texts))
         fit, held = order[len(order) // 5:], order[:len(order) // 5]
@@ -81,15 +82,16 @@ class LanguageModel:
             step = rate * (1 - epoch / epochs)
             for low in range(0, len(fit), batch):
                 rows = fit[low:low + batch]
-                mean = counts[rows] @ embed
+                counts = (packed[rows] / sizes[rows]).astype(np.float32)
+                mean = counts @ embed
                 error = softmax(mean @ out)
                 error[np.arange(len(rows)), target[rows]] -= 1
                 back = error @ out.T
                 out -= step / len(rows) * (mean.T @ error)
                 # An embedding's gradient is tiny, since each n-gram is a small part of its text.
-                embed -= 20 * step / len(rows) * (counts[rows].T @ back)
+                embed -= 20 * step / len(rows) * (counts.T @ back)
         table = embed @ out
-        scores = counts[held] @ table
+        scores = np.stack([packed[i] @ table / sizes[i] for i in held]) if len(held) else np.empty((0, len(languages)))
         scales = 2.0 ** np.arange(-3, 7)
         truth = np.arange(len(held)), target[held]
         loss = [-np.log(softmax(scores * s)[truth] + 1e-9).mean() for s in scales] if len(held) else [0.0]
