@@ -1,32 +1,15 @@
-"""Match rules, one-rule passes and the ordered rule cascade.
+"""Match rules and one-rule passes.
 
 A rule pairs a row of one feed with a row of another when a key column of
 each is exactly equal (no trimming; NULL never matches; '' is a value of a
 primary card but a blank alternate card never matches), the amounts are equal
 and not NULL, and, for dated rules, the transaction dates are equal.  Matching
 is many-to-many: every qualifying pair of row copies is a pair.
-
-Design for scale
-----------------
-Both inputs of a rule live in one *state* frame tagged with ``side`` and a
-``rule`` column (NULL while a row is still open).  Labelling a rule is
-
-1. a grouped aggregate over the live rows' keys that keeps keys present on
-   both sides -- the map-side partial aggregate collapses a hot key (one
-   corporate card, one round amount) to a single row per task before the
-   shuffle, so no task ever holds a hot key's rows;
-2. one left join of the live rows to that key set (at most one match per
-   row, so the join never multiplies rows; AQE splits a skewed left side).
-
-Pairs are produced afterwards by joining the rows labelled with the rule on
-its key.  That join is the only place where fan-out (m x n pairs of one key)
-appears, and it is the required output.  Row copies keep their identity
-implicitly: identical copies always carry identical labels.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,8 +19,6 @@ from ledgerloom.schemas import ALTERNATE_CARD_COLUMNS, CONFORMED_COLUMNS
 from ledgerloom.sources.feeds import with_alternates
 from ledgerloom.sources.tables import read_table
 
-STATE_COLUMNS = ["side", *CONFORMED_COLUMNS, "rule"]
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -102,87 +83,8 @@ def usable_key(column: str) -> Column:
     return cond
 
 
-def _side_value(rule: Rule) -> Column:
-    side = F.col("side")
-    return (F.when(side == F.lit(rule.left_feed), F.col(rule.left_key))
-            .when(side == F.lit(rule.right_feed), F.col(rule.right_key)))
-
-
-def _side_usable(rule: Rule) -> Column:
-    side = F.col("side")
-    cond = (((side == F.lit(rule.left_feed)) & usable_key(rule.left_key))
-            | ((side == F.lit(rule.right_feed)) & usable_key(rule.right_key)))
-    cond = cond & F.col("amount").isNotNull()
-    if rule.same_date:
-        cond = cond & F.col("txn_date").isNotNull()
-    return cond
-
-
-def _join_keys(rule: Rule) -> list[str]:
-    return ["_k", "amount", "txn_date"] if rule.same_date else ["_k", "amount"]
-
-
 # --------------------------------------------------------------------------
-# state
-
-
-def to_state(frames: dict[str, DataFrame]) -> DataFrame:
-    """One side-tagged frame of open rows; four-column frames get NULL alternates."""
-    parts = [with_alternates(df).select(F.lit(side).alias("side"), *CONFORMED_COLUMNS,
-                                        F.lit(None).cast("string").alias("rule"))
-             for side, df in frames.items()]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-def open_rows(state: DataFrame, side: str) -> DataFrame:
-    """Rows of one side still open, in the conformed layout."""
-    return state.filter((F.col("side") == side) & F.col("rule").isNull()).select(*CONFORMED_COLUMNS)
-
-
-def matched_rows(state: DataFrame, side: str) -> DataFrame:
-    """Rows of one side paired by some rule, with that rule."""
-    return state.filter((F.col("side") == side) & F.col("rule").isNotNull()).select(*CONFORMED_COLUMNS, "rule")
-
-
-def label_rule(state: DataFrame, rule: Rule) -> DataFrame:
-    """Mark open rows that pair under ``rule``; rows already paired keep their rule.
-
-    A disabled rule returns the state unchanged.
-    """
-    if not rule.enabled:
-        return state
-    live = F.col("rule").isNull() & _side_usable(rule)
-    marked = _mark(state, state, rule, live, "_hit")
-    return marked.select(*[
-        F.when(F.col("_hit") & F.col("rule").isNull(), F.lit(rule.name)).otherwise(F.col("rule")).alias("rule")
-        if c == "rule" else F.col(c) for c in state.columns])
-
-
-def rule_pairs(state: DataFrame, rule: Rule, date_feed: str = "B") -> DataFrame:
-    """Every pair made by ``rule`` in a labelled state: rule, txn_date, <left>_id, <right>_id.
-
-    The pair's date is the date of ``date_feed``'s row (B's for every rule).
-    """
-    keys = _join_keys(rule)
-    lf, rf = rule.left_feed, rule.right_feed
-
-    def side(feed: str, prefix: str) -> DataFrame:
-        rows = state.filter((F.col("side") == feed) & (F.col("rule") == F.lit(rule.name)))
-        return rows.select(
-            F.col(rule.key_for(feed)).alias("_k"), "amount",
-            *(["txn_date"] if rule.same_date else []),
-            F.col("id").alias(f"{prefix}id"), F.col("txn_date").alias(f"{prefix}date"),
-        )
-
-    joined = side(lf, "_l").join(side(rf, "_r"), keys)
-    date_col = "_ldate" if date_feed == lf else "_rdate"
-    return joined.select(
-        F.lit(rule.name).alias("rule"), F.col(date_col).alias("txn_date"),
-        F.col("_lid").alias(f"{lf.lower()}_id"), F.col("_rid").alias(f"{rf.lower()}_id"),
-    )
+# passes
 
 
 @dataclass
@@ -256,182 +158,3 @@ def alt_key_pass(a: DataFrame, b: DataFrame, rule: Rule) -> AltKeyPass:
     present = {f: df.filter(F.col("card").isNotNull()) for f, df in opened.items()}
     present[alt_feed] = parked.unionByName(present[alt_feed])
     return AltKeyPass(result.pairs, present["A"], present["B"], parked)
-
-
-# --------------------------------------------------------------------------
-# cascade
-
-
-@dataclass
-class CascadeResult:
-    """Final labelled state and every pair with the rule that made it."""
-
-    state: DataFrame
-    pairs: DataFrame
-
-
-def labelled_pairs(state: DataFrame, rules: Sequence[Rule], date_feed: str = "B") -> DataFrame:
-    """Every pair made by the given rules in a labelled state, with one join for all rules.
-
-    Each labelled row is keyed by (its rule, its key value under that rule,
-    amount, date for dated rules), so rows of different rules never meet and
-    one shuffle serves every rule.  All rules must pair the same two feeds.
-    """
-    enabled = [r for r in rules if r.enabled]
-    if not enabled:
-        return rule_pairs(state.filter(F.lit(False)), Rule("none"), date_feed)
-    lf, rf = enabled[0].left_feed, enabled[0].right_feed
-    if any((r.left_feed, r.right_feed) != (lf, rf) for r in enabled):
-        raise ValueError("labelled_pairs needs rules that pair the same two feeds")
-    names = [r.name for r in enabled]
-    dated = [r.name for r in enabled if r.same_date]
-    day_key = F.when(F.col("rule").isin(dated), F.col("txn_date")).otherwise(F.lit(None).cast("date"))
-
-    def side(feed: str, prefix: str) -> DataFrame:
-        key = None
-        for r in enabled:
-            cond, value = F.col("rule") == F.lit(r.name), F.col(r.key_for(feed))
-            key = F.when(cond, value) if key is None else key.when(cond, value)
-        rows = state.filter((F.col("side") == feed) & F.col("rule").isin(names))
-        return rows.select(*[c.alias(prefix + n) for n, c in (
-            ("rule", F.col("rule")), ("key", key), ("amount", F.col("amount")), ("day", day_key), ("id", F.col("id")),
-            ("date", F.col("txn_date")))])
-
-    agree = F.col("_lday").eqNullSafe(F.col("_rday"))
-    for name in ("rule", "key", "amount"):
-        agree = agree & (F.col("_l" + name) == F.col("_r" + name))
-    return side(lf, "_l").join(side(rf, "_r"), agree).select(
-        F.col("_lrule").alias("rule"), F.col("_ldate" if date_feed == lf else "_rdate").alias("txn_date"),
-        F.col("_lid").alias(f"{lf.lower()}_id"), F.col("_rid").alias(f"{rf.lower()}_id"),
-    )
-
-
-def cascade_sequential(state: DataFrame, rules: Sequence[Rule], materialize=None,
-                       date_feed: str = "B") -> CascadeResult:
-    """Apply rules strictly one after another; the plain form of :func:`cascade`.
-
-    One aggregate and one join per rule, with a lineage cut after each rule
-    when ``materialize`` is given.
-    """
-    enabled = [r for r in rules if r.enabled]
-    for rule in enabled:
-        state = label_rule(state, rule)
-        if materialize is not None:
-            state = materialize(state, rule.name.lower())
-    return CascadeResult(state, labelled_pairs(state, enabled, date_feed))
-
-
-def _probe_key(rule: Rule, live: Column) -> Column:
-    """The rule's key for live rows; a spread, never-matching value for the others.
-
-    Rows that cannot take part still go through the membership join (so each
-    step reads its input once), but they must neither match nor crowd the
-    partition that a NULL key would hash to.
-    """
-    return F.when(live, _side_value(rule)).otherwise(
-        F.concat(F.lit("~"), F.col("side"), F.coalesce(F.col("id").cast("string"), F.lit(""))))
-
-
-def _hits(source: DataFrame, rule: Rule, live: Column, tag: str) -> DataFrame:
-    """Distinct keys of live rows present on both sides of ``rule`` (partial-aggregated)."""
-    by = [_side_value(rule).alias("_k"), F.col("amount")] + ([F.col("txn_date")] if rule.same_date else [])
-    side = F.col("side")
-    return (
-        source.where(live).groupBy(*by)
-        .agg(F.max(F.when(side == F.lit(rule.left_feed), F.lit(1))).alias("_l"),
-             F.max(F.when(side == F.lit(rule.right_feed), F.lit(1))).alias("_r"))
-        .where("_l = 1 AND _r = 1")
-        .select(*_join_keys(rule), F.lit(True).alias("_live"), F.lit(True).alias(tag))
-    )
-
-
-def _mark(frame: DataFrame, source: DataFrame, rule: Rule, live: Column, tag: str) -> DataFrame:
-    """Add boolean ``tag``: the row's key under ``rule`` is among ``source``'s hits."""
-    keys = _join_keys(rule)
-    probe = frame.select("*", live.alias("_live"))
-    probe = probe.select("*", _probe_key(rule, F.col("_live")).alias("_k"))
-    out = probe.join(_hits(source, rule, live, tag), [*keys, "_live"], "left")
-    return out.select(*[c for c in frame.columns if c != tag],
-                       F.coalesce(F.col(tag), F.lit(False)).alias(tag))
-
-
-def rule_bits(frame: DataFrame, rules: Sequence[tuple[int, Rule, Column]], column: str) -> DataFrame:
-    """Add ``column``: bit i is set when rule i has a partner for the row within ``frame``.
-
-    ``rules`` gives each rule's bit, the rule, and which rows may take part.
-    Every such row yields one entry for each rule, so that one aggregate finds
-    the keys with both sides and one join brings the bits back, whatever the
-    number of rules.  ``frame`` needs a stored row number ``_row``.
-    """
-    side = F.col("side")
-    entries = [F.when(live & _side_usable(rule), F.struct(
-        F.lit(bit).alias("bit"), _side_value(rule).alias("key"), F.col("amount").alias("value"),
-        (F.col("txn_date") if rule.same_date else F.lit(None).cast("date")).alias("day"),
-        (side == rule.left_feed).alias("left"))) for bit, rule, live in rules]
-    one = F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e")
-    rows = frame.select("_row", one).select("_row", F.struct("e.bit", "e.key", "e.value", "e.day").alias("entry"), "e.left")
-    both = (rows.groupBy("entry").agg(F.min("left").alias("_least"), F.max("left").alias("_most"))
-            .where("_most AND NOT _least").select(F.col("entry").alias("_hit")))
-    bits = (rows.join(both, F.col("entry").eqNullSafe(F.col("_hit")))
-            .groupBy(F.col("_row").alias("_marked")).agg(F.bit_or(F.expr("shiftleft(1, entry.bit)")).alias("_bits")))
-    return frame.join(bits, F.col("_row") == F.col("_marked"), "left").select(
-        *[c for c in frame.columns if c != column], F.coalesce("_bits", F.lit(0)).alias(column))
-
-
-def rule_rounds(masks: Iterable[int], n_rules: int) -> list[list[int]]:
-    """Group rules into rounds that can be labelled together.
-
-    Rules are linked when some row could be paired by both; linked rules form
-    clusters that must run in rule order, while rules of different clusters
-    touch disjoint rows.  Round j holds the j-th rule of every cluster.
-    """
-    parent = list(range(n_rules))
-
-    def find(i: int) -> int:
-        while parent[i] != i:
-            parent[i] = parent[parent[i]]
-            i = parent[i]
-        return i
-
-    used = set()
-    for mask in masks:
-        bits = [i for i in range(n_rules) if mask >> i & 1]
-        used.update(bits)
-        for b in bits[1:]:
-            parent[find(b)] = find(bits[0])
-    clusters: dict[int, list[int]] = {}
-    for i in sorted(used):
-        clusters.setdefault(find(i), []).append(i)
-    depth = max((len(c) for c in clusters.values()), default=0)
-    return [[c[j] for c in clusters.values() if len(c) > j] for j in range(depth)]
-
-
-def cascade(state: DataFrame, rules: Sequence[Rule], materialize=None, date_feed: str = "B") -> CascadeResult:
-    """Apply rules in order; rows paired by a rule leave all later rules.
-
-    Exact, and usually far fewer steps than one per rule: one job marks which
-    rules could ever pair each row, the distinct marks (at most 2^rules rows)
-    give clusters of interacting rules, and round j labels the j-th rule of
-    every cluster at once.  ``materialize(df, label)`` cuts lineage after the
-    marking job and after each round; without it the plain sequential form is
-    used.  Disabled rules pair and remove nothing.
-    """
-    enabled = [r for r in rules if r.enabled]
-    if materialize is None or len(enabled) <= 1:
-        return cascade_sequential(state.drop("_row"), enabled, materialize, date_feed)
-    if "_row" not in state.columns:
-        state = materialize(state.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    open_ = F.col("rule").isNull()
-    marked = rule_bits(state, [(i, rule, open_) for i, rule in enumerate(enabled)], "_p")
-    marked = materialize(marked, "potential")
-    masks = [r["_p"] for r in marked.filter(F.col("_p") != 0).select("_p").distinct().collect()]
-    settled = marked.filter(F.col("_p") == 0).drop("_p", "_row")
-    active = marked.filter(F.col("_p") != 0)
-    for k, round_rules in enumerate(rule_rounds(masks, len(enabled))):
-        live = [(i, enabled[i], open_ & (F.col("_p").bitwiseAND(F.lit(1 << i)) != 0)) for i in round_rules]
-        hits = rule_bits(active, live, "_hits")
-        name = F.coalesce(*[F.when(F.col("_hits").bitwiseAND(F.lit(1 << i)) != 0, F.lit(enabled[i].name))
-                            for i in round_rules])
-        active = materialize(hits.withColumn("rule", F.coalesce("rule", name)).drop("_hits"), f"round-{k + 1}")
-    final = active.drop("_p", "_row").unionByName(settled)
-    return CascadeResult(final, labelled_pairs(final, enabled, date_feed))

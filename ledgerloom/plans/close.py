@@ -11,17 +11,15 @@ A close of run date D
   the open B rows dated D with the loaded M rows.
 * Closing open items: open A (never expires), open B dated D, open M.
 
-Scale
------
-Open A grows every day, since unmatched A rows never expire.  One aggregate over
-the keys of all open rows tells which rows any rule could still pair; the others
-take no part in the later steps of the close.
+All of it is settled by :mod:`ledgerloom.operators.settling`, for one date or for
+many at once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -29,161 +27,114 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerloom.operators.matching import (
-    CONFORMED_COLUMNS,
-    Rule,
-    cascade,
-    label_rule,
-    labelled_pairs,
-    load_rules,
-    rules_between,
-    to_state,
-)
-from ledgerloom.schemas import AMOUNT_TYPE, OPEN_ITEMS_SCHEMA
+from ledgerloom.operators.matching import Rule, load_rules
+from ledgerloom.operators.settling import MOST_DATES, entering, settle
+from ledgerloom.schemas import AMOUNT_TYPE, CONFORMED_COLUMNS, FEED_TABLES, OPEN_ITEMS_SCHEMA
 from ledgerloom.session import Scratch, by_size
-from ledgerloom.schemas import FEED_TABLES
 from ledgerloom.sources.feeds import DateLike, as_date, load_backlog, load_column_maps, load_feed
 from ledgerloom.sources.tables import read_table
 
-# One table holds everything a close produces, one row kind per output.
-RESULT_SCHEMA = T.StructType(
-    [
-        T.StructField("kind", T.StringType()),      # ab_pair, bm_pair, open, exception
-        T.StructField("rule", T.StringType()),
-        T.StructField("feed", T.StringType()),
-        T.StructField("id", T.LongType()),
-        T.StructField("card", T.StringType()),
-        T.StructField("txn_date", T.DateType()),
-        T.StructField("amount", AMOUNT_TYPE),
-        T.StructField("reissued_card", T.StringType()),
-        T.StructField("parent_card", T.StringType()),
-        T.StructField("a_id", T.LongType()),
-        T.StructField("b_id", T.LongType()),
-        T.StructField("m_id", T.LongType()),
-        T.StructField("reason", T.StringType()),
-    ]
-)
-RESULT_COLUMNS = [f.name for f in RESULT_SCHEMA.fields]
-
-
-def _result_rows(df: DataFrame, kind: str) -> DataFrame:
-    """Pad a frame to the result layout with the given kind."""
-    present = set(df.columns)
-    return df.select(*[
-        (F.lit(kind) if f.name == "kind" else F.col(f.name) if f.name in present else F.lit(None))
-        .cast(f.dataType).alias(f.name)
-        for f in RESULT_SCHEMA.fields
-    ])
+ROW_SCHEMA = T.StructType([
+    *OPEN_ITEMS_SCHEMA.fields,
+    T.StructField("entered", T.DateType()),   # the close that first handled the row
+    T.StructField("closed", T.DateType()),    # the close that settled it; NULL while it is open
+    T.StructField("status", T.StringType()),  # matched, rejected, expired or open
+    T.StructField("rule", T.StringType()),
+    T.StructField("until", T.DateType()),     # the last date closed together with this row
+])
+PAIR_SCHEMA = T.StructType([
+    T.StructField("run_date", T.DateType()),
+    T.StructField("rule", T.StringType()),
+    T.StructField("left_feed", T.StringType()),
+    T.StructField("left_id", T.LongType()),
+    T.StructField("left_date", T.DateType()),
+    T.StructField("right_id", T.LongType()),
+    T.StructField("right_date", T.DateType()),
+    T.StructField("amount", AMOUNT_TYPE),
+])
+COMMIT_SCHEMA = T.StructType([
+    T.StructField("run_date", T.DateType()),
+    T.StructField("attempt", T.StringType()),
+    T.StructField("committed_at", T.TimestampType()),
+])
+
+
+def date_span(start: DateLike, end: DateLike) -> list[dt.date]:
+    first, last = as_date(start), as_date(end)
+    return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+
+
+def ab_pairs(pairs: DataFrame) -> DataFrame:
+    """A-B pairs: run_date, rule, B's txn_date, a_id, b_id."""
+    return pairs.where("left_feed = 'A'").select(
+        "run_date", "rule", F.col("right_date").alias("txn_date"), F.col("left_id").alias("a_id"), F.col("right_id").alias("b_id"))
+
+
+def bm_pairs(pairs: DataFrame) -> DataFrame:
+    """B-M pairs: run_date, rule, B's txn_date, b_id, m_id."""
+    return pairs.where("left_feed = 'B'").select(
+        "run_date", "rule", F.col("left_date").alias("txn_date"), F.col("left_id").alias("b_id"), F.col("right_id").alias("m_id"))
+
+
+def exceptions(rows: DataFrame) -> DataFrame:
+    """Rejected and expired rows with their run_date and reason."""
+    return rows.where("status IN ('rejected', 'expired')").select(
+        F.col("closed").alias("run_date"), *OPEN_ITEMS_SCHEMA.fieldNames(), F.col("status").alias("reason"))
 
 
 @dataclass
 class DayClose:
-    """Everything one close produces, as lazy frames over written lineage cuts."""
+    """What one close produces."""
 
     run_date: dt.date
-    ab_pairs: DataFrame        # rule, txn_date, a_id, b_id
-    bm_pairs: DataFrame        # rule, txn_date, b_id, m_id
-    open_items: DataFrame      # feed + six conformed columns
-    exceptions: DataFrame      # feed + six conformed columns + reason
-    matched: DataFrame         # feed, id, txn_date, rule of every paired row copy
+    rows: DataFrame            # every handled row copy and its fate
+    pairs: DataFrame
+
+    @property
+    def ab_pairs(self) -> DataFrame:
+        return ab_pairs(self.pairs)
+
+    @property
+    def bm_pairs(self) -> DataFrame:
+        return bm_pairs(self.pairs)
+
+    @property
+    def open_items(self) -> DataFrame:
+        return self.rows.where("status = 'open'").select(*OPEN_ITEMS_SCHEMA.fieldNames())
+
+    @property
+    def exceptions(self) -> DataFrame:
+        return exceptions(self.rows).drop("run_date")
 
     def status(self) -> DataFrame:
-        """One row per handled row copy: feed, id, txn_date, status, rule.
-
-        status is 'matched' (rule names the rule that paired it), 'rejected',
-        'expired' or 'open'; rule is NULL unless matched.
-        """
-        no_rule = F.lit(None).cast("string").alias("rule")
-        return (
-            self.matched.select("feed", "id", "txn_date", F.lit("matched").alias("status"), "rule")
-            .unionByName(self.exceptions.select("feed", "id", "txn_date", F.col("reason").alias("status"), no_rule))
-            .unionByName(self.open_items.select("feed", "id", "txn_date", F.lit("open").alias("status"), no_rule))
-        )
-
-    def results(self) -> DataFrame:
-        """All outputs in the single result layout (what the span store writes)."""
-        return (
-            _result_rows(self.ab_pairs, "ab_pair")
-            .unionByName(_result_rows(self.bm_pairs, "bm_pair"))
-            .unionByName(_result_rows(self.open_items, "open"))
-            .unionByName(_result_rows(self.exceptions, "exception"))
-        )
-
-
-def _not_null_card(df: DataFrame) -> DataFrame:
-    return df.filter(F.col("card").isNotNull())
-
-
-def _null_card(df: DataFrame) -> DataFrame:
-    return df.filter(F.col("card").isNull())
-
-
-def close_day(
-    spark: SparkSession,
-    run_date: DateLike,
-    loaded: dict[str, DataFrame],
-    opening: dict[str, DataFrame],
-    rules: list[Rule],
-    scratch: Scratch,
-) -> DayClose:
-    """Close one run date from loaded rows (A, B, M) and opening open items (A, B).
-
-    Returns lazy frames over the written per-step lineage cuts in ``scratch``.
-    """
+        """One row per handled row copy: feed, id, txn_date, status, and the rule that paired it."""
+        return self.rows.select("feed", "id", "txn_date", "status", "rule")
+
+
+def opening_rows(opening: dict[str, DataFrame], day: dt.date) -> DataFrame:
+    """The open A and B rows that the close of ``day`` starts from."""
+    a, b = (entering(opening[f], f, F.lit(day), False) for f in ("A", "B"))
+    return a.unionByName(b)
+
+
+def loaded_rows(ledger: Ledger, first: dt.date, last: dt.date) -> DataFrame:
+    """Rows of the feeds, each entering the close of its transaction date; M rows need a card."""
+    parts = []
+    for feed in ("A", "B", "M"):
+        rows = ledger.feed(feed).where(F.col("txn_date").between(F.lit(first), F.lit(last)))
+        parts.append(entering(rows.where("card <> ''") if feed == "M" else rows, feed, F.col("txn_date"), True))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def close_day(run_date: DateLike, loaded: dict[str, DataFrame], opening: dict[str, DataFrame], rules: list[Rule],
+              scratch: Scratch) -> DayClose:
+    """Close one run date from loaded rows (A, B, M) and opening open items (A, B)."""
     day = as_date(run_date)
-    ab_rules = rules_between(rules, {"A", "B"})
-    bm_rules = rules_between(rules, {"B", "M"})
-    initial, later = (ab_rules[0], ab_rules[1:]) if ab_rules else (None, [])
-
-    la, lb, lm = loaded["A"], loaded["B"], loaded["M"]
-    oa0, ob0 = opening["A"], opening["B"]
-
-    rejected = (
-        _null_card(la).withColumn("feed", F.lit("A"))
-        .unionByName(_null_card(oa0).withColumn("feed", F.lit("A")))
-        .unionByName(_null_card(lb).withColumn("feed", F.lit("B")))
-        .unionByName(_null_card(ob0).withColumn("feed", F.lit("B")))
-        .withColumn("reason", F.lit("rejected"))
-    )
-
-    # 1. first rule on the day's own rows
-    alive = F.col("rule").isNull()
-    s1 = to_state({"A": _not_null_card(la), "B": _not_null_card(lb)})
-    if initial is not None:
-        s1 = label_rule(s1, initial)
-
-    # 2. the day's rows join the opening items; rows paired already keep their rule
-    opened = to_state({"A": _not_null_card(oa0), "B": _not_null_card(ob0)}).unionByName(s1)
-    opened = scratch.materialize(opened.withColumn("_row", F.monotonically_increasing_id()), "open")
-
-    # 3. remaining A-B rules; the final state also carries the first rule's pairs
-    result = cascade(opened, later, scratch.materialize)
-    state = result.state
-    ab_pairs = labelled_pairs(state, ab_rules)
-
-    # 4. expiry and the movements rule 
-    open_b_after = state.filter(alive & (F.col("side") == "B")).select(*CONFORMED_COLUMNS)
-    expired = (open_b_after.filter(F.col("txn_date").isNull() | (F.col("txn_date") != F.lit(day)))
-               .withColumn("feed", F.lit("B")).withColumn("reason", F.lit("expired")))
-    s9 = to_state({"B": open_b_after.filter(F.col("txn_date") == F.lit(day)), "M": lm})
-    s9 = scratch.materialize(cascade(s9, bm_rules, None).state if bm_rules else s9, "movements")
-    bm_pairs = labelled_pairs(s9, bm_rules) if bm_rules else spark.createDataFrame(
-        [], "rule string, txn_date date, b_id bigint, m_id bigint")
-
-    open_items = (
-        state.filter(alive & (F.col("side") == "A")).select(*CONFORMED_COLUMNS)
-        .withColumn("feed", F.lit("A"))
-        .unionByName(s9.filter(alive & (F.col("side") == "B")).select(*CONFORMED_COLUMNS).withColumn("feed", F.lit("B")))
-        .unionByName(s9.filter(alive & (F.col("side") == "M")).select(*CONFORMED_COLUMNS).withColumn("feed", F.lit("M")))
-        .select(*[F.col(f.name).cast(f.dataType) for f in OPEN_ITEMS_SCHEMA.fields])
-    )
-    exceptions = rejected.unionByName(expired).select("feed", *CONFORMED_COLUMNS, "reason")
-
-    matched = (
-        state.filter(~alive).select(F.col("side").alias("feed"), "id", "txn_date", "rule")
-        .unionByName(s9.filter(~alive).select(F.col("side").alias("feed"), "id", "txn_date", "rule"))
-    )
-    return DayClose(day, ab_pairs, bm_pairs, open_items, exceptions, matched)
+    rows = opening_rows(opening, day)
+    for feed, frame in loaded.items():
+        rows = rows.unionByName(entering(frame, feed, F.lit(day), True))
+    fates, pairs = settle(rows, rules, [day], f"{scratch.folder}/close-{uuid.uuid4().hex}")
+    return DayClose(day, fates.checkpoint(), pairs)
 
 
 # --------------------------------------------------------------------------
@@ -231,104 +182,111 @@ class Ledger:
 def daily_close(ledger: Ledger, run_date: DateLike, opening: dict[str, DataFrame] | None = None,
                 scratch: Scratch | None = None) -> DayClose:
     """Close one date from the given opening open items (default: the stored backlogs)."""
-    return close_day(ledger.spark, run_date, ledger.loaded(run_date),
-                     opening if opening is not None else ledger.backlog(), ledger.rules,
-                     scratch or Scratch(ledger.spark))
+    return close_day(run_date, ledger.loaded(run_date), opening if opening is not None else ledger.backlog(),
+                     ledger.rules, scratch or Scratch(ledger.spark))
 
 
 # --------------------------------------------------------------------------
-# the span store
-
-
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("run_date", T.DateType()),
-    T.StructField("attempt", T.StringType()),
-    T.StructField("committed_at", T.TimestampType()),
-])
+# the store
 
 
 class CloseStore:
-    """Results of a run of closes, one committed date at a time.
-
-    ``results/run_date=D/attempt=X/kind=K`` holds what the close of D wrote in
-    attempt X; ``commits/`` is an append-only log naming the attempt of each
-    closed date, written only after that attempt's results are complete.
-    Readers see committed attempts only, so they never observe a half-written
-    close, and redoing a date after a crash writes a new attempt instead of
-    touching the old one.  Nothing is overwritten or deleted.
+    """Closed dates: the fate of every row copy, and the pairs.
+
+    ``closes/attempt=X`` holds what one call wrote for one or more dates;
+    ``commits`` is an append-only log that names the attempt of each closed date
+    and is written last.  Readers see committed dates only, and a date that is
+    closed again after a crash gets a new attempt.  Nothing is overwritten.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.results_path = f"{self.root}/results"
-        self.commits_path = f"{self.root}/commits"
-        self._commits: dict[dt.date, str] | None = None
 
     def commits(self) -> dict[dt.date, str]:
-        """Committed attempt of every closed date (read once, then kept up to date)."""
-        if self._commits is None:
-            try:
-                rows = (self.spark.read.schema(COMMIT_SCHEMA).json(self.commits_path)
-                        .orderBy("committed_at").collect())
-            except AnalysisException:
-                rows = []
-            self._commits = {r["run_date"]: r["attempt"] for r in rows}
-        return self._commits
+        """The committed attempt of every closed date."""
+        try:
+            log = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/commits").orderBy("committed_at").collect()
+        except AnalysisException:
+            return {}
+        return {r["run_date"]: r["attempt"] for r in log}
 
     def committed_dates(self) -> list[dt.date]:
         return sorted(self.commits())
 
-    def write_day(self, close: DayClose) -> None:
-        attempt = uuid.uuid4().hex
-        path = f"{self.results_path}/run_date={close.run_date.isoformat()}/attempt={attempt}"
-        by_size(close.results()).write.mode("errorifexists").partitionBy("kind").parquet(path)
-        (self.spark.createDataFrame([(close.run_date, attempt)], "run_date date, attempt string")
-         .withColumn("committed_at", F.current_timestamp())
-         .coalesce(1).write.mode("append").json(self.commits_path))
-        self.commits()[close.run_date] = attempt
-
-    def results(self, kind: str | None = None, dates: list[dt.date] | None = None) -> DataFrame:
-        """Committed results (optionally of one kind and some dates), with their run_date."""
-        commits = self.commits()
-        chosen = [d for d in sorted(commits) if dates is None or d in dates]
-        schema = T.StructType(RESULT_SCHEMA.fields + [T.StructField("run_date", T.DateType()),
-                                                      T.StructField("attempt", T.StringType())])
-        if not chosen:
-            return self.spark.createDataFrame([], schema).drop("attempt")
-        paths = [f"{self.results_path}/run_date={d.isoformat()}/attempt={commits[d]}" for d in chosen]
-        df = self.spark.read.schema(schema).option("basePath", self.results_path).parquet(*paths).drop("attempt")
-        return df.filter(F.col("kind") == kind) if kind is not None else df
+    def new_attempt(self) -> str:
+        return f"{self.root}/closes/attempt={uuid.uuid4().hex}"
+
+    def write(self, path: str, fates: DataFrame, pairs: DataFrame, days: Sequence[dt.date]) -> None:
+        """Store the results under a path from :meth:`new_attempt`, then commit their dates together."""
+        by_size(fates).write.parquet(f"{path}/rows")
+        by_size(pairs).write.parquet(f"{path}/pairs")
+        (self.spark.createDataFrame([(d, path.rsplit("=", 1)[1]) for d in days], "run_date date, attempt string")
+         .withColumn("committed_at", F.current_timestamp()).coalesce(1)
+         .write.mode("append").json(f"{self.root}/commits"))
+
+    def _read(self, name: str, schema: T.StructType) -> DataFrame:
+        attempts = sorted(set(self.commits().values()))
+        if not attempts:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{self.root}/closes/attempt={a}/{name}" for a in attempts])
+
+    def rows(self) -> DataFrame:
+        """Every row copy with the closes that it entered and left; an open one appears again in the next part."""
+        return self._read("rows", ROW_SCHEMA)
+
+    def pairs(self) -> DataFrame:
+        """Every pair with its rule, run date and common amount."""
+        return self._read("pairs", PAIR_SCHEMA)
+
+    def open_after(self, dates: Sequence[dt.date] | None = None) -> DataFrame:
+        """Open items after each close, or after those of ``dates``: run_date and the row."""
+        until = (F.when(F.col("feed") == "M", F.col("entered"))
+                 .otherwise(F.coalesce(F.date_sub("closed", 1), F.col("until"))))
+        lasting = self.rows().where((F.col("feed") != "M") | (F.col("status") == "open")).where(until >= F.col("entered"))
+        days = F.sequence("entered", until)
+        if dates is not None:
+            days = F.filter(days, lambda d: d.isin(list(dates)))
+        return lasting.select(F.explode(days).alias("run_date"), *OPEN_ITEMS_SCHEMA.fieldNames())
+
+    def statuses(self) -> DataFrame:
+        """What each close did with each row copy it handled: run_date, feed, id, txn_date, status, rule."""
+        settled = self.rows().where("closed IS NOT NULL").select(
+            F.col("closed").alias("run_date"), "feed", "id", "txn_date", "status", "rule")
+        return settled.unionByName(self.open_after().select(
+            "run_date", "feed", "id", "txn_date", F.lit("open").alias("status"), F.lit(None).cast("string").alias("rule")))
+
+    def results(self, kind: str, dates: Sequence[dt.date] | None = None) -> DataFrame:
+        """Results of one kind (ab_pair, bm_pair, open or exception), of all or some dates, with their run_date."""
+        if kind == "open":
+            return self.open_after(dates)
+        if kind == "exception":
+            found = exceptions(self.rows())
+        else:
+            found = ab_pairs(self.pairs()) if kind == "ab_pair" else bm_pairs(self.pairs())
+        return found if dates is None else found.where(F.col("run_date").isin(list(dates)))
 
     def open_items(self, run_date: dt.date) -> dict[str, DataFrame]:
-        rows = self.results("open", [run_date])
-        return {f: rows.filter(F.col("feed") == f).select(*CONFORMED_COLUMNS) for f in ("A", "B")}
-
-
-def date_span(start: DateLike, end: DateLike) -> list[dt.date]:
-    first, last = as_date(start), as_date(end)
-    return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+        """Open A and B after the close of a date."""
+        rows = self.open_after([run_date])
+        return {f: rows.where(F.col("feed") == f).select(*CONFORMED_COLUMNS) for f in ("A", "B")}
 
 
-def close_span(ledger: Ledger, start: DateLike, end: DateLike, store: CloseStore) -> CloseStore:
+def close_span(ledger: Ledger, start: DateLike, end: DateLike, store: CloseStore,
+               dates_at_once: int = MOST_DATES) -> CloseStore:
     """Close every date of the span in order, carrying open items from day to day.
 
-    Dates already committed in ``store`` are skipped, so a stopped run resumes
-    at the first unclosed date.  Each date reads its opening items back from
-    the store, which cuts the lineage between dates.
+    Dates already committed in ``store`` are skipped, so a stopped run resumes at
+    the first unclosed date.  ``dates_at_once`` sets after how many dates results
+    are stored.
     """
-    committed = set(store.committed_dates())
-    opening: dict[str, DataFrame] | None = None
-    for day in date_span(start, end):
-        if day in committed:
-            opening = None
-            continue
-        if opening is None:
-            prior = [d for d in committed if d < day]
-            opening = store.open_items(max(prior)) if prior else ledger.backlog()
-        scratch = Scratch(ledger.spark, f"{store.root}/scratch/{day.isoformat()}-{uuid.uuid4().hex[:8]}")
-        close = daily_close(ledger, day, opening, scratch)
-        store.write_day(close)
-        committed.add(day)
-        opening = store.open_items(day)
+    committed = store.committed_dates()
+    todo = [d for d in date_span(start, end) if not committed or d > committed[-1]]
+    for at in range(0, len(todo), min(dates_at_once, MOST_DATES)):
+        days = todo[at:at + min(dates_at_once, MOST_DATES)]
+        opening = store.open_items(committed[-1]) if committed else ledger.backlog()
+        rows = opening_rows(opening, days[0]).unionByName(loaded_rows(ledger, days[0], days[-1]))
+        path = store.new_attempt()
+        store.write(path, *settle(rows, ledger.rules, days, path), days)
+        committed = days
     return store

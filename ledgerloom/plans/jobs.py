@@ -4,9 +4,9 @@
 so on).  Business dates are keyword parameters; their defaults are the span
 the ledger tables cover (closes run from 2026-03-02 through 2026-04-01).
 
-Jobs over the whole span share one close store per application and tables
-folder, kept under ``spark.checkpoint.dir``: the first job closes the dates,
-later jobs (and a restarted job) find them committed and only read results.
+Jobs over the whole span share one close store per application, kept under
+``spark.checkpoint.dir``: the first job closes the dates, later ones only read
+the results.
 """
 
 from __future__ import annotations
@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import audit, joins, matching, transforms
+from ledgerloom.operators.settling import entering, settle
 from ledgerloom.plans import reports
-from ledgerloom.plans.close import CloseStore, Ledger, close_span, daily_close
+from ledgerloom.plans.close import CloseStore, Ledger, ab_pairs, close_span, daily_close
 from ledgerloom.schemas import CONFORMED_COLUMNS, MOVEMENT_COLUMNS, OPEN_ITEMS_SCHEMA, TOTAL_TYPE
 from ledgerloom.functions.components import component_labels
 from ledgerloom.session import Scratch, work_folder
@@ -283,10 +284,10 @@ def pass_movements(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> D
 def recon_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ordered A-B rules over all A and B rows with a card: every pair with its rule."""
     ledger = _ledger(spark, tables_dir)
-    state = matching.to_state({"A": ledger.feed("A"), "B": ledger.feed("B")}).filter(F.col("card").isNotNull())
-    scratch = Scratch(spark)
-    state = scratch.materialize(state, "cascade-input")
-    return matching.cascade(state, _ab_rules(ledger), scratch.materialize).pairs
+    rows = entering(ledger.feed("A"), "A", F.lit(SPAN_START), True).unionByName(
+        entering(ledger.feed("B"), "B", F.lit(SPAN_START), True))
+    _, pairs = settle(rows, _ab_rules(ledger), [SPAN_START], work_folder(spark, "cascade"))
+    return ab_pairs(pairs).drop("run_date")
 
 
 # --------------------------------------------------------------------------
@@ -314,24 +315,33 @@ def daily_close_job(spark: SparkSession, tables_dir: str, run_date=SPAN_START) -
     return close.status()
 
 
-def span_store(spark: SparkSession, tables_dir: str, start=SPAN_START, end=SPAN_END) -> CloseStore:
-    """Close the span (resuming where an earlier run of this application stopped)."""
-    key = f"{tables_dir}|{as_date(start)}|{as_date(end)}"
-    store = CloseStore(spark, work_folder(spark, "span-close", key=key))
-    if len(store.committed_dates()) < (as_date(end) - as_date(start)).days + 1:
+def span_store(spark: SparkSession, tables_dir: str, start=SPAN_START, end=SPAN_END, root: str | None = None) -> CloseStore:
+    """Close the dates of the span that the store at ``root`` lacks.
+
+    A lasting root lets a later session go on with the same ledger.  Without one,
+    jobs of an application share a store for as long as the tables stay the same.
+    """
+    if root is None:
+        state = source_tables.tables_state(spark, tables_dir, source_tables.LEDGER_TABLES)
+        root = work_folder(spark, "span-close", key=f"{tables_dir}|{as_date(start)}|{as_date(end)}|{state}")
+    store = CloseStore(spark, root)
+    if as_date(end) not in store.committed_dates():
         close_span(_ledger(spark, tables_dir), start, end, store)
     return store
 
 
-def close_date_range(spark: SparkSession, tables_dir: str, start=SPAN_START, end=SPAN_END) -> DataFrame:
-    """Close every date of the span in order; 15 counts per date (pairs per rule, open, exceptions)."""
-    store = span_store(spark, tables_dir, start, end)
+def close_date_range(spark: SparkSession, tables_dir: str, start=SPAN_START, end=SPAN_END,
+                     root: str | None = None) -> DataFrame:
+    """Close every date of the span in order; 14 counts per date (pairs per rule, open, exceptions).
+
+    With ``root``, a later run goes on at the first date that isn't closed there.
+    """
+    store = span_store(spark, tables_dir, start, end, root)
     rule_names = [r.name for r in _ledger(spark, tables_dir).rules]
-    results = store.results()
-    measure = (F.when(F.col("kind").isin("ab_pair", "bm_pair"), F.col("rule"))
-               .when(F.col("kind") == "open", F.concat(F.lit("open_"), F.lower(F.col("feed"))))
-               .when(F.col("kind") == "exception", F.col("reason")))
-    counts = results.groupBy("run_date", measure.alias("measure")).agg(F.count(F.lit(1)).alias("value"))
+    marks = (store.pairs().select("run_date", F.col("rule").alias("measure"))
+             .unionByName(store.results("exception").select("run_date", F.col("reason").alias("measure")))
+             .unionByName(store.results("open").select("run_date", F.concat(F.lit("open_"), F.lower("feed")).alias("measure"))))
+    counts = marks.groupBy("run_date", "measure").agg(F.count("*").alias("value"))
     grid = reports.label_grid(reports.date_grid(spark, start, end), "measure",
                               rule_names + ["open_a", "open_b", "open_m", "rejected", "expired"])
     return grid.join(counts, ["run_date", "measure"], "left").select(

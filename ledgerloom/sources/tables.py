@@ -67,3 +67,14 @@ def scan_relation(spark: SparkSession, relation: str) -> DataFrame:
     ``relation`` is what would follow ``FROM`` in ``SELECT * FROM <relation>``.
     """
     return spark.sql(f"SELECT * FROM {relation}")
+
+
+#: The tables that closes read.
+LEDGER_TABLES = ["feed_a", "feed_b", "feed_m", "backlog_a", "backlog_b", "match_rules", "column_map"]
+
+
+def tables_state(spark: SparkSession, tables_dir: str, names: list[str]) -> int:
+    """A number that changes when a file of the tables is added, removed or replaced; no file is read."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([table_path(tables_dir, n) for n in names]))
+    return files.agg(F.sum(F.xxhash64("path", "modificationTime", "length") % 1_000_000_007)).first()[0]

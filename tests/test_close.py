@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 import golden as g
 import reference_close as ref
-from ledgerloom.operators import matching
-from ledgerloom.plans.close import CloseStore, Ledger, close_day, close_span
+from ledgerloom.operators.settling import entering, settle
+from ledgerloom.plans.close import CloseStore, Ledger, ab_pairs, close_day, close_span
 from ledgerloom.schemas import CONFORMED_SCHEMA
 from ledgerloom.session import Scratch, work_folder
 
@@ -34,7 +34,7 @@ def test_golden_two_day_close(spark):
     for day in (g.D1, g.D2):
         loaded = {"A": fa.filter(F.col("txn_date") == day), "B": fb.filter(F.col("txn_date") == day),
                   "M": fm.filter((F.col("txn_date") == day) & F.col("card").isNotNull() & (F.col("card") != ""))}
-        close = close_day(spark, day, loaded, opening, g.DEFAULT_RULES, Scratch(spark))
+        close = close_day(day, loaded, opening, g.DEFAULT_RULES, Scratch(spark))
         assert _pairs_by_rule(close) == g.EXPECTED_PAIRS[day]
         rows = close.open_items.collect()
         opened = {}
@@ -74,15 +74,15 @@ def test_round_cascade_equals_row_by_row_reference(spark, seed):
     dates = [dt.date(2026, 3, 1), dt.date(2026, 3, 2), None]
     a_rows, b_rows = _random_rows(rng, 40, 1, dates), _random_rows(rng, 40, 1000, dates)
     rules = [r for r in g.DEFAULT_RULES if r.feeds == frozenset("AB")]
-    state = matching.to_state({"A": spark.createDataFrame(a_rows, CONFORMED_SCHEMA),
-                               "B": spark.createDataFrame(b_rows, CONFORMED_SCHEMA)})
-    got = Counter(tuple(r) for r in matching.cascade(state, rules, Scratch(spark).materialize).pairs.collect())
-    plain = Counter(tuple(r) for r in matching.cascade_sequential(state, rules).pairs.collect())
-    rows = {"A": [dict(zip(ref.COLS, r), rule=None) for r in a_rows],
-            "B": [dict(zip(ref.COLS, r), rule=None) for r in b_rows]}
+    state = (entering(spark.createDataFrame(a_rows, CONFORMED_SCHEMA), "A", F.lit(dates[0]), True)
+             .unionByName(entering(spark.createDataFrame(b_rows, CONFORMED_SCHEMA), "B", F.lit(dates[0]), True)))
+    _, pairs = settle(state, rules, [dates[0]], Scratch(spark).folder)
+    got = Counter((r["rule"], r["txn_date"], r["a_id"], r["b_id"]) for r in ab_pairs(pairs).collect())
+    rows_with_card = [[r for r in rows if r[1] is not None] for rows in (a_rows, b_rows)]
+    rows = {"A": [dict(zip(ref.COLS, r), rule=None) for r in rows_with_card[0]],
+            "B": [dict(zip(ref.COLS, r), rule=None) for r in rows_with_card[1]]}
     want = Counter(ref.cascade(rows, rules))
     assert got == want
-    assert plain == want
 
 
 def _rows(df):

@@ -33,5 +33,5 @@ def test_close_plan_stays_small_after_every_rule(spark, small_tables):
     from ledgerloom.plans.close import daily_close
 
     close = daily_close(ledger, dt.date(2026, 3, 2))
-    plan = _plan(close.results().filter(F.lit(True)))
+    plan = _plan(close.status().unionByName(close.exceptions.select("feed", "id", "txn_date", F.lit("").alias("status"), F.lit("").alias("rule"))))
     assert plan.count("Scan") < 60
