@@ -94,6 +94,7 @@ class PassResult:
     pairs: DataFrame
     open_left: DataFrame
     open_right: DataFrame
+    rejected: DataFrame | None = None  # rows without a card and their feed, where the pass splits them off
 
 
 def apply_rule(left: DataFrame, right: DataFrame, rule: Rule) -> PassResult:
@@ -128,6 +129,15 @@ def apply_rule(left: DataFrame, right: DataFrame, rule: Rule) -> PassResult:
     return PassResult(pairs, unpaired(0), unpaired(1))
 
 
+def first_pass(left: DataFrame, right: DataFrame, rule: Rule) -> PassResult:
+    """The rule that starts a close: rows without a card are rejected, the others paired or left open."""
+    frames = [with_alternates(df) for df in (left, right)]
+    rejected = [df.where("card IS NULL").select(F.lit(feed).alias("feed"), "*")
+                for df, feed in zip(frames, (rule.left_feed, rule.right_feed), strict=True)]
+    result = apply_rule(*[df.where("card IS NOT NULL") for df in frames], rule)
+    return replace(result, rejected=rejected[0].unionByName(rejected[1]))
+
+
 @dataclass
 class AltKeyPass:
     """An alternate-card pass split the way a ledger stores it."""

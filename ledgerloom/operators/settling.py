@@ -32,16 +32,17 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.matching import Rule, rules_between, usable_key
 from ledgerloom.schemas import CONFORMED_COLUMNS, OPEN_ITEMS_SCHEMA
 from ledgerloom.session import by_size, checkpoint_root
-from ledgerloom.sources.feeds import with_alternates
 
 # Dates are bits of a 64-bit number while they are settled; longer spans are closed in several parts.
 MOST_DATES = 60
 
 
-def entering(rows: DataFrame, feed: str, entered: Column, loaded: bool) -> DataFrame:
+def entering(rows: DataFrame, feed: str, entered: Column, loaded: bool | Column, keep: Sequence[str] = ()) -> DataFrame:
     """Rows of a feed with the close that they enter; only loaded rows take part in its first rule."""
-    return with_alternates(rows).select(F.lit(feed).alias("feed"), *CONFORMED_COLUMNS,
-                                        entered.cast("date").alias("entered"), F.lit(loaded).alias("loaded"))
+    alternates = [F.lit(None).cast("string").alias(c) for c in CONFORMED_COLUMNS if c not in rows.columns]
+    return rows.select("*", *alternates).select(
+        F.lit(feed).alias("feed"), *CONFORMED_COLUMNS, entered.cast("date").alias("entered"),
+        (F.lit(loaded) if isinstance(loaded, bool) else loaded).alias("loaded"), *keep)
 
 
 def _live_dates(rule: Rule, first_rule: bool, n_dates: int) -> Column:
@@ -99,6 +100,8 @@ def settle(rows: DataFrame, rules: Sequence[Rule], days: Sequence[dt.date], fold
     ``folder`` is a new shared folder for the steps between.  Further columns of
     ``rows`` are kept.
     """
+    if len(days) > MOST_DATES:
+        raise ValueError(f"at most {MOST_DATES} dates can be settled together")
     spark = rows.sparkSession
     checkpoint_root(spark)
     extra = [c for c in rows.columns if c not in (*OPEN_ITEMS_SCHEMA.fieldNames(), "entered", "loaded")]
@@ -120,7 +123,7 @@ def settle(rows: DataFrame, rules: Sequence[Rule], days: Sequence[dt.date], fold
         left, number = entries.join(waiting, "_row", "left_semi"), number + 1
     pairing = spark.read.parquet(f"{folder}/rounds").where("pairs").select("_row", "at", "left")
     run_date = F.date_add(F.lit(days[0]), F.floor(F.col("at.step") / len(ordered)).cast("int"))
-    rule = F.element_at(names, F.col("at.key.rule") + 1)
+    rule = F.when(F.col("at").isNotNull(), F.element_at(names, F.col("at.key.rule") + 1))
 
     last = F.lit(days[-1])
     expiry = F.when(F.col("txn_date").eqNullSafe(F.col("entered")), F.date_add("entered", 1)).otherwise(F.col("entered"))

@@ -117,15 +117,6 @@ def opening_rows(opening: dict[str, DataFrame], day: dt.date) -> DataFrame:
     return a.unionByName(b)
 
 
-def loaded_rows(ledger: Ledger, first: dt.date, last: dt.date) -> DataFrame:
-    """Rows of the feeds, each entering the close of its transaction date; M rows need a card."""
-    parts = []
-    for feed in ("A", "B", "M"):
-        rows = ledger.feed(feed).where(F.col("txn_date").between(F.lit(first), F.lit(last)))
-        parts.append(entering(rows.where("card <> ''") if feed == "M" else rows, feed, F.col("txn_date"), True))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
-
-
 def close_day(run_date: DateLike, loaded: dict[str, DataFrame], opening: dict[str, DataFrame], rules: list[Rule],
               scratch: Scratch) -> DayClose:
     """Close one run date from loaded rows (A, B, M) and opening open items (A, B)."""
@@ -175,6 +166,14 @@ class Ledger:
         """All conformed rows of one feed."""
         return load_feed(self.spark, self.tables_dir, feed, None, self.maps[feed], raw=self.raw[feed])
 
+    def arrivals(self, first: dt.date, last: dt.date) -> DataFrame:
+        """Rows of the feeds, each entering the close of its transaction date; M rows need a card."""
+        parts = []
+        for feed in ("A", "B", "M"):
+            rows = self.feed(feed).where(F.col("txn_date").between(F.lit(first), F.lit(last)))
+            parts.append(entering(rows.where("card <> ''") if feed == "M" else rows, feed, F.col("txn_date"), True))
+        return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
     def backlog(self) -> dict[str, DataFrame]:
         return dict(self.backlogs)
 
@@ -285,7 +284,7 @@ def close_span(ledger: Ledger, start: DateLike, end: DateLike, store: CloseStore
     for at in range(0, len(todo), min(dates_at_once, MOST_DATES)):
         days = todo[at:at + min(dates_at_once, MOST_DATES)]
         opening = store.open_items(committed[-1]) if committed else ledger.backlog()
-        rows = opening_rows(opening, days[0]).unionByName(loaded_rows(ledger, days[0], days[-1]))
+        rows = opening_rows(opening, days[0]).unionByName(ledger.arrivals(days[0], days[-1]))
         path = store.new_attempt()
         store.write(path, *settle(rows, ledger.rules, days, path), days)
         committed = days

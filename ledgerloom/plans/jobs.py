@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import audit, joins, matching, transforms
 from ledgerloom.operators.settling import entering, settle
-from ledgerloom.plans import reports
-from ledgerloom.plans.close import CloseStore, Ledger, ab_pairs, close_span, daily_close
+from ledgerloom.plans import late, reports
+from ledgerloom.plans.close import CloseStore, Ledger, ab_pairs, close_span, daily_close, date_span
 from ledgerloom.schemas import CONFORMED_COLUMNS, MOVEMENT_COLUMNS, OPEN_ITEMS_SCHEMA, TOTAL_TYPE
 from ledgerloom.functions.components import component_labels
 from ledgerloom.session import Scratch, work_folder
@@ -230,7 +230,7 @@ def pass_exact(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataF
     """First rule of a close on the run date's A and B: pairs (txn_date, a_id, b_id)."""
     ledger = _ledger(spark, tables_dir)
     loaded = ledger.loaded(run_date)
-    return matching.apply_rule(loaded["A"], loaded["B"], _ab_rules(ledger)[0]).pairs
+    return matching.first_pass(loaded["A"], loaded["B"], _ab_rules(ledger)[0]).pairs
 
 
 def _single_rule(spark: SparkSession, tables_dir: str, rule_name: str) -> DataFrame:
@@ -494,6 +494,69 @@ def rule_ablation(spark: SparkSession, tables_dir: str, run_date=SPAN_START) ->
     return results
 
 
+# --------------------------------------------------------------------------
+# audits of the span
+
+
+def close_status_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every close of the span did with each row copy it handled."""
+    return span_store(spark, tables_dir).statuses()
+
+
+def paired_amount_by_rule(spark: SparkSession, tables_dir: str, start=SPAN_START, end=SPAN_END) -> DataFrame:
+    """Pairs and paired amounts per run date and rule."""
+    store, rules = span_store(spark, tables_dir, start, end), _ledger(spark, tables_dir).rules
+    grid = reports.label_grid(reports.date_grid(spark, start, end), "rule", [r.name for r in rules])
+    return reports.paired_amounts(store.pairs(), store.rows(), grid, [r.name for r in rules if "M" in r.feeds])
+
+
+def open_item_age_at_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long rows had waited when a close paired them, per rule."""
+    return reports.age_at_match(span_store(spark, tables_dir).pairs())
+
+
+def near_miss_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Likely counterparts of A and B rows that no rule paired, for those who clear exceptions."""
+    left = _closing(spark, tables_dir)
+    expired = _exceptions(spark, tables_dir).where("reason = 'expired'").select(*left.columns)
+    return reports.near_misses(left.where("feed = 'A'"), left.where("feed = 'B'").unionByName(expired))
+
+
+def ledger_rollforward(spark: SparkSession, tables_dir: str, start=SPAN_START, end=SPAN_END,
+                       root: str | None = None) -> DataFrame:
+    """Opening, loaded, matched, rejected, expired and closing items per run date and feed.
+
+    Loaded items are counted in the feeds and the others in the stored ledger, so
+    that an error on either side shows as a difference.  With ``root``, a later
+    session goes on with the same ledger.
+    """
+    ledger, store = _ledger(spark, tables_dir), span_store(spark, tables_dir, start, end, root)
+    columns = ["run_date", "feed", "movement", "amount"]
+    closing = store.open_after()
+    backlog = union_feeds(ledger.backlog()).withColumn("run_date", F.lit(as_date(start)))
+    opening = backlog.select("run_date", "feed", "amount").unionByName(
+        closing.where(F.col("feed") != "M").select(F.date_add("run_date", 1).alias("run_date"), "feed", "amount"))
+    moves = (opening.withColumn("movement", F.lit("opening")).select(*columns)
+             .unionByName(ledger.arrivals(as_date(start), as_date(end)).select(
+                 F.col("entered").alias("run_date"), "feed", F.lit("loaded").alias("movement"), "amount"))
+             .unionByName(store.rows().where("closed IS NOT NULL").select(
+                 F.col("closed").alias("run_date"), "feed", F.col("status").alias("movement"), "amount"))
+             .unionByName(closing.withColumn("movement", F.lit("closing")).select(*columns)))
+    grid = reports.label_grid(reports.label_grid(reports.date_grid(spark, start, end), "feed", ["A", "B", "M"]),
+                              "movement", ["opening", "loaded", "matched", "rejected", "expired", "closing"])
+    return reports.rollforward(moves, grid)
+
+
+def late_row_outcomes(spark: SparkSession, tables_dir: str, start=SPAN_START, end=SPAN_END) -> DataFrame:
+    """What became of rows that were loaded after their date had been closed."""
+    return late.late_row_outcomes(_ledger(spark, tables_dir), date_span(start, end), work_folder(spark, "late-rows"))
+
+
+def restate_late_closes(spark: SparkSession, tables_dir: str, start=SPAN_START, end=SPAN_END) -> DataFrame:
+    """Pairs that change when the span is closed again with all late rows on their own dates."""
+    return late.restate(_ledger(spark, tables_dir), date_span(start, end), CloseStore(spark, work_folder(spark, "restated")))
+
+
 # --------------------------------------------------------------------------
 # reports over feeds
 

@@ -227,3 +227,62 @@ def card_edges(frames: Sequence[DataFrame]) -> tuple[DataFrame, DataFrame]:
             edges = part if edges is None else edges.unionByName(part)
     return nodes.distinct(), edges.distinct()
 
+
+# --------------------------------------------------------------------------
+# over the rows and pairs of closes
+
+
+def paired_amounts(pairs: DataFrame, rows: DataFrame, grid: DataFrame, movement_rules: Sequence[str]) -> DataFrame:
+    """Pairs and paired amounts per run date and rule; each paired row copy counts once for its side.
+
+    ``grid`` holds the run_date and rule of every result row.
+    """
+    made = pairs.groupBy("run_date", "rule").agg(F.count("*").alias("pairs"), _total().alias("pair_amount"))
+    left = (F.col("feed") == "A") | ((F.col("feed") == "B") & F.col("rule").isin(list(movement_rules)))
+    sides = rows.where("status = 'matched'").groupBy(F.col("closed").alias("run_date"), "rule").agg(
+        F.sum(F.when(left, F.col("amount"))).cast(TOTAL_TYPE).alias("left_amount"),
+        F.sum(F.when(~left, F.col("amount"))).cast(TOTAL_TYPE).alias("right_amount"))
+    keys = ["run_date", "rule"]
+    return grid.join(made, keys, "left").join(sides, keys, "left").select(
+        *keys, F.coalesce("pairs", F.lit(0)).cast("long").alias("pairs"),
+        *[F.coalesce(c, zero_total()).alias(c) for c in ("pair_amount", "left_amount", "right_amount")])
+
+
+def age_at_match(pairs: DataFrame) -> DataFrame:
+    """Pairs per rule and days from either row's transaction date to the close that paired them."""
+    return pairs.groupBy("rule", F.datediff("run_date", "left_date").alias("left_days"),
+                         F.datediff("run_date", "right_date").alias("right_days")).agg(F.count("*").alias("pairs"))
+
+
+def near_misses(a: DataFrame, b: DataFrame, days: int = 3, amount: int = 1) -> DataFrame:
+    """Rows of A and B whose cards agree without outer blanks, and whose dates and amounts differ slightly.
+
+    Dates and amounts are cut into steps as wide as the tolerance, so that likely
+    partners lie in the same or a neighbouring step and meet in an equi-join.
+    """
+    def steps(rows: DataFrame, side: str) -> DataFrame:
+        found = rows.select(
+            F.trim("card").alias(f"{side}_key"), F.col("card").alias(f"{side}_card"), F.col("id").alias(f"{side}_id"),
+            F.col("txn_date").alias(f"{side}_date"), F.col("amount").alias(f"{side}_amount"),
+            F.floor(F.datediff("txn_date", F.lit("1970-01-01").cast("date")) / days).cast("long").alias(f"{side}_when"),
+            F.floor(F.col("amount") / amount).cast("long").alias(f"{side}_much"))
+        return found.where(f"{side}_key <> '' AND {side}_date IS NOT NULL AND {side}_amount IS NOT NULL").distinct()
+
+    around = steps(a, "a")
+    for column in ("a_when", "a_much"):
+        around = around.withColumn(column, F.explode(F.sequence(F.col(column) - 1, F.col(column) + 1)))
+    joined = around.join(steps(b, "b"), (F.col("a_key") == F.col("b_key")) & (F.col("a_when") == F.col("b_when"))
+                         & (F.col("a_much") == F.col("b_much")))
+    return joined.select(
+        "a_id", "b_id", F.datediff("b_date", "a_date").alias("day_diff"),
+        (F.col("b_amount") - F.col("a_amount")).cast("decimal(18,2)").alias("amount_diff"),
+        (F.col("a_card") == F.col("b_card")).alias("same_card"),
+    ).where((F.abs("day_diff") <= days) & (F.abs("amount_diff") <= amount)).distinct()
+
+
+def rollforward(movements: DataFrame, grid: DataFrame) -> DataFrame:
+    """Rows and amount per run date, feed and movement; ``grid`` holds every combination."""
+    keys = ["run_date", "feed", "movement"]
+    sums = movements.groupBy(*keys).agg(F.count("*").alias("rows"), _total().alias("amount"))
+    return grid.join(sums, keys, "left").select(
+        *keys, F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), F.coalesce("amount", zero_total()).alias("amount"))
