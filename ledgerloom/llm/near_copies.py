@@ -18,8 +18,6 @@ Work that no link can come from is avoided without losing one:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -30,7 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerloom.functions.components import component_labels
 from ledgerloom.llm.blocks import block_count, bucket_slices, columns, pack, table, unpack
-from ledgerloom.llm.text import add_columns, hash_windows, hash_words, lower_spaced_words, text_bytes
+from ledgerloom.llm.text import add_columns, hash_windows, hash_words, lower_spaced_words
 from ledgerloom.session import checkpoint_root
 from ledgerloom.sources.tables import read_table
 
@@ -39,80 +37,66 @@ WORDS = 3
 MOST_MATCHES = 8  # longest prefix extension that is considered
 CHECK_COST = 10   # of comparing two whole sets, in units of reading one entry of the index
 
-# The first count looks at this part of the n-grams; a document's own ones there are already too many if it is no copy.
-FIRST_LOOK = 4
+# The ids of so few documents are broadcast (24 bytes each).
+BROADCAST_ROWS = 400_000
 
 ASKED = columns("bucket int32, block int32, keys binary, counts binary")
 ANSWER = columns("block int32, bucket int32, totals binary")
-SETS = columns("doc_id int64, grams binary")
+KEPT = columns("doc_id int64, print binary")
 PREFIXES = columns("doc_id int64, size int32, own int32, matches int32, grams binary")
+PRINT = T.StructField("print", T.BinaryType())
 
 
 def gram_set(text: bytes, words: int) -> np.ndarray:
     """Hashes of the distinct word n-grams, sorted; a shorter text is one n-gram, and one without words has none."""
     hashes = hash_words(lower_spaced_words(text))
-    return np.unique(hash_windows(hashes, min(words, len(hashes)))) if len(hashes) else hashes
+    if not len(hashes):
+        return hashes
+    grams = np.sort(hash_windows(hashes, min(words, len(hashes))))
+    return grams[np.concatenate([[True], grams[1:] != grams[:-1]])]
 
 
 def _print(grams: np.ndarray) -> bytes:
     return xxhash.xxh3_128_digest(grams.tobytes())
 
 
-def set_prints(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, n_shingles and a digest that equal sets share."""
+def first_look(percent: int) -> int:
+    """The first count takes one in so many n-grams: enough to hold more of a document's own ones than a copy may have."""
+    return max(1, 60 // max(1, 100 - percent))
+
+
+def set_prints(docs: DataFrame, words: int, part: int) -> DataFrame:
+    """doc_id, n_shingles, a digest that equal sets share, and one in ``part`` of the n-grams."""
 
     def measure(texts: list[bytes]) -> list[list]:
         sets = [gram_set(t, words) for t in texts]
-        return [[len(s) for s in sets], [_print(s) for s in sets]]
+        return [[len(s) for s in sets], [_print(s) for s in sets], [pack(s[s % np.uint64(part) == 0]) for s in sets]]
 
-    fields = [T.StructField("n_shingles", T.LongType()), T.StructField("print", T.BinaryType())]
+    fields = [T.StructField("n_shingles", T.LongType()), PRINT, T.StructField("grams", T.BinaryType())]
     return add_columns(docs, lambda: measure, fields, keep=["doc_id"])
 
 
-def _firsts(prints: list[bytes], ids: list[int]) -> list[int]:
-    """For each distinct print the row with the smallest id."""
-    best: dict[bytes, int] = {}
-    for row, name in enumerate(prints):
-        if name not in best or ids[row] < ids[best[name]]:
-            best[name] = row
-    return list(best.values())
-
-
-def class_texts(docs: DataFrame, words: int, blocks: int) -> DataFrame:
-    """Texts in blocks by their set's print, so that equal sets meet; each batch sends one copy of a set at most."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [gram_set(t, words) for t in text_bytes(batch.column(1))]
-            prints, ids = [_print(s) for s in sets], batch.column(0).to_pylist()
-            rows = pa.array([r for r in _firsts(prints, ids) if len(sets[r])], pa.int64())
-            names = pa.array([int.from_bytes(prints[r][:8], "little") % blocks for r in rows.to_pylist()], pa.int32())
-            yield pa.RecordBatch.from_arrays([names, batch.column(0).take(rows), batch.column(1).take(rows)],
-                                             names=["block", "doc_id", "text"])
-
-    return docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "block int, doc_id long, text string")
-
-
-def _split(frame: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
-    return frame["doc_id"].to_numpy(), [unpack(g) for g in frame["grams"].to_pylist()]
+def whole_sets(docs: DataFrame, kept: DataFrame, words: int) -> DataFrame:
+    """doc_id and all n-grams of the documents in ``kept``, each once."""
 
+    def measure(texts: list[bytes]) -> list[list]:
+        sets = [gram_set(t, words) for t in texts]
+        return [[_print(s) for s in sets], [pack(s) for s in sets]]
 
-def _text_sets(words: int):
-    """Reads a block's distinct sets, each with the smallest id that has it."""
+    if kept.count() <= BROADCAST_ROWS:
+        kept = F.broadcast(kept)
+    fields = [PRINT, T.StructField("grams", T.BinaryType())]
+    sets = add_columns(docs.join(kept, "doc_id", "left_semi"), lambda: measure, fields, keep=["doc_id"])
+    return sets.join(kept, ["doc_id", "print"], "left_semi").dropDuplicates(["doc_id", "print"]).select("doc_id", "grams")
 
-    def read(group: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
-        ids, sets = group["doc_id"].to_numpy(), [gram_set(t, words) for t in text_bytes(group["text"])]
-        rows = _firsts([_print(s) for s in sets], ids.tolist())
-        return ids[rows], [sets[r] for r in rows]
 
-    return read
+def _split(group: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
+    return group["doc_id"].to_numpy(), [unpack(g) for g in group["grams"].to_pylist()]
 
 
-def _ask(read, buckets: int, part: int):
+def _ask(buckets: int):
     def run(key: tuple, group: pa.Table) -> pa.Table:
-        _, sets = read(group)
-        keys, counts = np.unique(np.concatenate([s[s % np.uint64(part) == 0] for s in sets]), return_counts=True)
+        keys, counts = np.unique(np.concatenate(_split(group)[1]), return_counts=True)
         return table([(b, key[0].as_py(), pack(keys[s]), pack(counts[s].astype(np.uint64)))
                       for b, s in bucket_slices(keys, buckets)], ASKED)
 
@@ -130,22 +114,21 @@ def _answer(key: tuple, group: pa.Table) -> pa.Table:
                   zip(group["block"].to_pylist(), np.split(totals, cuts), strict=True)], ANSWER)
 
 
-def _frequencies(sets: list[np.ndarray], answers: pa.Table, part: int) -> list[np.ndarray]:
-    """The number of documents of each n-gram that was asked for, set by set."""
-    some = [s[s % np.uint64(part) == 0] for s in sets]
-    _, inverse = np.unique(np.concatenate([*some, np.empty(0, np.uint64)]), return_inverse=True)
+def _frequencies(sets: list[np.ndarray], answers: pa.Table) -> list[np.ndarray]:
+    """The number of documents of each n-gram, set by set."""
+    _, inverse = np.unique(np.concatenate([*sets, np.empty(0, np.uint64)]), return_inverse=True)
     ordered = sorted(zip(answers["bucket"].to_pylist(), answers["totals"].to_pylist(), strict=True))
     totals = np.concatenate([np.empty(0, np.uint64), *[unpack(t) for _, t in ordered]])
-    return np.split(totals[inverse], np.cumsum([len(s) for s in some])[:-1]) if sets else []
+    return np.split(totals[inverse], np.cumsum([len(s) for s in sets])[:-1]) if sets else []
 
 
-def _keep_shared(words: int, part: int, percent: int):
-    """Sets of which enough may stand in another document."""
+def _keep_shared(percent: int):
+    """Documents of which enough n-grams may stand in another one."""
     def run(key: tuple, group: pa.Table, answers: pa.Table) -> pa.Table:
-        ids, sets = _text_sets(words)(group)
-        rows = [(i, pack(s)) for i, s, f in zip(ids.tolist(), sets, _frequencies(sets, answers, part), strict=True)
-                if 100 * (len(s) - (f == 1).sum()) >= percent * len(s)]
-        return table(rows, SETS)
+        ids, sets = _split(group)
+        rows = [(i, p, 100 * (n - (f == 1).sum()) >= percent * n) for i, p, n, f in zip(
+            ids.tolist(), group["print"].to_pylist(), group["n_shingles"].to_pylist(), _frequencies(sets, answers), strict=True)]
+        return table([r[:2] for r in rows if r[2]], KEPT)
 
     return run
 
@@ -165,7 +148,7 @@ def _prefixes(percent: int):
     def run(key: tuple, group: pa.Table, answers: pa.Table) -> pa.Table:
         ids, sets = _split(group)
         rows = []
-        for i, s, counts in zip(ids.tolist(), sets, _frequencies(sets, answers, 1), strict=True):
+        for i, s, counts in zip(ids.tolist(), sets, _frequencies(sets, answers), strict=True):
             own = int((counts == 1).sum())
             if 100 * (len(s) - own) >= percent * len(s):
                 matches, grams = choose_prefix(s, counts, percent)
@@ -198,17 +181,20 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(linked("_left", "_right")).select("a", "b")
 
 
-def link_classes(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links that join all similar sets; each stands for its documents by their smallest id."""
+def _with_counts(sets: DataFrame, buckets: int, use, schema: pa.Schema) -> DataFrame:
+    """What ``use`` makes of each block of sets and the frequencies of their n-grams."""
+    blocks = sets.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).cast("int")).groupBy("block")
+    answers = blocks.applyInArrow(_ask(buckets), from_arrow_schema(ASKED)).groupBy("bucket").applyInArrow(
+        _answer, from_arrow_schema(ANSWER))
+    return blocks.cogroup(answers.groupBy("block")).applyInArrow(use, from_arrow_schema(schema))
+
+
+def link_classes(docs: DataFrame, firsts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links that join all similar sets; each stands for its documents by their smallest id, as ``firsts`` has them."""
     buckets = block_count(docs)
-    grouped = class_texts(docs, words, buckets).groupBy("block")
-    asked = lambda g, read, part: g.applyInArrow(_ask(read, buckets, part), from_arrow_schema(ASKED)).groupBy(
-        "bucket").applyInArrow(_answer, from_arrow_schema(ANSWER)).groupBy("block")
-    sets = grouped.cogroup(asked(grouped, _text_sets(words), FIRST_LOOK)).applyInArrow(
-        _keep_shared(words, FIRST_LOOK, percent), from_arrow_schema(SETS)).checkpoint()
-    grouped = sets.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).cast("int")).groupBy("block")
-    prefixes = grouped.cogroup(asked(grouped, _split, 1)).applyInArrow(
-        _prefixes(percent), from_arrow_schema(PREFIXES)).checkpoint()
+    kept = _with_counts(firsts, buckets, _keep_shared(percent), KEPT).checkpoint()
+    sets = whole_sets(docs, kept, words).checkpoint()
+    prefixes = _with_counts(sets, buckets, _prefixes(percent), PREFIXES).checkpoint()
 
     @F.pandas_udf(T.ArrayType(T.LongType()))
     def keys(packed):
@@ -243,11 +229,13 @@ def near_copy_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
     are in no group and keep a null component_id.
     """
     checkpoint_root(docs.sparkSession)
-    docs = docs.select("doc_id", "text")
-    prints = set_prints(docs, words).checkpoint()
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    prints = set_prints(docs, words, first_look(percent)).checkpoint()
     with_words = prints.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    classes = with_words.groupBy("print").agg(F.min("doc_id").alias("first"))
-    labels = component_labels(link_classes(docs, words, percent))
+    classes = with_words.groupBy("print").agg(F.min("doc_id").alias("first")).checkpoint()
+    firsts = with_words.join(classes.select("print", F.col("first").alias("doc_id")), ["print", "doc_id"], "left_semi").dropDuplicates(
+        ["print", "doc_id"])
+    labels = component_labels(link_classes(docs, firsts, words, percent))
     groups = classes.join(labels, F.col("first") == F.col("node"), "left").select(
         "print", F.coalesce("label", "first").alias("label"))
     alone = F.when(F.col("doc_id").isNull() | (F.col("n_shingles") == 0), F.col("doc_id"))
