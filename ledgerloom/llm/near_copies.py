@@ -248,7 +248,7 @@ def near_copy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_copy_groups(read_table(spark, tables_dir, "documents"))
 
 
-def one_of_each_group(docs: DataFrame) -> DataFrame:
+def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The document with the smallest id of each group of near copies, and all that belong to none."""
-    groups = near_copy_groups(docs).where("component_id <> doc_id").select("doc_id").distinct()
+    groups = near_copy_groups(docs, words, percent).where("component_id <> doc_id").select("doc_id").distinct()
     return docs.join(groups, "doc_id", "left_anti").select(*docs.columns)
