@@ -10,10 +10,11 @@ Work that no link can come from is avoided without losing one:
 * documents with equal sets are one class, and only one member is compared;
 * a document with too many n-grams that no other document has can't reach the
   threshold, which rules out most of a corpus after one count;
-* each prefix n-gram first links its documents to one of them, the one with the
-  fewest n-grams of its own, so that a large group of copies is joined by as many
-  comparisons as it has members; only documents that are still apart are then
-  compared with one another.
+* each prefix n-gram names one of its documents as hub, the one with the fewest
+  n-grams of its own; a document is first compared with the best of its hubs, so
+  that a large group of copies is joined by as many comparisons as it has
+  members; only documents that are still apart are then compared with their
+  other hubs and with one another.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ BROADCAST_ROWS = 400_000
 ASKED = columns("bucket int32, block int32, keys binary, counts binary")
 ANSWER = columns("block int32, bucket int32, totals binary")
 KEPT = columns("doc_id int64, print binary")
-PREFIXES = columns("doc_id int64, size int32, own int32, matches int32, grams binary")
+PREFIXES = columns("doc_id int64, size int32, own int32, rest int32, grams binary")
 PRINT = T.StructField("print", T.BinaryType())
 
 
@@ -134,14 +135,15 @@ def _keep_shared(percent: int):
 
 
 def choose_prefix(grams: np.ndarray, counts: np.ndarray, percent: int) -> tuple[int, np.ndarray]:
-    """How many common n-grams to ask for, and the prefix without those that no other document has."""
+    """How many n-grams follow the prefix, and the prefix without those that no other document has."""
     order = np.lexsort((grams, counts))
     grams, counts = grams[order], counts[order].astype(np.int64)
     own = int((counts == 1).sum())
     shortest = len(grams) - -(-percent * len(grams) // 100)
     entries = np.cumsum(counts - 1)
     best = min(range(1, MOST_MATCHES + 1), key=lambda m: (1 + CHECK_COST / m) * entries[min(shortest + m, len(grams)) - 1])
-    return best, grams[own:max(own, min(shortest + best, len(grams)))]
+    length = min(shortest + best, len(grams))
+    return len(grams) - length, grams[own:max(own, length)]
 
 
 def _prefixes(percent: int):
@@ -151,9 +153,9 @@ def _prefixes(percent: int):
         for i, s, counts in zip(ids.tolist(), sets, _frequencies(sets, answers), strict=True):
             own = int((counts == 1).sum())
             if 100 * (len(s) - own) >= percent * len(s):
-                matches, grams = choose_prefix(s, counts, percent)
+                rest, grams = choose_prefix(s, counts, percent)
                 if len(grams):
-                    rows.append((i, len(s), own, matches, pack(grams)))
+                    rows.append((i, len(s), own, rest, pack(grams)))
         return table(rows, PREFIXES)
 
     return run
@@ -189,6 +191,13 @@ def _with_counts(sets: DataFrame, buckets: int, use, schema: pa.Schema) -> DataF
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(use, from_arrow_schema(schema))
 
 
+def _apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The pairs (a, b) that no links join yet."""
+    for end in ("a", "b"):
+        pairs = pairs.join(labels.select(F.col("node").alias(end), F.col("label").alias(f"_{end}")), end, "left")
+    return pairs.where("coalesce(_a, a) <> coalesce(_b, b)").select("a", "b")
+
+
 def link_classes(docs: DataFrame, firsts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links that join all similar sets; each stands for its documents by their smallest id, as ``firsts`` has them."""
     buckets = block_count(docs)
@@ -200,11 +209,17 @@ def link_classes(docs: DataFrame, firsts: DataFrame, words: int, percent: int) -
     def keys(packed):
         return packed.map(lambda p: unpack(p).view(np.int64))
 
-    index = prefixes.select(F.explode(keys("grams")).alias("gram"), F.struct("own", "doc_id", "size", "matches").alias("doc"))
+    index = prefixes.select(F.explode(keys("grams")).alias("gram"), F.struct("own", "doc_id", "size", "rest").alias("doc"))
     hubs = index.groupBy("gram").agg(F.min("doc").alias("hub"))
     near = (index.join(hubs, "gram").where("doc.doc_id <> hub.doc_id").where(_may_link("doc", "hub", percent))
-            .select(F.col("hub.doc_id").alias("a"), F.col("doc.doc_id").alias("b")).distinct())
-    links = _links(near, sets, percent).checkpoint()
+            .groupBy(F.col("doc.doc_id").alias("b"))
+            .agg(F.min("hub").alias("best"), F.collect_set("hub.doc_id").alias("hubs"))
+            .checkpoint())
+    # Each document is compared with its best hub first, then with the other ones that are still apart from it.
+    links = _links(near.select(F.col("best.doc_id").alias("a"), "b"), sets, percent).checkpoint()
+    labels = component_labels(links).checkpoint()
+    others = _apart(near.select(F.explode("hubs").alias("a"), "b"), labels)
+    links = links.unionByName(_links(others, sets, percent)).checkpoint()
     labels = component_labels(links).checkpoint()
     # What is left to compare: documents of different components that share enough of their prefixes.
     placed = index.join(labels.withColumnRenamed("node", "_node"), F.col("doc.doc_id") == F.col("_node"), "left").select(
@@ -215,8 +230,10 @@ def link_classes(docs: DataFrame, firsts: DataFrame, words: int, percent: int) -
     apart = (placed.join(other, (placed["gram"] == other["gram"]) & (F.col("doc.doc_id") < F.col("other.doc_id"))
                          & (F.col("label") != F.col("other_label")) & _may_link("doc", "other", percent))
              .groupBy(F.col("doc.doc_id").alias("a"), F.col("other.doc_id").alias("b"))
-             .agg(F.count("*").alias("common"), F.min(F.least("doc.matches", "other.matches")).alias("needed"))
-             .where("common >= needed").select("a", "b"))
+             .agg(F.count("*").alias("common"), F.first(F.greatest("doc.rest", "other.rest")).alias("rest"),
+                  F.first(F.col("doc.size") + F.col("other.size")).alias("sizes"))
+             # The prefix that ends first shares all it can; at most the n-grams after it are common too.
+             .where((F.col("common") + F.col("rest")) * (100 + percent) >= F.col("sizes") * percent).select("a", "b"))
     return links.unionByName(_links(apart, sets, percent))
 
 
