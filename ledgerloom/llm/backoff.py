@@ -1,10 +1,11 @@
 """Language-model scores from a weighted backoff automaton.
 
-States are the words that can precede; a state has an arc for each word seen
-after it, weighted with the smoothed log probability, and a failure arc to the
-root, whose arcs hold the smoothed word frequencies.  A text is scored in one
-pass from left to right: the state is carried from word to word, and its
-failure arc is taken where no arc fits.
+States are the words that can precede, up to one less than the model's order.
+A state has an arc for each word seen after it, weighted with the smoothed log
+probability, and a failure arc to the state without its first word; the last
+one leads to the root, whose arcs hold the smoothed word frequencies.  A text
+is scored in one pass from left to right: the state is carried from word to
+word, and failure arcs are taken until an arc fits.
 
 The counts behind the arcs grow with the corpus, so there is no single copy of
 the automaton.  Each block of documents asks for the counts of its own n-grams
@@ -30,7 +31,10 @@ from ledgerloom.sources.tables import read_table
 # The end of a text is a token too, and the state in which the next one starts; no word holds a blank.
 END = np.uint64(xxhash.xxh3_64_intdigest(b" end "))
 
-# How many observations the word frequencies are worth against those after a given word.
+# The longest n-grams, in words.
+ORDER = 3
+
+# How many observations a state's failure arc is worth against those after the state.
 BACKOFF = 400.0
 
 BLOCK_BYTES = 8_000_000
@@ -47,20 +51,28 @@ def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([*parts, np.empty(0, np.uint64)]), np.array([len(p) for p in parts], np.int64)
 
 
-def _pairs(tokens: np.ndarray) -> np.ndarray:
-    """A hash of each token with the one before; a text's first follows an end."""
-    return hash_windows(np.concatenate([[END], tokens]), 2)
+def _grams(tokens: np.ndarray, sizes: np.ndarray, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each length up to ``order``: where in ``tokens`` an n-gram ends, and its hash.
+
+    A text's n-grams start with the end before it at the earliest.
+    """
+    place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    found = [(np.arange(len(tokens)), tokens)]
+    for n in range(2, order + 1):
+        at = np.flatnonzero(place >= n - 2)
+        found.append((at, hash_windows(np.concatenate([np.full(n - 1, END), tokens]), n)[at]))
+    return found
 
 
-def _ask(buckets: int):
+def _ask(buckets: int, order: int):
     def run(key: tuple, group: pa.Table) -> pa.Table:
         tokens, sizes = _tokens(text_bytes(group["text"]))
         learn = np.repeat(group["learn"].to_numpy().astype(np.int64), sizes)
         rows = []
-        for order, grams in enumerate((tokens, _pairs(tokens))):
+        for n, (at, grams) in enumerate(_grams(tokens, sizes, order)):
             keys, inverse = np.unique(grams, return_inverse=True)
-            counts = np.bincount(inverse, learn, len(keys)).astype(np.uint64)
-            rows += [(order * buckets + b, key[0].as_py(), pack(keys[s]), pack(counts[s]))
+            counts = np.bincount(inverse, learn[at], len(keys)).astype(np.uint64)
+            rows += [(n * buckets + b, key[0].as_py(), pack(keys[s]), pack(counts[s]))
                      for b, s in bucket_slices(keys, buckets)]
         return table(rows, ASKED)
 
@@ -80,44 +92,71 @@ def _answer(key: tuple, group: pa.Table) -> pa.Table:
 
 @dataclass(frozen=True)
 class Automaton:
-    """Arc weights in log10: ``arcs`` by pair of words (above 0: none), ``failure`` and ``root`` by word."""
+    """Arc weights in log10: ``root`` by word; for n-grams of two words and more, longest first, ``arcs`` by
+    n-gram (above 0: none) and ``failures`` by the state before its last word.  The last entry of both is for
+    places too near a text's start."""
 
-    arcs: np.ndarray
-    failure: np.ndarray
     root: np.ndarray
+    arcs: list[np.ndarray]
+    failures: list[np.ndarray]
 
     @classmethod
-    def build(cls, words: np.ndarray, pairs: np.ndarray, before: np.ndarray, after: np.ndarray, total: int,
+    def build(cls, counts: list[np.ndarray], lower: list[np.ndarray], states: list[np.ndarray], total: int,
               distinct: int, backoff: float) -> Automaton:
-        """From the counts of words and pairs; ``before`` and ``after`` number the words of each pair."""
-        share = (words + 1) / (total + distinct + 1)
-        seen = (pairs + backoff * share[after]) / (words[before] + backoff)
-        return cls(np.where(pairs > 0, np.log10(seen), 1.0), np.log10(backoff / (words + backoff)), np.log10(share))
-
-    def traverse(self, words: np.ndarray, pairs: np.ndarray, start: int) -> float:
-        """The log10 probability of a text, given the numbers of its words and pairs."""
-        total, state_failure = 0.0, float(self.failure[start])
-        for arc, root, failure in zip(self.arcs[pairs].tolist(), self.root[words].tolist(),
-                                      self.failure[words].tolist(), strict=True):
-            total += arc if arc <= 0 else state_failure + root
-            state_failure = failure
+        """From the counts of distinct n-grams by length; ``lower`` and ``states`` number the n-grams of one word
+        less that each one of two words and more ends and starts with."""
+        chance = (counts[0] + 1) / (total + distinct + 1)
+        root, arcs, failures = np.log10(chance), [], []
+        for seen, before, suffix, state in zip(counts[1:], counts, lower, states, strict=False):
+            chance = (seen + backoff * chance[suffix]) / (before[state] + backoff)
+            arcs.insert(0, np.append(np.where(seen > 0, np.log10(chance), 1.0), 1.0))
+            failures.insert(0, np.append(np.log10(backoff / (before + backoff)), 0.0))
+        return cls(root, arcs, failures)
+
+    def traverse(self, words: np.ndarray, grams: list[np.ndarray], states: list[np.ndarray]) -> float:
+        """The log10 probability of a text, given the numbers of its words, and of its n-grams and their states,
+        longest first."""
+        total = 0.0
+        links = [zip(arcs[g].tolist(), failures[s].tolist(), strict=True)
+                 for arcs, failures, g, s in zip(self.arcs, self.failures, grams, states, strict=True)]
+        for root, *path in zip(self.root[words].tolist(), *links, strict=True):
+            for arc, failure in path:
+                if arc <= 0:
+                    total += arc
+                    break
+                total += failure
+            else:
+                total += root
         return total
 
 
-def _score(buckets: int, total: int, distinct: int, backoff: float, kept: list[str], schema: pa.Schema):
+def _score(buckets: int, order: int, total: int, distinct: int, backoff: float, kept: list[str], schema: pa.Schema):
     def run(key: tuple, group: pa.Table, answers: pa.Table) -> pa.Table:
         tokens, sizes = _tokens(text_bytes(group["text"]))
-        counts = [np.concatenate([np.empty(0, np.uint64)] + [unpack(t) for b, t in sorted(zip(
-            answers["bucket"].to_pylist(), answers["totals"].to_pylist(), strict=True)) if b // buckets == order]
-                                 ).astype(float) for order in (0, 1)]
-        names, words = np.unique(tokens, return_inverse=True)
-        _, first, pairs = np.unique(_pairs(tokens), return_index=True, return_inverse=True)
-        start = int(np.searchsorted(names, END))
-        before = np.concatenate([[start], words[:-1]])
-        automaton = Automaton.build(counts[0], counts[1], before[first], words[first], total, distinct, backoff)
+        answered = sorted(zip(answers["bucket"].to_pylist(), answers["totals"].to_pylist(), strict=True))
+        counts = [np.concatenate([np.empty(0, np.uint64)] + [unpack(t) for b, t in answered if b // buckets == n]
+                                 ).astype(float) for n in range(order)]
+        numbers, states, firsts = [], [], []
+        for at, grams in _grams(tokens, sizes, order):
+            names, first, inverse = np.unique(grams, return_index=True, return_inverse=True)
+            number = np.full(len(tokens), -1)
+            number[at] = inverse
+            if numbers:
+                # The first text follows an end like all others.
+                state = np.full(len(tokens), -1)
+                state[at] = np.concatenate([[start], numbers[-1][:-1]])[at]
+                states.append(state)
+                firsts.append(at[first])
+            else:
+                start = int(np.searchsorted(names, END))
+            numbers.append(number)
+        automaton = Automaton.build(counts, [n[f] for n, f in zip(numbers, firsts, strict=False)],
+                                    [s[f] for s, f in zip(states, firsts, strict=True)], total, distinct, backoff)
+        words, longest, before = numbers[0], numbers[:0:-1], states[::-1]
         ends = np.cumsum(sizes)
         begins = ends - sizes
-        scores = [automaton.traverse(words[a:b], pairs[a:b], start) for a, b in zip(begins, ends, strict=True)]
+        scores = [automaton.traverse(words[a:b], [g[a:b] for g in longest], [s[a:b] for s in before])
+                  for a, b in zip(begins, ends, strict=True)]
         known = np.add.reduceat((counts[0][words] > 0).astype(np.int64), begins) if len(begins) else begins
         base = np.add.reduceat(automaton.root[words], begins) if len(begins) else begins.astype(float)
         new = [sizes, known, np.full(len(sizes), total), base, scores]
@@ -147,10 +186,12 @@ def corpus_size(docs: DataFrame, buckets: int) -> tuple[int, int]:
     return row[0] or 0, row[1] or 0
 
 
-def score_texts(docs: DataFrame, backoff: float = BACKOFF, keep: list[str] | None = None) -> DataFrame:
+def score_texts(docs: DataFrame, backoff: float = BACKOFF, keep: list[str] | None = None,
+                order: int = ORDER) -> DataFrame:
     """``docs`` with the probability of each whole text under a model of the rows where ``learn`` is true.
 
-    Words are lower-cased (A-Z) and split at white space.  New columns:
+    Words are lower-cased (A-Z) and split at white space; the model's n-grams
+    have up to ``order`` of them.  New columns:
     n_tokens, the words and the end; n_known, those seen in learning;
     train_tokens; base_score, from smoothed word frequencies alone; score, from
     the automaton.  Both are log10 probabilities.  A null or empty text is just
@@ -165,11 +206,11 @@ def score_texts(docs: DataFrame, backoff: float = BACKOFF, keep: list[str] | Non
     docs, buckets = in_blocks(docs, BLOCK_BYTES)
     total, distinct = corpus_size(docs.where("learn"), buckets)
     blocks = docs.groupBy("block")
-    answers = blocks.applyInArrow(_ask(buckets), from_arrow_schema(ASKED)).groupBy("bucket").applyInArrow(
+    answers = blocks.applyInArrow(_ask(buckets, order), from_arrow_schema(ASKED)).groupBy("bucket").applyInArrow(
         _answer, from_arrow_schema(ANSWER))
     schema = T.StructType([docs.schema[c] for c in kept] + new)
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(
-        _score(buckets, total, distinct, backoff, kept, to_arrow_schema(schema)), schema)
+        _score(buckets, order, total, distinct, backoff, kept, to_arrow_schema(schema)), schema)
 
 
 def model_report(spark: SparkSession, tables_dir: str, folds: int = 7, held_out: int = 2) -> DataFrame:

@@ -82,7 +82,7 @@ def test_automaton_probabilities_add_up_to_one(spark):
     rows = [(i, t, True) for i, t in enumerate(texts)] + [(100 + i, f"a {w}", False) for i, w in enumerate(
         [*sorted(vocabulary), "unseen"])] + [(200, "a", False), (300, "a", None)]
     found = {r.doc_id: r for r in backoff.score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean"),
-                                                      backoff=2.0).collect()}
+                                                      backoff=2.0, order=2).collect()}
     # After "a" comes a known word, an unknown one or the end; the end after each word is taken out again.
     words = np.array([0.0, 1.0])
     total, distinct = 11, len(vocabulary) + 1
@@ -102,6 +102,26 @@ def test_automaton_probabilities_add_up_to_one(spark):
             assert row.score == pytest.approx(expected)
 
 
+def test_scores_use_the_two_words_before(spark):
+    texts = [None, "", *[" ".join(random_words(i, 30, 3)) for i in range(6)], "w0 w1 new w1 w2", "w2"]
+    rows = [(i, t, i % 3 != 2) for i, t in enumerate(texts)]
+    found = backoff.score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean"), backoff=2.0)
+    paths = [["", *(t or "").split(), ""] for t in texts]
+    learned = [p for i, p in enumerate(paths) if i % 3 != 2]
+    tokens = [w for p in learned for w in p[1:]]
+
+    def chance(before: list[str], word: str) -> float:
+        if not before:
+            return (tokens.count(word) + 1) / (len(tokens) + len(set(tokens)) + 1)
+        n = len(before)
+        after = [p[i + n] for p in learned for i in range(len(p) - n) if p[i:i + n] == before]
+        return (after.count(word) + 2.0 * chance(before[1:], word)) / (len(after) + 2.0)
+
+    for row in found.collect():
+        path = paths[row.doc_id]
+        assert row.score == pytest.approx(sum(np.log10(chance(path[max(0, i - 2):i], path[i])) for i in range(1, len(path))))
+
+
 def test_tokens_equal_those_of_the_tokenizers_library(spark, docs):
     tokenizer = pytest.importorskip("tokenizers").Tokenizer.from_file(byte_pairs.tokenizer_path())
     odd = ["<|endoftext|>a <|endoftext|>", "a\x1cb  \n\n c's", "z" * 3000, "é" * 33, "　x\x85", "😀 ١٢"]
