@@ -70,9 +70,13 @@ class SuffixArray:
             high = np.where(open_ & ~right, middle, high)
         return low
 
+    def ranges(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The range [start, end) of the order whose suffixes start with each of equally long patterns."""
+        return self._search(patterns, False), self._search(patterns, True)
+
     def places(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(pattern index, token position) of every verbatim occurrence of equally long patterns."""
-        start, end = self._search(patterns, False), self._search(patterns, True)
+        start, end = self.ranges(patterns)
         count = end - start
         which = np.repeat(np.arange(len(patterns)), count)
         offset = np.arange(len(which)) - np.repeat(np.cumsum(count) - count, count)
@@ -80,26 +84,35 @@ class SuffixArray:
 
 
 class Items:
-    """Benchmark items as token ids, with the suffixes to search, grouped by length."""
+    """Benchmark items as token ids, with the passages to search, grouped by length.
+
+    Each passage has the range of ``order``, all suffixes of the items sorted,
+    that continue it; a whole item shorter than the window has none.
+    """
 
     def __init__(self, rows: list[tuple[str, bytes]], window: int):
         self.ids: dict[bytes, int] = {}
         self.tokens = [0]
-        starts: dict[tuple[int, ...], tuple[int, set[str]]] = {}
+        owners: dict[tuple[int, ...], set[str]] = {}
+        most = 0
         for item, text in rows:
             found = [self.ids.setdefault(w, len(self.ids) + 1) for w in alphanumeric_words(text)]
             size = min(window, len(found))
             for i in range(len(found) - size + 1 if found else 0):
-                starts.setdefault(tuple(found[i:i + size]), (len(self.tokens) + i, set()))[1].add(item)
+                owners.setdefault(tuple(found[i:i + size]), set()).add(item)
             self.tokens += [*found, 0]
+            most = max(most, len(found))
         self.tokens = np.array(self.tokens, np.int32)
+        suffixes = SuffixArray(self.tokens, most + 1)
+        self.order = suffixes.order
         self.groups = []
         by_size = defaultdict(list)
-        for passage, (start, items) in starts.items():
-            by_size[len(passage)].append((passage, start, items))
-        for group in by_size.values():
-            self.groups.append((np.array([g[0] for g in group], np.int32), np.array([g[1] for g in group]),
-                                [g[2] for g in group]))
+        for passage, items in owners.items():
+            by_size[len(passage)].append((passage, items))
+        for size, group in by_size.items():
+            patterns = np.array([g[0] for g in group], np.int32)
+            low, high = suffixes.ranges(patterns) if size == window else np.zeros((2, len(group)), np.int64)
+            self.groups.append((patterns, low, high, [g[1] for g in group]))
         self.shortest = min(by_size, default=0)
         self.longest = max(by_size, default=0)
 
@@ -128,6 +141,25 @@ def _match_lengths(a: np.ndarray, at: np.ndarray, b: np.ndarray, bt: np.ndarray)
     return length
 
 
+def _longest_matches(tokens: np.ndarray, at: np.ndarray, items: Items, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The most tokens from ``at`` that any suffix in the range [low, high) of the items' order starts with.
+
+    The best one stands next to where the text itself would be sorted in, and a
+    binary search for that place looks at both neighbours.
+    """
+    longest = np.zeros(len(at), np.int32)
+    low, high = low.copy(), high.copy()
+    while len(open_ := np.flatnonzero(low < high)):
+        middle = (low[open_] + high[open_]) // 2
+        here, there = at[open_], items.order[middle]
+        length = _match_lengths(tokens, here, items.tokens, there)
+        longest[open_] = np.maximum(longest[open_], length)
+        right = items.tokens[there + length] < tokens[here + length]
+        low[open_] = np.where(right, middle + 1, low[open_])
+        high[open_] = np.where(right, high[open_], middle)
+    return longest
+
+
 def search_shard(texts: list[bytes], items: Items) -> tuple[list, list, list, list]:
     """Word count, matched spans [start, end), matched items and longest match of each text."""
     lookup = items.ids.get
@@ -145,13 +177,14 @@ def search_shard(texts: list[bytes], items: Items) -> tuple[list, list, list, li
         index = SuffixArray(np.insert(tokens[where], gap, 0), items.longest)
         back = np.insert(where, gap, -1)
         covered = np.zeros(len(tokens) + 1, np.int32)
-        for patterns, starts, owners in items.groups:
+        for patterns, low, high, owners in items.groups:
             which, at = index.places(patterns)
             at = back[at]
             np.add.at(covered, at, 1)
             np.add.at(covered, at + patterns.shape[1], -1)
             doc = np.searchsorted(first, at, side="right") - 1
-            np.maximum.at(longest, doc, _match_lengths(tokens, at, items.tokens, starts[which]))
+            length = np.maximum(_longest_matches(tokens, at, items, low[which], high[which]), patterns.shape[1])
+            np.maximum.at(longest, doc, length)
             for d, w in np.unique(np.stack([doc, which], 1), axis=0).tolist():
                 found[d] |= owners[w]
         hit = np.cumsum(covered[:-1]) > 0
@@ -184,7 +217,8 @@ def find_passages(spark: SparkSession, docs: DataFrame, items: DataFrame, window
     ``items`` has item_id and text.  A passage is ``window`` consecutive words
     of an item; an item with fewer words is one passage.  New columns:
     n_words; hit_spans, the matched word ranges [start, end); item_ids, the
-    items found, sorted as strings; longest_match, in words.  Null or empty
+    items found, sorted as strings; longest_match, the most words in a row that
+    a match shares with any one item.  Null or empty
     texts have no words and match nothing, as do items without words; repeated
     rows give repeated results.
     """

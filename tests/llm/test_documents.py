@@ -76,6 +76,17 @@ def test_passages_found_whatever_the_number_of_slices(spark, docs, none):
     assert contamination.find_passages(spark, none, items).count() == 0
 
 
+def test_longest_match_is_taken_over_all_items(spark):
+    opening, ends = " ".join(random_words(4, 15)), [" ".join(random_words(i, 20)) for i in range(20, 26)]
+    items = spark.createDataFrame([*[(i, f"{opening} {e}") for i, e in enumerate(ends)], (9, "short one")],
+                                  "item_id long, text string")
+    texts = [*[f"x {opening} {e} y" for e in ends], f"{opening} short one", "a short one", f"{opening} {ends[3][:20]}"]
+    found = contamination.find_passages(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), items)
+    whole = 15 + 20
+    cut = 15 + sum(a == b for a, b in zip(ends[3][:20].split(), ends[3].split(), strict=False))
+    assert [r.longest_match for r in found.orderBy("doc_id").collect()] == [whole] * 6 + [15, 2, cut]
+
+
 def test_automaton_probabilities_add_up_to_one(spark):
     texts = ["a b a c", "a b", "c", None]
     vocabulary = {w for t in texts for w in (t or "").split()}
