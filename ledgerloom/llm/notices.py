@@ -94,16 +94,18 @@ def match_notice(text: bytes, notice: Notice) -> list[tuple]:
         else:
             areas.append([low, high])
     hits = []
-    for low, high in areas:
-        at = low
-        while found := notice.pattern.search(text, at, high):
+    least = max(1, len(notice.text) - notice.edits)
+    while areas:
+        low, high = areas.pop()
+        if high - low >= least and (found := notice.pattern.search(text, low, high)):
             start, end = found.span()
+            # The best match of an area can have worse ones on both sides.
+            areas += [[low, start], [max(end, low + 1), high]]
             start += text[start:start + 1] == b" "
             edits = sum(found.fuzzy_counts)
             hits.append((notice.label, _word_at(text, start), _word_at(text, end - 1), edits,
                          1 - edits / len(notice.text)))
-            at = max(end, at + 1)
-    return hits
+    return sorted(hits, key=lambda hit: hit[1:3])
 
 
 def scan_text(text: bytes, phrases: list[tuple[bytes, str]], notices: list[Notice]) -> tuple[int, list, list]:

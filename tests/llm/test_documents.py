@@ -156,6 +156,13 @@ def test_notices_survive_typing_errors(spark, none):
     assert notices.find_notices(none).count() == 0
 
 
+def test_notices_before_a_better_match_are_found():
+    notice = notices.Notice.compile("all rights reserved", "reserved", notices.CHARS_PER_EDIT)
+    # Made up: the first notice has a typing error.
+    hits = notices.match_notice(b" all rights reservd all rights reserved all rights reservd ", notice)
+    assert [h[1:4] for h in hits] == [(0, 2, 1), (3, 5, 0), (6, 8, 1)]
+
+
 def test_language_of_unseen_texts(spark, none):
     stems = {"xx": "kor mel tav", "yy": "uio eai aou"}
     rows = [(i, " ".join(random.Random(i).choices(stems[lang].split(), k=20)), lang)
