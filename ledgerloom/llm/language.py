@@ -10,6 +10,7 @@ prediction is rejected.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +24,6 @@ from ledgerloom.sources.tables import read_table
 
 UNKNOWN = "und"
 PER_LANGUAGE = 1_000     # sample rows for each language
-SAMPLE_CHARS = 2_000     # and characters of each that the model learns from
 BUCKETS = 1 << 14
 GRAMS = (2, 3, 4)
 LETTER = regex.compile(r"\p{L}")
@@ -50,6 +50,16 @@ def gram_counts(text: bytes) -> np.ndarray:
     return counts
 
 
+def pack_counts(counts: np.ndarray) -> bytes:
+    """Counts in as few bytes each as the largest needs, compressed; most are 0."""
+    return zlib.compress(counts.astype(np.min_scalar_type(int(counts.max()))).tobytes(), 1)
+
+
+def unpack_counts(data: bytes) -> np.ndarray:
+    raw = zlib.decompress(data)
+    return np.frombuffer(raw, f"u{len(raw) // BUCKETS}")
+
+
 def softmax(scores: np.ndarray) -> np.ndarray:
     e = np.exp(scores - scores.max(axis=1, keepdims=True))
     return e / e.sum(axis=1, keepdims=True)
@@ -65,16 +75,16 @@ class LanguageModel:
     least: float
 
     @classmethod
-    def train(cls, texts: list[bytes], labels: list[str], size: int = 16, epochs: int = 12, rate: float = 4.0,
+    def train(cls, packed: list[bytes], labels: list[str], size: int = 16, epochs: int = 12, rate: float = 4.0,
               batch: int = 64) -> LanguageModel:
-        """Fit on four fifths of the rows and calibrate on the rest."""
+        """Fit on four fifths of the rows, given as packed n-gram counts, and calibrate on the rest."""
         languages = sorted(set(labels))
         rng = np.random.default_rng(7)
-        # One byte a count keeps the sample small; no n-gram of a sample row needs more.
-        packed = np.stack([np.minimum(gram_counts(t), 255).astype(np.uint8) for t in texts])
-        sizes = np.maximum(packed.sum(axis=1, dtype=np.int64), 1)[:, None]
+        # Most rows need one byte a count, which keeps the sample small.
+        grams = [unpack_counts(p) for p in packed]
+        sizes = np.array([max(1, g.sum(dtype=np.int64)) for g in grams])[:, None]
         target = np.searchsorted(languages, labels)
-        order = rng.permutation(len(texts))
+        order = rng.permutation(len(grams))
         fit, held = order[len(order) // 5:], order[:len(order) // 5]
         embed = rng.normal(0, 0.1, (BUCKETS, size)).astype(np.float32)
         out = np.zeros((size, len(languages)), np.float32)
@@ -82,7 +92,7 @@ class LanguageModel:
             step = rate * (1 - epoch / epochs)
             for low in range(0, len(fit), batch):
                 rows = fit[low:low + batch]
-                counts = (packed[rows] / sizes[rows]).astype(np.float32)
+                counts = (np.stack([grams[i] for i in rows]) / sizes[rows]).astype(np.float32)
                 mean = counts @ embed
                 error = softmax(mean @ out)
                 error[np.arange(len(rows)), target[rows]] -= 1
@@ -91,7 +101,7 @@ class LanguageModel:
                 # An embedding's gradient is tiny, since each n-gram is a small part of its text.
                 embed -= 20 * step / len(rows) * (counts.T @ back)
         table = embed @ out
-        scores = np.stack([packed[i] @ table / sizes[i] for i in held]) if len(held) else np.empty((0, len(languages)))
+        scores = np.stack([grams[i] @ table / sizes[i] for i in held]) if len(held) else np.empty((0, len(languages)))
         scales = 2.0 ** np.arange(-3, 7)
         truth = np.arange(len(held)), target[held]
         loss = [-np.log(softmax(scores * s)[truth] + 1e-9).mean() for s in scales] if len(held) else [0.0]
@@ -116,11 +126,10 @@ class LanguageModel:
         return names, sure, [n == UNKNOWN or s < self.least for n, s in zip(names, sure, strict=True)]
 
 
-def train_on(docs: DataFrame, per_language: int = PER_LANGUAGE, chars: int = SAMPLE_CHARS) -> LanguageModel:
+def train_on(docs: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
     """A model of the languages in ``lang``, from at most ``per_language`` rows of each.
 
-    Rows are chosen by a hash of their id, and the first ``chars`` characters
-    of each are used.  Rows without text or language are left out; without any
+    Rows are chosen by a hash of their id and count with their whole texts.  Rows without text or language are left out; without any
     others the model knows no language.
     """
     usable = docs.where("text IS NOT NULL AND lang IS NOT NULL")
@@ -128,11 +137,12 @@ def train_on(docs: DataFrame, per_language: int = PER_LANGUAGE, chars: int = SAM
     chosen = (usable.select("lang", F.xxhash64("doc_id").alias("_h"))
               .withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= per_language)
               .groupBy("lang").agg(F.max("_h").alias("_last")))
-    rows = (usable.join(F.broadcast(chosen), "lang").where(F.xxhash64("doc_id") <= F.col("_last"))
-            .select("lang", F.substring("text", 1, chars).alias("text")).toArrow().to_pydict())
+    texts = usable.join(F.broadcast(chosen), "lang").where(F.xxhash64("doc_id") <= F.col("_last"))
+    rows = add_columns(texts, lambda: lambda batch: [[pack_counts(gram_counts(t)) for t in batch]],
+                       [T.StructField("_grams", T.BinaryType())], keep=["lang"]).toArrow().to_pydict()
     if not rows["lang"]:
         return LanguageModel(np.zeros((BUCKETS, 1)), [], 1.0, 0.0)
-    return LanguageModel.train([t.encode() for t in rows["text"]], rows["lang"])
+    return LanguageModel.train(rows["_grams"], rows["lang"])
 
 
 def identify(docs: DataFrame, model: LanguageModel, keep: list[str] | None = None) -> DataFrame:

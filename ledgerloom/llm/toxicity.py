@@ -20,8 +20,7 @@ from ledgerloom.llm.text import add_columns, alphanumeric_words
 from ledgerloom.sources.tables import read_table
 
 BUCKETS = 1 << 17
-SAMPLE = 10_000        # labelled documents that the chain learns from
-SAMPLE_CHARS = 20_000  # and characters of each
+SAMPLE = 10_000  # labelled documents that the chain learns from
 FOLDS = 3
 
 
@@ -89,23 +88,21 @@ class ClassifierChain:
     levels: list[float]
 
     @classmethod
-    def train(cls, texts: list[bytes], labels: np.ndarray, categories: list[str], folds: int = FOLDS) -> ClassifierChain:
-        """``labels`` has a row for each text and a 0/1 column for each category."""
-        buckets = [word_buckets(t) for t in texts]
-        # Copies of a text share a fold; otherwise a model would have seen its test rows.
-        fold = np.array([xxhash.xxh3_64_intdigest(t[:200]) % folds for t in texts], np.int64)
+    def train(cls, buckets: list[np.ndarray], fold: np.ndarray, labels: np.ndarray, categories: list[str],
+              folds: int = FOLDS) -> ClassifierChain:
+        """``labels`` has a row for each text and a 0/1 column for each category; ``buckets`` are the texts' words."""
         # Words of a single training text say nothing about other texts.
         common = np.bincount(np.concatenate([*buckets, np.empty(0, np.int64)]), minlength=BUCKETS) > 2
         buckets = [b[common[b]] for b in buckets]
-        earlier = np.empty((len(texts), 0))
+        earlier = np.empty((len(buckets), 0))
         models, levels = [], []
         for c in range(len(categories)):
             rows, target = Rows(buckets, earlier), labels[:, c]
-            unseen = np.zeros(len(texts))
+            unseen = np.zeros(len(buckets))
             for f in range(folds):
                 model = fit_logistic(rows, target, fold != f)
                 unseen[fold == f] = chance(rows.scores(*model))[fold == f]
-            models.append(fit_logistic(rows, target, np.ones(len(texts), bool)))
+            models.append(fit_logistic(rows, target, np.ones(len(buckets), bool)))
             levels.append(cls._level(unseen, target))
             earlier = np.column_stack([earlier, unseen])
         return cls(categories, models, levels)
@@ -126,20 +123,28 @@ class ClassifierChain:
         return list(earlier.T)
 
 
-def train_on(docs: DataFrame, labels: DataFrame, categories: list[str], sample: int = SAMPLE,
-             chars: int = SAMPLE_CHARS) -> ClassifierChain:
+def _features(texts: list[bytes]) -> list[list]:
+    """The word buckets and the fold of each text."""
+    # Copies of a text share a fold; otherwise a model would have seen its test rows.
+    return [[word_buckets(t).astype("<i4").tobytes() for t in texts],
+            [xxhash.xxh3_64_intdigest(t[:200]) % FOLDS for t in texts]]
+
+
+def train_on(docs: DataFrame, labels: DataFrame, categories: list[str], sample: int = SAMPLE) -> ClassifierChain:
     """A chain for the 0/1 columns ``categories`` of ``labels``, matched to ``docs`` by doc_id.
 
     At most ``sample`` labelled documents are used, chosen by a hash of their
-    id, and the first ``chars`` characters of each.  Rows with a null label are
-    left out; repeated rows count once.
+    id, with the words of their whole texts.  Rows with a null label are left
+    out; repeated rows count once.
     """
     known = labels.select("doc_id", *categories).dropna().distinct()
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    rows = (docs.select("doc_id", F.substring(F.coalesce("text", F.lit("")), 1, chars).alias("text"))
-            .join(F.broadcast(chosen), "doc_id").select("text", *categories).toArrow().to_pydict())
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    fields = [T.StructField("_buckets", T.BinaryType()), T.StructField("_fold", T.LongType())]
+    rows = add_columns(texts, lambda: _features, fields, keep=categories).toArrow().to_pydict()
     given = np.array([rows[c] for c in categories], float).reshape(len(categories), -1).T
-    return ClassifierChain.train([t.encode() for t in rows["text"]], given, categories)
+    buckets = [np.frombuffer(b, "<i4").astype(np.int64) for b in rows["_buckets"]]
+    return ClassifierChain.train(buckets, np.array(rows["_fold"], np.int64), given, categories)
 
 
 def score(docs: DataFrame, chain: ClassifierChain, keep: list[str] | None = None) -> DataFrame:

@@ -175,6 +175,14 @@ def test_language_of_unseen_texts(spark, none):
     assert language.train_on(none.selectExpr("doc_id", "text", "n_words AS lang")).languages == []
 
 
+def test_language_is_learned_from_the_ends_of_long_texts(spark):
+    rows = [(i, "12 " * 1000 + ("kor mel tav " if i % 2 else "uio eai aou ") * 200, ("yy", "xx")[i % 2]) for i in range(100)]
+    model = language.train_on(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.predict([b"mel kor tav mel", b"aou uio uio eai"])[0] == ["xx", "yy"]
+    counts = language.gram_counts(b"kor mel " * 300)
+    assert counts.max() > 255 and (language.unpack_counts(language.pack_counts(counts)) == counts).all()
+
+
 def test_chain_finds_telling_words_in_unseen_texts(spark):
     rng = random.Random(5)
     rows = []
@@ -188,3 +196,14 @@ def test_chain_finds_telling_words_in_unseen_texts(spark):
     found = chain.predict(texts)[1] >= chain.levels[1]
     assert found.tolist() == [bool(i % 2) for i in range(60)] + [False]
     assert alphanumeric_words(b"Grubble!") == [b"grubble"]
+
+
+def test_chain_learns_from_the_ends_of_long_texts(spark):
+    rows = []
+    for i in range(80):
+        # Made up: "grubble" stands for an insult, after more than 20,000 characters.
+        rows.append((i, " ".join(random_words(i + 10, 5000) + ["grubble"] * (i % 2)), i % 2))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    chain = toxicity.train_on(frame, frame, ["toxic"])
+    clean, toxic = chain.predict([b"w1 w2 w3", b"w1 w2 w3 grubble"])[0]
+    assert toxic > clean
