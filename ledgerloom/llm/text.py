@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -63,14 +64,28 @@ def text_bytes(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
 
 
-def add_columns(docs: DataFrame, prepare: Callable[[], Callable[[list[bytes]], list]],
-                fields: Sequence[T.StructField], text: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
+def slices_by_size(sizes: Sequence[int], most: int) -> Iterator[tuple[int, int]]:
+    """Ranges of consecutive rows with at most ``most`` bytes together; a larger row has a range of its own."""
+    start = total = 0
+    for i, size in enumerate(sizes):
+        if i > start and total + size > most:
+            yield start, i
+            start, total = i, 0
+        total += size
+    if start < len(sizes):
+        yield start, len(sizes)
+
+
+def add_columns(docs: DataFrame, prepare: Callable[[], Callable[..., list]], fields: Sequence[T.StructField],
+                text: str = "text", keep: Sequence[str] | None = None, inputs: Sequence[str] = (),
+                bytes_at_once: int | None = None) -> DataFrame:
     """``docs`` with columns computed from whole texts, batch by batch.
 
     ``prepare()`` runs once in each task and returns a function from a batch's
     texts (UTF-8, null as empty) to one array or list for each of ``fields``.
     ``keep`` names the input columns to return, all by default; a column that
-    has the name of a new one is replaced.
+    has the name of a new one is replaced.  The values of the columns ``inputs``
+    are passed on after the texts.  ``bytes_at_once`` bounds the texts of a batch.
     """
     new = {f.name for f in fields}
     kept = [c for c in (docs.columns if keep is None else keep) if c not in new]
@@ -79,10 +94,14 @@ def add_columns(docs: DataFrame, prepare: Callable[[], Callable[[list[bytes]], l
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = prepare()
-        for batch in batches:
-            columns = [batch.column(batch.schema.get_field_index(c)) for c in kept]
-            results = compute(text_bytes(batch.column(batch.schema.get_field_index(text))))
-            columns += [pa.array(r, types.field(len(kept) + i).type) for i, r in enumerate(results)]
-            yield pa.RecordBatch.from_arrays(columns, schema=types)
-
-    return docs.select(*{*kept, text}).mapInArrow(run, schema)
+        for whole in batches:
+            sizes = pc.binary_length(whole.column(whole.schema.get_field_index(text))).fill_null(0).to_pylist()
+            for low, high in slices_by_size(sizes, bytes_at_once or sum(sizes)):
+                batch = whole.slice(low, high - low)
+                columns = [batch.column(batch.schema.get_field_index(c)) for c in kept]
+                results = compute(text_bytes(batch.column(batch.schema.get_field_index(text))),
+                                  *[batch.column(batch.schema.get_field_index(c)).to_pylist() for c in inputs])
+                columns += [pa.array(r, types.field(len(kept) + i).type) for i, r in enumerate(results)]
+                yield pa.RecordBatch.from_arrays(columns, schema=types)
+
+    return docs.select(*{*kept, text, *inputs}).mapInArrow(run, schema)
