@@ -32,11 +32,13 @@ from ledgerloom.llm.text import add_columns
 from ledgerloom.session import work_folder
 from ledgerloom.sources.tables import read_table
 
-BYTES_AT_ONCE = 1_000_000       # texts that are aligned together in a task
-PART = 20_000                   # longer texts are encoded in parts of about this many characters
+BYTES_AT_ONCE = 4_000_000       # texts that are aligned together in a task
+KNOWN_WORDS = 400_000           # words whose alignment a task remembers
+PART = 20_000                   # about how many characters of words are encoded together
 MOST_PAIRS = 4_000_000          # id pairs that are sent to all tasks (64 MB); more are joined instead
 
 BLANK = "\u2581"  # how pieces write a space
+EDGES = (" ", BLANK)
 # A space between two other characters; no token of either vocabulary reaches across it from the left.
 WORD_START = re.compile(rf"(?<=[^\s{BLANK}]) (?=[^\s{BLANK}])")
 
@@ -98,34 +100,12 @@ class TokenizerPair:
 
     @cached_property
     def splits_at_words(self) -> bool:
-        """Whether no piece reaches from a character across a space, so that texts can be encoded in parts."""
+        """Whether no piece reaches from a character across a space, so that words can be encoded apart."""
         return not any(re.search(rf"[^{BLANK}]{BLANK}", self.b.id_to_piece(i)) for i in range(self.b.get_piece_size()))
 
 
-def _parts(text: str, split: bool) -> list[str]:
-    """The text, or pieces of it that start at words, without the space before them."""
-    if not split or len(text) <= PART:
-        return [text]
-    found, start = [], 0
-    while len(text) - start > PART and (space := WORD_START.search(text, start + PART)):
-        found.append(text[start:space.start()])
-        start = space.end()
-    return [*found, text[start:]]
-
-
-def encode_both(texts: list[str], tokenizers: TokenizerPair) -> tuple[list[list[int]], list[list[int]]]:
-    """Each text's token ids under A, with a space before the text, and under B, which adds that space."""
-    parts = [_parts(t, tokenizers.splits_at_words) for t in texts]
-    flat = [p for text in parts for p in text]
-    a = [e.ids for e in tokenizers.a.encode_batch_fast([" " + p for p in flat], add_special_tokens=False)]
-    b = tokenizers.b.encode(flat, num_threads=1)
-    ends = np.cumsum([0, *map(len, parts)]).tolist()
-    whole = [slice(low, high) for low, high in zip(ends, ends[1:], strict=False)]
-    return [[i for p in a[s] for i in p] for s in whole], [[i for p in b[s] for i in p] for s in whole]
-
-
 class Aligner:
-    """Aligns batches of texts."""
+    """Aligns texts word by word; what it found for recent words is remembered, up to a fixed number of words."""
 
     def __init__(self, tokenizers: TokenizerPair):
         self.tokenizers = tokenizers
@@ -134,62 +114,102 @@ class Aligner:
         # Ids as text with what follows them: first of A, inside and at the end of a group, then of B.
         self.names = [f"{i}{mark}" for sizes, marks in ((self.a_sizes, ",|"), (self.b_sizes, ",;"))
                       for i in range(len(sizes)) for mark in marks]
-
-    def _whole(self, text: bytes, a: list[int], b: list[int]) -> bool:
-        """Whether both sides' bytes are those of the text."""
-        expected = b" " + text
-        return (b"".join(map(self.tokenizers.a_bytes.__getitem__, a)) == expected
-                and b"".join(map(self.tokenizers.b_bytes.__getitem__, b)) == expected)
-
-    def align(self, texts: list[bytes]) -> list:
-        """One array or list for each of ``FIELDS``."""
-        found_a, found_b = encode_both([t.decode() for t in texts], self.tokenizers)
-        for i, text in enumerate(texts):
-            if not text or not self._whole(text, found_a[i], found_b[i]):
-                found_a[i], found_b[i] = [], []
-        n_a, n_b = (np.array([len(ids) for ids in found]) for found in (found_a, found_b))
-        a, b = (np.array([i for ids in found for i in ids], np.int64) for found in (found_a, found_b))
-        # All texts lie one after another, and both sides end with each of them.
+        self._forget()
+
+    def _forget(self) -> None:
+        self.rows: dict[str, int] = {}              # a word's place in what follows
+        self.groups: list[str | None] = []          # None for a word that a tokenizer changes
+        self.counts = np.empty((0, 4), np.int64)    # tokens of A and of B, groups, links
+        self.links = np.empty(0, np.int64)          # of all words, one after another: A's id * size of B + B's id
+
+    def _encode(self, parts: list[list[str]]) -> Iterator[tuple[list[str], list[int] | None, list[int] | None]]:
+        """The token ids of words joined by spaces, with a space before each part; None where a tokenizer changes a word."""
+        joined = [" ".join(p) for p in parts]
+        found_a = self.tokenizers.a.encode_batch_fast([" " + t for t in joined], add_special_tokens=False)
+        found_b = self.tokenizers.b.encode(joined, num_threads=1)
+        for part, text, encoded, b in zip(parts, joined, found_a, found_b, strict=True):
+            a, expected = encoded.ids, f" {text}".encode()
+            if (b"".join(map(self.tokenizers.a_bytes.__getitem__, a)) == expected
+                    and b"".join(map(self.tokenizers.b_bytes.__getitem__, b)) == expected):
+                yield part, a, b
+            elif len(part) > 1:
+                yield from self._encode([[word] for word in part])
+            else:
+                yield part, None, None
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode and align words that aren't remembered."""
+        parts: list[list[str]] = []
+        size = PART
+        for word in words:
+            # Only a space between two other characters surely separates words.
+            alone = not word or word[0] in EDGES or word[-1] in EDGES or word[0].isspace() or word[-1].isspace()
+            if alone or size >= PART:
+                parts.append([])
+                size = 0
+            parts[-1].append(word)
+            size = PART if alone else size + len(word)
+        a, b, sizes = [], [], []
+        for part, part_a, part_b in self._encode(parts):
+            for word in part:
+                self.rows[word] = len(self.groups) + len(sizes)
+                sizes.append(0 if part_a is None else len(word.encode()) + 1)
+            a += part_a or []
+            b += part_b or []
+        self._align(np.array(a, np.int64), np.array(b, np.int64), np.array(sizes))
+
+    def _align(self, a: np.ndarray, b: np.ndarray, sizes: np.ndarray) -> None:
+        """Add groups and links of words that lie one after another; both sides' tokens end with each word."""
+        word_ends = np.cumsum(sizes)
         ends_a, ends_b = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
-        groups = np.intersect1d(ends_a, ends_b, assume_unique=True)
-        # Between two neighbouring ends of either side lies exactly one token of each: a link.
-        cuts = np.union1d(ends_a, ends_b)
-        link_a, link_b = np.searchsorted(ends_a, cuts), np.searchsorted(ends_b, cuts)
-        text_of_a = np.repeat(np.arange(len(texts)), n_a)
-        text_of_group = text_of_a[np.searchsorted(ends_a, groups)]
-        text_of_link = text_of_a[link_a]
-
-        left, right = a[link_a], b[link_b]
-        same = self.tokenizers.same_bytes[left] == right
-        columns = [n_a, n_b, np.bincount(text_of_group, minlength=len(texts)), np.bincount(text_of_link, minlength=len(texts)),
-                   self._group_texts(a, b, ends_a, ends_b, groups, n_a + n_b)]
-        for chosen, codes in ((same, left), (~same, left << 32 | right)):
-            columns += self._distinct(text_of_link[chosen], codes[chosen], len(texts))
-        return columns
-
-    def _group_texts(self, a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray, groups: np.ndarray,
-                     sizes: np.ndarray) -> list[str]:
-        """The ids of each group as text: A's, then B's."""
+        ends = np.sort(np.concatenate([ends_a, ends_b]))
+        common = np.append(ends[1:] == ends[:-1], False)
+        groups, cuts = ends[common], ends[~common]
+        # Between two neighbouring cuts lies exactly one token of each side: a link.
+        links = a[np.searchsorted(ends_a, cuts)] * len(self.b_sizes) + b[np.searchsorted(ends_b, cuts)]
+        counts = np.stack([np.bincount(np.searchsorted(word_ends, e), minlength=len(sizes)) for e in (ends_a, ends_b, groups, cuts)], 1)
+
         group_a, group_b = np.searchsorted(groups, ends_a), np.searchsorted(groups, ends_b)
         per_a, per_b = np.bincount(group_a, minlength=len(groups)), np.bincount(group_b, minlength=len(groups))
         names = np.empty(len(a) + len(b), np.int64)
-        names[np.arange(len(a)) + (np.cumsum(per_b) - per_b)[group_a]] = 2 * a + np.isin(ends_a, groups, assume_unique=True)
-        names[np.arange(len(b)) + np.cumsum(per_a)[group_b]] = (
-            2 * (len(self.a_sizes) + b) + np.isin(ends_b, groups, assume_unique=True))
-        ends = np.cumsum([0, *sizes]).tolist()
-        return ["".join(map(self.names.__getitem__, names[low:high].tolist()))[:-1]
-                for low, high in zip(ends, ends[1:], strict=False)]
-
-    @staticmethod
-    def _distinct(text: np.ndarray, codes: np.ndarray, count: int) -> tuple[pa.Array, pa.Array]:
-        """Each text's distinct codes and how often they stand there."""
-        order = np.lexsort((codes, text))
-        text, codes = text[order], codes[order]
-        first = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (codes[1:] != codes[:-1]))[:len(codes)])
-        times = np.diff(np.append(first, len(codes)))
-        ends = pa.array(np.cumsum([0, *np.bincount(text[first], minlength=count)]), pa.int32())
-        kind = pa.int32() if codes.max(initial=0) < 1 << 31 else pa.int64()
-        return pa.ListArray.from_arrays(ends, pa.array(codes[first], kind)), pa.ListArray.from_arrays(ends, pa.array(times, pa.int32()))
+        names[np.arange(len(a)) + (np.cumsum(per_b) - per_b)[group_a]] = 2 * a + (groups[group_a] == ends_a)
+        names[np.arange(len(b)) + np.cumsum(per_a)[group_b]] = 2 * (len(self.a_sizes) + b) + (groups[group_b] == ends_b)
+        flat = list(map(self.names.__getitem__, names.tolist()))
+        at = np.cumsum([0, *(counts[:, 0] + counts[:, 1])]).tolist()
+        self.groups += [None if low == high else "".join(flat[low:high]) for low, high in zip(at, at[1:], strict=False)]
+        self.counts, self.links = np.concatenate([self.counts, counts]), np.concatenate([self.links, links])
+
+    def align(self, texts: list[bytes]) -> list:
+        """One array or list for each of ``FIELDS``."""
+        split = WORD_START.split if self.tokenizers.splits_at_words else lambda text: [text]
+        words = [split(t.decode()) if t else [] for t in texts]
+        used = {w for text in words for w in text}
+        if len(self.rows) > KNOWN_WORDS:
+            self._forget()
+        if new := used - self.rows.keys():
+            self._learn(new)
+        rows = [list(map(self.rows.__getitem__, text)) for text in words]
+        groups = [list(map(self.groups.__getitem__, text)) for text in rows]
+        changed = [None in text for text in groups]
+        rows = [[] if c else text for c, text in zip(changed, rows, strict=True)]
+        text_of_word = np.repeat(np.arange(len(texts)), [len(text) for text in rows])
+        word = np.array([r for text in rows for r in text], np.int64)
+        totals = [np.bincount(text_of_word, self.counts[word, k], len(texts)).astype(np.int64) for k in range(4)]
+
+        sizes = self.counts[word, 3]
+        first = np.cumsum(self.counts[:, 3]) - self.counts[:, 3]
+        links = self.links[np.arange(sizes.sum()) + np.repeat(first[word] - (np.cumsum(sizes) - sizes), sizes)]
+        kinds = len(self.a_sizes) * len(self.b_sizes)
+        found = np.sort(np.repeat(text_of_word, sizes) * kinds + links)
+        at = np.flatnonzero(np.append(True, found[1:] != found[:-1])[:len(found)])
+        times = np.diff(np.append(at, len(found)))
+        text, (a, b) = found[at] // kinds, np.divmod(found[at] % kinds, len(self.b_sizes))
+        same = self.tokenizers.same_bytes[a] == b
+        lists = []
+        for chosen, ids in ((same, a.astype(np.int32)), (~same, a << 32 | b)):
+            ends = pa.array(np.cumsum([0, *np.bincount(text[chosen], minlength=len(texts))]), pa.int32())
+            lists += [pa.ListArray.from_arrays(ends, pa.array(values[chosen])) for values in (ids, times.astype(np.int32))]
+        return [*totals, ["" if c else "".join(text)[:-1] for c, text in zip(changed, groups, strict=True)], *lists]
 
 
 def align(docs: DataFrame, tokenizers: TokenizerPair, text: str = "text", keep: list[str] | None = None) -> DataFrame:
