@@ -24,7 +24,8 @@ from ledgerloom.session import checkpoint_root
 from ledgerloom.sources.tables import read_table
 
 EPS = np.finfo(float).eps
-LEAST_SHARE = 1e-12     # a component with a smaller share of the variance is rounding error
+VALUES_A_TASK = 4_000_000   # so that the matrices that tasks add up are few beside the vectors
+LEAST_SHARE = 1e-12         # a component with a smaller share of the variance is rounding error
 
 
 def polar_factor(a: np.ndarray) -> np.ndarray:
@@ -134,7 +135,7 @@ def fit_whitening(vectors: DataFrame, components: int | None = None) -> Whitenin
     if usual is None:
         return None
     width = usual["width"]
-    distinct = distinct.where(F.size("values") == width)
+    distinct = distinct.where(F.size("values") == width).coalesce(-(-usual["count"] * width // VALUES_A_TASK))
     *sums, count = _summed(distinct, width, lambda m: np.append(m.sum(axis=0), len(m)), "long").tolist()
     sums = np.array(sums)
 
