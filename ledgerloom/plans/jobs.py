@@ -23,7 +23,7 @@ from ledgerloom.plans.close import CloseStore, Ledger, ab_pairs, close_span, dai
 from ledgerloom.schemas import CONFORMED_COLUMNS, MOVEMENT_COLUMNS, OPEN_ITEMS_SCHEMA, TOTAL_TYPE
 from ledgerloom.functions.components import component_labels
 from ledgerloom.session import Scratch, work_folder
-from ledgerloom.sinks.tables import Output, TableStore, route_outputs
+from ledgerloom.sinks.tables import Database, Output, route_outputs
 from ledgerloom.sources import tables as source_tables
 from ledgerloom.sources.feeds import as_date, union_feeds
 from ledgerloom.sources.views import StageViews
@@ -49,8 +49,10 @@ def _ab_rules(ledger: Ledger) -> list[matching.Rule]:
     return matching.rules_between(ledger.rules, {"A", "B"})
 
 
-def _fresh_store(spark: SparkSession, label: str) -> TableStore:
-    return TableStore(spark, work_folder(spark, label))
+def _new_database(spark: SparkSession, label: str) -> Database:
+    """A database of its own for one run of a job, in the shared work folder."""
+    folder = work_folder(spark, label)
+    return Database(spark, folder.rsplit("/", 1)[1].replace("-", "_"), folder)
 
 
 # --------------------------------------------------------------------------
@@ -92,10 +94,8 @@ def scan_relation(spark: SparkSession, tables_dir: str, threshold: str = "1000.0
 
 
 def stage_view(spark: SparkSession, tables_dir: str, name: str = "staged_b") -> DataFrame:
-    """Conformed B kept as a named, cached view for the steps of one stage, then released."""
-    with StageViews(spark) as stage:
-        staged = stage.register(name, _ledger(spark, tables_dir).feed("B"))
-        return staged.select(*CONFORMED_COLUMNS)
+    """Conformed B kept as a named, cached view until the next stage begins."""
+    return StageViews.begin(spark).register(name, _ledger(spark, tables_dir).feed("B")).select(*CONFORMED_COLUMNS)
 
 
 # --------------------------------------------------------------------------
@@ -303,7 +303,7 @@ def daily_close_job(spark: SparkSession, tables_dir: str, run_date=SPAN_START) -
     rule.
     """
     ledger = _ledger(spark, tables_dir)
-    store = _fresh_store(spark, "daily-close")
+    store = _new_database(spark, "daily-close")
     close = daily_close(ledger, run_date)
     run = F.lit(as_date(run_date))
     store.append("ab_match", close.ab_pairs.select(run.alias("run_date"), "txn_date", "a_id", "b_id", "rule"),
@@ -379,7 +379,7 @@ def close_exceptions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def backlog_merge(spark: SparkSession, tables_dir: str, run_date=SPAN_START) -> DataFrame:
     """Store one close's open items as the new backlog (staged replace) and read it back."""
     ledger = _ledger(spark, tables_dir)
-    store = _fresh_store(spark, "backlog-merge")
+    store = _new_database(spark, "backlog-merge")
     store.replace("backlog", ledger.backlog()["A"].withColumn("feed", F.lit("A"))
                   .unionByName(ledger.backlog()["B"].withColumn("feed", F.lit("B")))
                   .select(*OPEN_ITEMS_SCHEMA.fieldNames()))
@@ -398,7 +398,7 @@ def rerun_same_date(spark: SparkSession, tables_dir: str, run_date=SPAN_START) -
     the run number.
     """
     ledger = _ledger(spark, tables_dir)
-    store = _fresh_store(spark, "rerun")
+    store = _new_database(spark, "rerun")
     opening = ledger.backlog()
     for run_no in (1, 2):
         close = daily_close(ledger, run_date, opening)
@@ -616,7 +616,7 @@ def card_families(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def create_empty_like(spark: SparkSession, tables_dir: str, name: str = "open_a_store") -> DataFrame:
     """Create an empty table with conformed A's schema and read it back."""
-    store = _fresh_store(spark, "create-empty")
+    store = _new_database(spark, "create-empty")
     return store.create_empty_like(name, _ledger(spark, tables_dir).feed("A"))
 
 
@@ -624,7 +624,7 @@ def write_replace(spark: SparkSession, tables_dir: str, first=dt.date(2026, 3, 5
                   second=dt.date(2026, 3, 6)) -> DataFrame:
     """Write one date's A rows to a table, replace them with another date's, read back."""
     ledger = _ledger(spark, tables_dir)
-    store = _fresh_store(spark, "write-replace")
+    store = _new_database(spark, "write-replace")
     store.replace("replaced_a", ledger.loaded(first)["A"])
     store.replace("replaced_a", ledger.loaded(second)["A"])
     return store.read("replaced_a")
@@ -632,7 +632,7 @@ def write_replace(spark: SparkSession, tables_dir: str, first=dt.date(2026, 3, 5
 
 def write_replace_staged(spark: SparkSession, tables_dir: str, keep_from=dt.date(2026, 2, 15)) -> DataFrame:
     """Replace a stored table with a filter of its own rows (new rows written before the swap)."""
-    store = _fresh_store(spark, "replace-staged")
+    store = _new_database(spark, "replace-staged")
     store.replace("open_a", _ledger(spark, tables_dir).backlogs["A"])
     store.replace("open_a", store.read("open_a").filter(F.col("txn_date") >= F.lit(keep_from)))
     return store.read("open_a")
@@ -642,7 +642,7 @@ def write_append(spark: SparkSession, tables_dir: str, first=dt.date(2026, 3, 5)
                  second=dt.date(2026, 3, 6)) -> DataFrame:
     """Append one date's M rows twice and another's once to a new table, read back."""
     ledger = _ledger(spark, tables_dir)
-    store = _fresh_store(spark, "write-append")
+    store = _new_database(spark, "write-append")
 
     def day(d: dt.date) -> DataFrame:
         return ledger.feed("M").filter(F.col("txn_date") == F.lit(d)).select(*MOVEMENT_COLUMNS)
@@ -657,7 +657,7 @@ def write_append_traced(spark: SparkSession, tables_dir: str, first=dt.date(2026
                         second=dt.date(2026, 3, 6)) -> DataFrame:
     """Append two dates' B rows under two stage names; return the trace table."""
     ledger = _ledger(spark, tables_dir)
-    store = _fresh_store(spark, "append-traced")
+    store = _new_database(spark, "append-traced")
     store.append("appended_b", ledger.loaded(first)["B"], stage="S1")
     store.append("appended_b", ledger.loaded(second)["B"], stage="S2")
     return store.read("appended_b_trace")
@@ -665,7 +665,7 @@ def write_append_traced(spark: SparkSession, tables_dir: str, first=dt.date(2026
 
 def route_outputs_job(spark: SparkSession, tables_dir: str, hot_card: str = "9700123400005678") -> DataFrame:
     """Route conformed B to three outputs with their own filters; each output in its own table."""
-    store = _fresh_store(spark, "routes")
+    store = _new_database(spark, "routes")
     outputs = [
         Output("no_reissue", ["reissued_card IS NULL OR reissued_card = ''"]),
         Output("big", ["amount >= CAST(1000.00 AS DECIMAL(18,2))"]),

@@ -1,45 +1,31 @@
-"""Sinks: replace, staged replace, append, traced append, empty tables and routing.
-
-Tables live under a root folder, one folder per table (names ignore letter
-case).  Every write goes to a new part folder and becomes visible only when a
-row naming it is appended to the table's commit log (``_log``):
-
-* ``replace`` makes the new part the whole table, so a replace may read its
-  own target, and readers never see a half-written table -- the old parts
-  stay readable until the commit row exists;
-* ``append`` adds a part; the table is created on first use, also by an
-  empty append;
-* the schema is fixed by the first write: later writes are aligned to it by
-  column name and cast to its types.
-
-Nothing is ever overwritten or deleted, so a failed write loses no rows.  A
-transactional table format (Delta, Iceberg) or a Hive catalog offers the same
-contract; this layer needs only plain files.  The commit log assumes one
-writer per table at a time.
+"""Sinks: replace, append, traced append, empty tables and routing, all by table name in Spark's catalog.
+
+* A first write creates the table and fixes its schema; later writes are aligned
+  to it by column name and cast to its types.
+* :meth:`Database.replace` writes the new rows to a table of their own and then
+  swaps the names, so the new rows may come from the table that they replace, and
+  a failed write leaves it as it was.
+* The replaced rows are dropped if this session wrote them; those of earlier
+  sessions stay in the database as ``<name>_before_<hex>``, for their owner to drop.
+
+A table has one writer at a time.  A frame that was read before its table was
+replaced can't be computed afterwards.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom.operators.transforms import Predicate, filter_chain
 from ledgerloom.session import by_size
+from ledgerloom.sources.views import StageViews
 
-LOG_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("op", T.StringType()),
-    T.StructField("part", T.StringType()),
-    T.StructField("schema", T.StringType()),
-    T.StructField("committed_at", T.TimestampType()),
-])
 WRITE_MODES = ("replace", "append")
 
 
@@ -52,124 +38,87 @@ def align(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f"`{present[f.name.lower()]}`").cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-class TableStore:
-    """Path-based tables with an append-only commit log per table."""
+class Database:
+    """The tables of one database in Spark's catalog."""
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, name: str, location: str | None = None, fmt: str = "parquet"):
+        """Use the database ``name``; create it if needed, at ``location`` or in the warehouse."""
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.name = name
         self.fmt = fmt
-        self._logs: dict[str, list] = {}
-
-    # -- reading ------------------------------------------------------------
-
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name.lower()}"
-
-    def _log(self, name: str) -> list:
-        key = name.lower()
-        if key not in self._logs:
-            try:
-                rows = self.spark.read.schema(LOG_SCHEMA).json(f"{self.path(key)}/_log").orderBy("seq").collect()
-            except AnalysisException:
-                rows = []
-            self._logs[key] = [r.asDict() for r in rows]
-        return self._logs[key]
-
-    def exists(self, name: str) -> bool:
-        return bool(self._log(name))
-
-    def schema(self, name: str) -> T.StructType:
-        log = self._log(name)
-        if not log:
-            raise ValueError(f"table {name} does not exist")
-        return T.StructType.fromJson(json.loads(log[0]["schema"]))
-
-    def read(self, name: str) -> DataFrame:
-        """The table's current rows: its last replace plus the appends after it, by any writer so far."""
-        self._logs.pop(name.lower(), None)
-        log = self._log(name)
-        if not log:
-            raise ValueError(f"table {name} does not exist")
-        start = max(i for i, e in enumerate(log) if e["op"] in ("create", "replace"))
-        parts = [f"{self.path(name)}/{e['part']}" for e in log[start:] if e["part"]]
-        schema = self.schema(name)
-        if not parts:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).format(self.fmt).load(parts)
-
-    # -- writing ------------------------------------------------------------
-
-    def _commit(self, name: str, op: str, part: str | None, schema: T.StructType) -> None:
-        log = self._log(name)
-        entry = {"seq": len(log) + 1, "op": op, "part": part, "schema": schema.json()}
-        (self.spark.createDataFrame([(entry["seq"], op, part, entry["schema"])],
-                                    "seq bigint, op string, part string, schema string")
-         .withColumn("committed_at", F.current_timestamp())
-         .coalesce(1).write.mode("append").json(f"{self.path(name)}/_log"))
-        log.append(entry)
-
-    def _write_part(self, name: str, df: DataFrame) -> str:
-        part = f"part-{len(self._log(name)) + 1:06d}-{uuid.uuid4().hex[:12]}"
-        by_size(df).write.mode("errorifexists").format(self.fmt).save(f"{self.path(name)}/{part}")
-        return part
-
-    def create_empty_like(self, name: str, df: DataFrame) -> DataFrame:
-        """Create ``name`` with ``df``'s schema and no rows (no-op if it exists); return it."""
-        if not self.exists(name):
-            self._commit(name, "create", None, df.schema)
-        return self.read(name)
-
-    def replace(self, name: str, df: DataFrame) -> None:
-        """Replace all rows; create the table when absent; keep an existing table's schema.
-
-        The new rows are written completely before the commit makes them the
-        table, so ``df`` may read the table it replaces.
-        """
-        if self.exists(name):
-            df = align(df, self.schema(name))
-        part = self._write_part(name, df)
-        self._commit(name, "replace", part, df.schema if not self.exists(name) else self.schema(name))
-
-    def append(self, name: str, df: DataFrame, stage: str | Column | None = None,
-               trace_suffix: str = "_trace") -> None:
-        """Append rows without deduplication; create the table when absent.
-
-        With ``stage``, every appended row is also appended to
-        ``<name><trace_suffix>`` with a ``stage`` column (a name, or a column
-        expression such as each pair's rule).  The rows are computed once: the
-        trace copy is read back from the part just written.  An empty append
-        adds no trace rows.
+        self._written: set[str] = set()
+        place = f" LOCATION '{location}'" if location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`{place}")
+
+    def full_name(self, table: str) -> str:
+        return f"`{self.name}`.`{table.lower()}`"
+
+    def exists(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(self.full_name(table))
+
+    def tables(self) -> list[str]:
+        return sorted(t.name for t in self.spark.catalog.listTables(self.name) if not t.isTemporary)
+
+    def read(self, table: str) -> DataFrame:
+        """The table's current rows; names ignore letter case."""
+        return self.spark.table(self.full_name(table))
+
+    def create_empty_like(self, table: str, df: DataFrame) -> DataFrame:
+        """Create ``table`` with ``df``'s schema and no rows, unless it exists; return it."""
+        if not self.exists(table):
+            self._create(table, self.spark.createDataFrame([], df.schema))
+        return self.read(table)
+
+    def _create(self, table: str, df: DataFrame) -> None:
+        df.write.format(self.fmt).saveAsTable(self.full_name(table))
+        self._written.add(table.lower())
+
+    def _rename(self, table: str, new: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.full_name(table)} RENAME TO {self.full_name(new)}")
+        if table.lower() in self._written:
+            self._written.remove(table.lower())
+            self._written.add(new.lower())
+
+    def replace(self, table: str, df: DataFrame) -> None:
+        """Replace all rows, also by rows of the table itself; create the table when absent."""
+        if not self.exists(table):
+            self._create(table, by_size(df))
+            return
+        new, old = (f"{table}_{state}_{uuid.uuid4().hex[:12]}" for state in ("next", "before"))
+        self._create(new, by_size(align(df, self.read(table).schema)))
+        self._rename(table, old)
+        self._rename(new, table)
+        if old.lower() in self._written:
+            self.spark.sql(f"DROP TABLE {self.full_name(old)}")
+            self._written.remove(old.lower())
+
+    def append(self, table: str, df: DataFrame, stage: str | Column | None = None, trace_suffix: str = "_trace") -> None:
+        """Append rows without removing duplicates; create the table when absent, also for no rows.
+
+        With ``stage``, a name or a column of ``df``, each appended row is also kept
+        in ``<table><trace_suffix>`` with its stage.
         """
-        if not self.exists(name):
-            self.create_empty_like(name, df)
-        schema = self.schema(name)
-        per_row = stage is not None and not isinstance(stage, str)
-        body = align(df, schema)
-        if per_row:
-            present = {c.lower(): c for c in df.columns}
-            body = df.select(*[F.col(f"`{present[f.name.lower()]}`").cast(f.dataType).alias(f.name)
-                               for f in schema.fields], stage.cast("string").alias("__stage"))
-        part = self._write_part(name, body)
-        self._commit(name, "append", part, schema)
+        schema = self.create_empty_like(table, df).schema
         if stage is None:
+            by_size(align(df, schema)).write.insertInto(self.full_name(table))
             return
-        written_schema = T.StructType(schema.fields + ([T.StructField("__stage", T.StringType())] if per_row else []))
-        written = self.spark.read.schema(written_schema).format(self.fmt).load(f"{self.path(name)}/{part}")
-        traced = (written.withColumn("stage", F.lit(stage)) if not per_row
-                  else written.withColumnRenamed("__stage", "stage"))
-        trace = f"{name}{trace_suffix}"
-        if not self.exists(trace):
-            self.create_empty_like(trace, traced.select(*schema.fieldNames(), "stage"))
-        trace_part = self._write_part(trace, align(traced, self.schema(trace)))
-        self._commit(trace, "append", trace_part, self.schema(trace))
-
-    def write(self, name: str, df: DataFrame, mode: str) -> None:
+        staged = df.withColumn("_stage", F.lit(stage) if isinstance(stage, str) else stage.cast("string"))
+        staged = staged.persist()
+        try:
+            by_size(align(staged, schema)).write.insertInto(self.full_name(table))
+            traced = T.StructType([*schema.fields, T.StructField("stage", T.StringType())])
+            rows = align(staged.drop("stage").withColumnRenamed("_stage", "stage"), traced)
+            self.create_empty_like(f"{table}{trace_suffix}", rows)
+            by_size(rows).write.insertInto(self.full_name(f"{table}{trace_suffix}"))
+        finally:
+            staged.unpersist()
+
+    def write(self, table: str, df: DataFrame, mode: str) -> None:
         """Write with an explicit mode; unknown modes are an error, never a silent no-op."""
         if mode == "replace":
-            self.replace(name, df)
+            self.replace(table, df)
         elif mode == "append":
-            self.append(name, df)
+            self.append(table, df)
         else:
             raise ValueError(f"unknown write mode {mode!r}; use one of {WRITE_MODES}")
 
@@ -188,31 +137,30 @@ class Output:
     table: str | None = None          # defaults to the output name
 
 
-def route_outputs(df: DataFrame, outputs: Sequence[Output],
-                  store: TableStore | None = None) -> dict[str, DataFrame]:
+def route_outputs(df: DataFrame, outputs: Sequence[Output], database: Database | None = None,
+                  stage: StageViews | None = None) -> dict[str, DataFrame]:
     """Send one result to several outputs, each through its own filters.
 
-    A row may reach several outputs or none.  The input is persisted once and
-    released after the last write.  Returns each output read back from its
-    sink.
+    A row may reach several outputs or none.  Tables go to ``database``, views to
+    ``stage``, which refuses names of permanent tables.  The input is computed once
+    and released after the last write.  Returns each output read back by its name.
     """
     for out in outputs:
         if out.mode not in (*WRITE_MODES, "view"):
             raise ValueError(f"output {out.name}: unknown mode {out.mode!r}")
-        if out.mode != "view" and store is None:
-            raise ValueError(f"output {out.name} writes a table but no store was given")
+        if (stage if out.mode == "view" else database) is None:
+            raise ValueError(f"output {out.name} has mode {out.mode}, but there is nothing to hold it")
     cached = df.persist()
     try:
         result = {}
         for out in outputs:
-            rows = filter_chain(cached, out.predicates)
-            target = out.table or out.name
+            rows, target = filter_chain(cached, out.predicates), out.table or out.name
             if out.mode == "view":
-                rows.createOrReplaceTempView(target)
-                result[out.name] = rows
+                result[out.name] = stage.register(target, rows)
+                result[out.name].count()  # the view keeps its rows before the input is released
             else:
-                store.write(target, rows, out.mode)
-                result[out.name] = store.read(target)
+                database.write(target, rows, out.mode)
+                result[out.name] = database.read(target)
         return result
     finally:
         cached.unpersist()

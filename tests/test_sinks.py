@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.session import work_folder
-from ledgerloom.sinks.tables import Output, TableStore, route_outputs
+from ledgerloom.sinks.tables import Database, Output, route_outputs
 from ledgerloom.sources.views import StageViews
 
 
 @pytest.fixture
 def store(spark):
-    return TableStore(spark, work_folder(spark, f"test-sinks-{uuid.uuid4().hex}"))
+    name = f"sinks_{uuid.uuid4().hex}"
+    return Database(spark, name, work_folder(spark, name))
 
 
 def _df(spark, rows):
@@ -38,7 +39,18 @@ def test_replace_creates_then_replaces_and_keeps_schema(spark, store):
 def test_staged_replace_may_read_its_own_target(spark, store):
     store.replace("open_a", _df(spark, [(1, "a"), (2, "b"), (3, "c")]))
     store.replace("open_a", store.read("open_a").filter(F.col("id") >= 2))
-    assert _ids(store.read("open_a")) == [2, 3]
+    assert _ids(store.read("open_a")) == [2, 3] and store.tables() == ["open_a"]
+
+
+def test_rows_of_earlier_sessions_are_kept_and_a_failed_replace_changes_nothing(spark, store):
+    store.replace("t", _df(spark, [(1, "a")]))
+    later = Database(spark, store.name)
+    with pytest.raises(Exception, match="made up"):
+        later.replace("t", _df(spark, [(2, "b")]).withColumn("card", F.raise_error(F.lit("made up"))))
+    assert _ids(spark.table(f"{store.name}.T")) == [1]
+    later.replace("t", _df(spark, [(3, "c")]))
+    kept = [t for t in later.tables() if "before" in t]
+    assert _ids(later.read("t")) == [3] and len(kept) == 1 and _ids(later.read(kept[0])) == [1]
 
 
 def test_append_twice_traced_and_empty_append(spark, store):
@@ -71,10 +83,22 @@ def test_routes_may_overlap(spark, store):
 
 def test_stage_view_refuses_permanent_names_and_releases(spark, store):
     store.replace("Ledger_T", _df(spark, [(1, "a")]))
-    with StageViews(spark, [store]) as stage:
+    with StageViews(spark, [store.name]) as stage:
         with pytest.raises(ValueError):
             stage.register("LEDGER_t", _df(spark, [(2, "b")]))
         stage.register("tmp_view", _df(spark, [(2, "b")]))
         stage.register("tmp_view", _df(spark, [(3, "c")]))
         assert _ids(spark.table("TMP_VIEW")) == [3]
     assert not spark.catalog.tableExists("tmp_view")
+
+
+def test_routed_views_keep_their_rows_until_the_next_stage(spark, store):
+    store.replace("taken", _df(spark, []))
+    stage = StageViews.begin(spark, [store.name])
+    df = _df(spark, [(1, "a"), (2, "b")])
+    with pytest.raises(ValueError):
+        route_outputs(df, [Output("taken", mode="view")], stage=stage)
+    routed = route_outputs(df, [Output("some", ["id = 2"], mode="view")], stage=stage)
+    assert _ids(routed["some"]) == _ids(spark.table("some")) == [2]
+    StageViews.begin(spark)
+    assert not spark.catalog.tableExists("some")
