@@ -19,17 +19,18 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom.operators.matching import Rule, load_rules
 from ledgerloom.operators.settling import MOST_DATES, entering, settle
-from ledgerloom.schemas import AMOUNT_TYPE, CONFORMED_COLUMNS, FEED_TABLES, OPEN_ITEMS_SCHEMA
+from ledgerloom.schemas import AMOUNT_TYPE, CONFORMED_COLUMNS, FEED_TABLES, OPEN_ITEMS_SCHEMA, TOTAL_TYPE
 from ledgerloom.session import Scratch, by_size
 from ledgerloom.sources.feeds import DateLike, as_date, load_backlog, load_column_maps, load_feed
 from ledgerloom.sources.tables import read_table
@@ -189,64 +190,152 @@ def daily_close(ledger: Ledger, run_date: DateLike, opening: dict[str, DataFrame
 # the store
 
 
+@dataclass(frozen=True)
+class Attempt:
+    """What one call stored, as far as it still holds."""
+
+    name: str
+    last: dt.date        # the last date that it still holds
+    whole: bool          # whether that is the last one it was written for
+    opening: bool        # the items that a ledger began with
+
+
 class CloseStore:
     """Closed dates: the fate of every row copy, and the pairs.
 
-    ``closes/attempt=X`` holds what one call wrote for one or more dates;
-    ``commits`` is an append-only log that names the attempt of each closed date
-    and is written last.  Readers see committed dates only, and a date that is
-    closed again after a crash gets a new attempt.  Nothing is overwritten.
+    ``rows/attempt=X`` and ``pairs/attempt=X`` hold what one call wrote for one or
+    more dates, rows partitioned by the date that closed them and pairs by run date;
+    ``commits`` is an append-only log that names the attempt of each closed date and
+    is written last.  Readers see committed dates only, and nothing is overwritten.
+
+    Closing a date again withdraws it and all later dates, whose opening items it
+    may change.  An earlier attempt then holds up to the date before, and what it
+    settled later counts as open.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def commits(self) -> dict[dt.date, str]:
-        """The committed attempt of every closed date."""
+    def _attempts(self) -> dict[dt.date, Attempt]:
+        """The attempt that holds each closed date, and that of the items that the ledger began with."""
         try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/commits").orderBy("committed_at").collect()
+            log = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/commits").collect()
         except AnalysisException:
             return {}
-        return {r["run_date"]: r["attempt"] for r in log}
+        written: dict[str, list] = {}
+        for row in sorted(log, key=lambda r: r["committed_at"]):
+            written.setdefault(row["attempt"], []).append(row["run_date"])
+        holds: dict[dt.date, str] = {}
+        for attempt, days in written.items():
+            holds = {d: a for d, a in holds.items() if d < min(days)} | dict.fromkeys(days, attempt)
+        last = {a: d for d, a in sorted(holds.items())}
+        found = {a: Attempt(a, last[a], last[a] == max(written[a]), a.startswith("opening"))
+                 for a in last}
+        return {d: found[a] for d, a in sorted(holds.items())}
 
     def committed_dates(self) -> list[dt.date]:
-        return sorted(self.commits())
+        return [d for d, attempt in self._attempts().items() if not attempt.opening]
 
-    def new_attempt(self) -> str:
-        return f"{self.root}/closes/attempt={uuid.uuid4().hex}"
+    def new_attempt(self, kind: str = "close") -> str:
+        """A folder for the steps of one call, whose name also names its results."""
+        return f"{self.root}/closes/attempt={kind}-{uuid.uuid4().hex}"
 
     def write(self, path: str, fates: DataFrame, pairs: DataFrame, days: Sequence[dt.date]) -> None:
         """Store the results under a path from :meth:`new_attempt`, then commit their dates together."""
-        by_size(fates).write.parquet(f"{path}/rows")
-        by_size(pairs).write.parquet(f"{path}/pairs")
-        (self.spark.createDataFrame([(d, path.rsplit("=", 1)[1]) for d in days], "run_date date, attempt string")
+        name = path.rsplit("=", 1)[1]
+        by_size(fates, "closed").write.partitionBy("closed").parquet(f"{self.root}/rows/attempt={name}")
+        by_size(pairs, "run_date").write.partitionBy("run_date").parquet(f"{self.root}/pairs/attempt={name}")
+        (self.spark.createDataFrame([(d, name) for d in days], "run_date date, attempt string")
          .withColumn("committed_at", F.current_timestamp()).coalesce(1)
          .write.mode("append").json(f"{self.root}/commits"))
 
-    def _read(self, name: str, schema: T.StructType) -> DataFrame:
-        attempts = sorted(set(self.commits().values()))
-        if not attempts:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self.root}/closes/attempt={a}/{name}" for a in attempts])
+    def begin(self, backlog: dict[str, DataFrame], first: dt.date) -> None:
+        """Store the open items that the close of ``first`` starts from, as the state after the day before."""
+        before = first - dt.timedelta(days=1)
+        rows = opening_rows(backlog, before).select(
+            *OPEN_ITEMS_SCHEMA.fieldNames(), "entered", F.lit(None).cast("date").alias("closed"), F.lit("open").alias("status"),
+            F.lit(None).cast("string").alias("rule"), F.lit(before).alias("until"))
+        self.write(self.new_attempt("opening"), rows, self.spark.createDataFrame([], PAIR_SCHEMA), [before])
+
+    def _read(self, name: str, schema: T.StructType, attempts: Iterable[Attempt]) -> DataFrame:
+        """Stored rows or pairs of some attempts, each up to its last valid date."""
+
+        def stored(some: list[Attempt]) -> DataFrame:
+            reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
+            return reader.parquet(*[f"{self.root}/{name}/attempt={a.name}" for a in some]).drop("attempt")
+
+        attempts = list(dict.fromkeys(attempts))
+        parts = []
+        if whole := [a for a in attempts if a.whole]:
+            parts.append(stored(whole).select(*schema.fieldNames()))
+        for attempt in attempts:
+            if not attempt.whole:
+                found, last = stored([attempt]), F.lit(attempt.last)
+                if name == "pairs":
+                    parts.append(found.where(F.col("run_date") <= last).select(*schema.fieldNames()))
+                    continue
+                later = F.coalesce(F.col("closed") > last, F.lit(False))
+                parts.append(found.where(F.col("entered") <= last).withColumns({
+                    "closed": F.when(~later, F.col("closed")), "status": F.when(later, "open").otherwise(F.col("status")),
+                    "rule": F.when(~later, F.col("rule")), "until": last}).select(*schema.fieldNames()))
+        return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], schema)
 
     def rows(self) -> DataFrame:
         """Every row copy with the closes that it entered and left; an open one appears again in the next part."""
-        return self._read("rows", ROW_SCHEMA)
+        return self._read("rows", ROW_SCHEMA, (a for a in self._attempts().values() if not a.opening))
 
     def pairs(self) -> DataFrame:
         """Every pair with its rule, run date and common amount."""
-        return self._read("pairs", PAIR_SCHEMA)
-
-    def open_after(self, dates: Sequence[dt.date] | None = None) -> DataFrame:
-        """Open items after each close, or after those of ``dates``: run_date and the row."""
+        return self._read("pairs", PAIR_SCHEMA, (a for a in self._attempts().values() if not a.opening))
+
+    def final_rows(self) -> DataFrame:
+        """Every row copy once, with its state after the last close."""
+        attempts = self._attempts()
+        last = max(attempts, default=None)
+        return self.rows().where((F.col("status") != "open") | (F.col("feed") == "M") | (F.col("until") == F.lit(last)))
+
+    def last_before(self, date: dt.date) -> dt.date | None:
+        """The last date before ``date`` whose open items are stored."""
+        return max((d for d in self._attempts() if d < date), default=None)
+
+    def open_on(self, date: dt.date) -> DataFrame:
+        """Open items after the close of one date; reads only what was open then, of the attempt that closed it."""
+        attempt = self._attempts().get(date)
+        rows = self._read("rows", ROW_SCHEMA, [attempt] if attempt else [])
+        day = F.lit(date)
+        left = (F.col("entered") <= day) & (F.col("closed").isNull() | (F.col("closed") > day))
+        return rows.where(left & ((F.col("feed") != "M") | ((F.col("status") == "open") & (F.col("entered") == day)))).select(
+            *OPEN_ITEMS_SCHEMA.fieldNames())
+
+    def _lasting(self) -> DataFrame:
+        """Rows that were open after a close, with ``until``, the last close after which they were."""
         until = (F.when(F.col("feed") == "M", F.col("entered"))
                  .otherwise(F.coalesce(F.date_sub("closed", 1), F.col("until"))))
-        lasting = self.rows().where((F.col("feed") != "M") | (F.col("status") == "open")).where(until >= F.col("entered"))
-        days = F.sequence("entered", until)
-        if dates is not None:
-            days = F.filter(days, lambda d: d.isin(list(dates)))
-        return lasting.select(F.explode(days).alias("run_date"), *OPEN_ITEMS_SCHEMA.fieldNames())
+        rows = self.rows().where((F.col("feed") != "M") | (F.col("status") == "open"))
+        return rows.withColumn("until", until).where("until >= entered")
+
+    def open_totals(self, grid: DataFrame) -> DataFrame:
+        """Number and amount of open items after each close: run_date, feed, rows, amount.
+
+        ``grid`` has the dates and feeds to report.  Rows are counted where they enter
+        and leave; running sums over the dates do the rest.
+        """
+        moves = self._lasting().select("feed", F.explode(F.array(
+            F.struct(F.col("entered").alias("day"), F.lit(1).alias("n"), F.col("amount").cast(TOTAL_TYPE).alias("amount")),
+            F.struct(F.date_add("until", 1).alias("day"), F.lit(-1).alias("n"), (-F.col("amount")).cast(TOTAL_TYPE).alias("amount")),
+        )).alias("move")).groupBy("feed", F.col("move.day").alias("day")).agg(
+            F.sum("move.n").alias("n"), F.sum("move.amount").alias("amount"))
+        asked = grid.select("feed", F.col("run_date").alias("day"), F.lit(0).cast("long").alias("n"),
+                            F.lit(0).cast(TOTAL_TYPE).alias("amount"), F.lit(True).alias("asked"))
+        so_far = Window.partitionBy("feed").orderBy("day")
+        return moves.withColumn("asked", F.lit(False)).unionByName(asked).select(
+            F.col("day").alias("run_date"), "feed", F.sum("n").over(so_far).alias("rows"),
+            F.sum("amount").over(so_far).cast(TOTAL_TYPE).alias("amount"), "asked").where("asked").drop("asked")
+
+    def open_after(self) -> DataFrame:
+        """Open items after each close: run_date and the row."""
+        return self._lasting().select(F.explode(F.sequence("entered", "until")).alias("run_date"), *OPEN_ITEMS_SCHEMA.fieldNames())
 
     def statuses(self) -> DataFrame:
         """What each close did with each row copy it handled: run_date, feed, id, txn_date, status, rule."""
@@ -255,37 +344,38 @@ class CloseStore:
         return settled.unionByName(self.open_after().select(
             "run_date", "feed", "id", "txn_date", F.lit("open").alias("status"), F.lit(None).cast("string").alias("rule")))
 
-    def results(self, kind: str, dates: Sequence[dt.date] | None = None) -> DataFrame:
-        """Results of one kind (ab_pair, bm_pair, open or exception), of all or some dates, with their run_date."""
+    def results(self, kind: str) -> DataFrame:
+        """Results of one kind (ab_pair, bm_pair, open or exception) of all dates, with their run_date."""
         if kind == "open":
-            return self.open_after(dates)
+            return self.open_after()
         if kind == "exception":
-            found = exceptions(self.rows())
-        else:
-            found = ab_pairs(self.pairs()) if kind == "ab_pair" else bm_pairs(self.pairs())
-        return found if dates is None else found.where(F.col("run_date").isin(list(dates)))
+            return exceptions(self.rows())
+        return ab_pairs(self.pairs()) if kind == "ab_pair" else bm_pairs(self.pairs())
 
     def open_items(self, run_date: dt.date) -> dict[str, DataFrame]:
         """Open A and B after the close of a date."""
-        rows = self.open_after([run_date])
+        rows = self.open_on(run_date)
         return {f: rows.where(F.col("feed") == f).select(*CONFORMED_COLUMNS) for f in ("A", "B")}
 
 
 def close_span(ledger: Ledger, start: DateLike, end: DateLike, store: CloseStore,
-               dates_at_once: int = MOST_DATES) -> CloseStore:
+               dates_at_once: int = MOST_DATES, again: bool = False) -> CloseStore:
     """Close every date of the span in order, carrying open items from day to day.
 
     Dates already committed in ``store`` are skipped, so a stopped run resumes at
-    the first unclosed date.  ``dates_at_once`` sets after how many dates results
-    are stored.
+    the first unclosed date; with ``again`` they are closed anew, from the open items
+    stored before ``start``.  ``dates_at_once`` sets after how many dates results are
+    stored.
     """
-    committed = store.committed_dates()
-    todo = [d for d in date_span(start, end) if not committed or d > committed[-1]]
+    dates = date_span(start, end)
+    held = store.committed_dates()
+    todo = [d for d in dates if again or not held or d > held[-1]]
+    if todo and store.last_before(todo[0]) is None:
+        store.begin(ledger.backlog(), todo[0])
     for at in range(0, len(todo), min(dates_at_once, MOST_DATES)):
         days = todo[at:at + min(dates_at_once, MOST_DATES)]
-        opening = store.open_items(committed[-1]) if committed else ledger.backlog()
+        opening = store.open_items(store.last_before(days[0]))
         rows = opening_rows(opening, days[0]).unionByName(ledger.arrivals(days[0], days[-1]))
         path = store.new_attempt()
         store.write(path, *settle(rows, ledger.rules, days, path), days)
-        committed = days
     return store

@@ -20,7 +20,7 @@ from ledgerloom.operators import audit, joins, matching, transforms
 from ledgerloom.operators.settling import entering, settle
 from ledgerloom.plans import late, reports
 from ledgerloom.plans.close import CloseStore, Ledger, ab_pairs, close_span, daily_close, date_span
-from ledgerloom.schemas import CONFORMED_COLUMNS, MOVEMENT_COLUMNS, OPEN_ITEMS_SCHEMA, TOTAL_TYPE
+from ledgerloom.schemas import CONFORMED_COLUMNS, MOVEMENT_COLUMNS, OPEN_ITEMS_SCHEMA
 from ledgerloom.functions.components import component_labels
 from ledgerloom.session import Scratch, work_folder
 from ledgerloom.sinks.tables import Database, Output, route_outputs
@@ -330,6 +330,10 @@ def span_store(spark: SparkSession, tables_dir: str, start=SPAN_START, end=SPAN_
     return store
 
 
+def _dates_and_feeds(spark: SparkSession, start, end) -> DataFrame:
+    return reports.label_grid(reports.date_grid(spark, start, end), "feed", ["A", "B", "M"])
+
+
 def close_date_range(spark: SparkSession, tables_dir: str, start=SPAN_START, end=SPAN_END,
                      root: str | None = None) -> DataFrame:
     """Close every date of the span in order; 14 counts per date (pairs per rule, open, exceptions).
@@ -339,9 +343,10 @@ def close_date_range(spark: SparkSession, tables_dir: str, start=SPAN_START, end
     store = span_store(spark, tables_dir, start, end, root)
     rule_names = [r.name for r in _ledger(spark, tables_dir).rules]
     marks = (store.pairs().select("run_date", F.col("rule").alias("measure"))
-             .unionByName(store.results("exception").select("run_date", F.col("reason").alias("measure")))
-             .unionByName(store.results("open").select("run_date", F.concat(F.lit("open_"), F.lower("feed")).alias("measure"))))
-    counts = marks.groupBy("run_date", "measure").agg(F.count("*").alias("value"))
+             .unionByName(store.results("exception").select("run_date", F.col("reason").alias("measure"))))
+    counts = marks.groupBy("run_date", "measure").agg(F.count("*").alias("value")).unionByName(
+        store.open_totals(_dates_and_feeds(spark, start, end)).select(
+            "run_date", F.concat(F.lit("open_"), F.lower("feed")).alias("measure"), F.col("rows").alias("value")))
     grid = reports.label_grid(reports.date_grid(spark, start, end), "measure",
                               rule_names + ["open_a", "open_b", "open_m", "rejected", "expired"])
     return grid.join(counts, ["run_date", "measure"], "left").select(
@@ -359,7 +364,7 @@ def bm_match_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _closing(spark: SparkSession, tables_dir: str, end=SPAN_END) -> DataFrame:
-    return span_store(spark, tables_dir).results("open", [as_date(end)]).select(*OPEN_ITEMS_SCHEMA.fieldNames())
+    return span_store(spark, tables_dir).open_on(as_date(end))
 
 
 def closing_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -443,13 +448,8 @@ def many_to_many_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def backlog_trend(spark: SparkSession, tables_dir: str, start=SPAN_START, end=SPAN_END) -> DataFrame:
     """Open rows and amount per feed after each close of the span."""
-    opened = span_store(spark, tables_dir, start, end).results("open")
-    per_day = opened.groupBy("run_date", "feed").agg(F.count(F.lit(1)).alias("open_rows"),
-                                                       F.sum("amount").cast(TOTAL_TYPE).alias("open_amount"))
-    grid = reports.label_grid(reports.date_grid(spark, start, end), "feed", ["A", "B", "M"])
-    return grid.join(per_day, ["run_date", "feed"], "left").select(
-        "run_date", "feed", F.coalesce(F.col("open_rows"), F.lit(0)).cast("bigint").alias("open_rows"),
-        F.coalesce(F.col("open_amount"), reports.zero_total()).alias("open_amount"))
+    return span_store(spark, tables_dir, start, end).open_totals(_dates_and_feeds(spark, start, end)).select(
+        "run_date", "feed", F.col("rows").alias("open_rows"), F.col("amount").alias("open_amount"))
 
 
 def approx_open_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -531,20 +531,19 @@ def ledger_rollforward(spark: SparkSession, tables_dir: str, start=SPAN_START, e
     session goes on with the same ledger.
     """
     ledger, store = _ledger(spark, tables_dir), span_store(spark, tables_dir, start, end, root)
-    columns = ["run_date", "feed", "movement", "amount"]
-    closing = store.open_after()
-    backlog = union_feeds(ledger.backlog()).withColumn("run_date", F.lit(as_date(start)))
-    opening = backlog.select("run_date", "feed", "amount").unionByName(
-        closing.where(F.col("feed") != "M").select(F.date_add("run_date", 1).alias("run_date"), "feed", "amount"))
-    moves = (opening.withColumn("movement", F.lit("opening")).select(*columns)
+    found = store.open_on(store.last_before(as_date(start))).where("feed <> 'M'").select(F.lit(as_date(start)).alias("run_date"), "feed", "amount")
+    moves = (found.withColumn("movement", F.lit("opening"))
              .unionByName(ledger.arrivals(as_date(start), as_date(end)).select(
                  F.col("entered").alias("run_date"), "feed", F.lit("loaded").alias("movement"), "amount"))
              .unionByName(store.rows().where("closed IS NOT NULL").select(
-                 F.col("closed").alias("run_date"), "feed", F.col("status").alias("movement"), "amount"))
-             .unionByName(closing.withColumn("movement", F.lit("closing")).select(*columns)))
-    grid = reports.label_grid(reports.label_grid(reports.date_grid(spark, start, end), "feed", ["A", "B", "M"]),
-                              "movement", ["opening", "loaded", "matched", "rejected", "expired", "closing"])
-    return reports.rollforward(moves, grid)
+                 F.col("closed").alias("run_date"), "feed", F.col("status").alias("movement"), "amount")))
+    closing = store.open_totals(_dates_and_feeds(spark, start, end))
+    opening = closing.where((F.col("feed") != "M") & (F.col("run_date") < F.lit(as_date(end)))).withColumn(
+        "run_date", F.date_add("run_date", 1))
+    totals = opening.withColumn("movement", F.lit("opening")).unionByName(closing.withColumn("movement", F.lit("closing")))
+    grid = reports.label_grid(_dates_and_feeds(spark, start, end), "movement",
+                              ["opening", "loaded", "matched", "rejected", "expired", "closing"])
+    return reports.rollforward(moves, totals, grid)
 
 
 def late_row_outcomes(spark: SparkSession, tables_dir: str, start=SPAN_START, end=SPAN_END) -> DataFrame:

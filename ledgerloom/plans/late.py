@@ -13,44 +13,51 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.settling import entering, settle
-from ledgerloom.plans.close import CloseStore, Ledger, opening_rows
-from ledgerloom.schemas import LOAD_TIME_COLUMN
+from ledgerloom.operators.settling import settle
+from ledgerloom.plans.close import CloseStore, Ledger, close_span, opening_rows
+from ledgerloom.schemas import CONFORMED_COLUMNS, LOAD_TIME_COLUMN, OPEN_ITEMS_SCHEMA
 
 
-def arrived_rows(ledger: Ledger, days: Sequence[dt.date]) -> DataFrame:
-    """Feed rows of the dates with the close that they enter and, if late, their load_date.
+def with_entry(rows: DataFrame, last: dt.date) -> DataFrame:
+    """Conformed rows with feed and loaded_on, ready to be settled; ``entered`` is the close that they join.
 
-    ``entered`` is NULL where no close takes the row.
+    It is NULL where no close up to ``last`` takes the row: a late movement, one
+    without a card, or a row that arrived after the turn of the last close.  Late
+    rows also have their load_date.
     """
+    late = F.coalesce(F.datediff("loaded_on", "txn_date") > 1, F.lit(False))
+    next_close = F.date_sub("loaded_on", 1)
+    joins = F.when((next_close <= F.lit(last)) & (F.col("feed") != "M"), next_close)
+    own = F.when((F.col("feed") != "M") | (F.col("card") != ""), F.col("txn_date"))
+    return rows.select(*OPEN_ITEMS_SCHEMA.fieldNames(), F.when(late, joins).otherwise(own).alias("entered"),
+                       (~late).alias("loaded"), F.when(late, F.col("loaded_on")).alias("load_date"))
+
+
+def arrived_rows(ledger: Ledger, days: Sequence[dt.date]) -> DataFrame:
+    """Feed rows of the dates with the close that they enter and, if late, their load_date."""
     parts = []
     for feed in ("A", "B", "M"):
-        mapping = ledger.maps[feed]
-        rows = ledger.raw[feed].select(*[F.col(f"`{source}`").alias(name) for source, name in mapping.pairs],
-                                       F.to_date(LOAD_TIME_COLUMN).alias("_loaded_on"))
-        rows = rows.where(F.col("txn_date").between(F.lit(days[0]), F.lit(days[-1])))
-        if feed == "M":
-            rows = rows.where((F.datediff("_loaded_on", "txn_date") > 1) | (F.col("card") != ""))
-        late = F.coalesce(F.datediff("_loaded_on", "txn_date") > 1, F.lit(False))
-        rows = rows.withColumn("load_date", F.when(late, F.col("_loaded_on")))
-        next_close = F.date_sub("load_date", 1)
-        joins = F.when((next_close <= F.lit(days[-1])) & F.lit(feed != "M"), next_close)
-        parts.append(entering(rows, feed, F.when(late, joins).otherwise(F.col("txn_date")), ~late, ["load_date"]))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
-
-
-def close_as_arrived(ledger: Ledger, days: Sequence[dt.date], folder: str) -> tuple[DataFrame, DataFrame]:
+        mapped = {name: F.col(f"`{source}`") for source, name in ledger.maps[feed].pairs}
+        parts.append(ledger.raw[feed].select(
+            F.lit(feed).alias("feed"), *[mapped.get(c, F.lit(None).cast("string")).alias(c) for c in CONFORMED_COLUMNS],
+            F.to_date(LOAD_TIME_COLUMN).alias("loaded_on")))
+    rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return with_entry(rows.where(F.col("txn_date").between(F.lit(days[0]), F.lit(days[-1]))), days[-1])
+
+
+def close_as_arrived(ledger: Ledger, days: Sequence[dt.date], opening: dict[str, DataFrame],
+                     folder: str) -> tuple[DataFrame, DataFrame]:
     """Close the dates with late rows joining later closes: the fate of each row, and the pairs."""
     rows = arrived_rows(ledger, days).where("entered IS NOT NULL")
-    opening = opening_rows(ledger.backlog(), days[0]).withColumn("load_date", F.lit(None).cast("date"))
-    return settle(opening.unionByName(rows), ledger.rules, days, folder)
+    opened = opening_rows(opening, days[0]).withColumn("load_date", F.lit(None).cast("date"))
+    return settle(opened.unionByName(rows), ledger.rules, days, folder)
 
 
 def late_row_outcomes(ledger: Ledger, days: Sequence[dt.date], folder: str) -> DataFrame:
     """Each late row copy and its state after the last close; 'missed' if no close took it."""
-    fates, _ = close_as_arrived(ledger, days, folder)
+    fates, _ = close_as_arrived(ledger, days, ledger.backlog(), folder)
     columns = ["feed", "id", "txn_date", "load_date", "status", "rule"]
-    missed = arrived_rows(ledger, days).where("entered IS NULL").select(
+    missed = arrived_rows(ledger, days).where("entered IS NULL AND load_date IS NOT NULL").select(
         "*", F.lit("missed").alias("status"), F.lit(None).cast("string").alias("rule"))
     return fates.where("load_date IS NOT NULL").select(*columns).unionByName(missed.select(*columns))
 
@@ -64,16 +71,17 @@ def _named(pairs: DataFrame, first: int, restated: int) -> DataFrame:
 def restate(ledger: Ledger, days: Sequence[dt.date], store: CloseStore) -> DataFrame:
     """Close the dates as rows arrived, close them again with all rows on their own dates, and compare the pairs.
 
-    The second version replaces the first one in ``store``.  Returns the pairs
-    that the versions hold in different numbers.
+    Both versions start from the open items stored before the first date.  The second
+    one replaces the first in ``store``, whose open items are then the restated ones.
+    Returns the pairs that the versions hold in different numbers.
     """
+    if store.last_before(days[0]) is None:
+        store.begin(ledger.backlog(), days[0])
     path = store.new_attempt()
-    fates, pairs = close_as_arrived(ledger, days, path)
+    fates, pairs = close_as_arrived(ledger, days, store.open_items(store.last_before(days[0])), path)
     store.write(path, fates.drop("load_date"), pairs, days)
     before = store.pairs()
-    path = store.new_attempt()
-    rows = opening_rows(ledger.backlog(), days[0]).unionByName(ledger.arrivals(days[0], days[-1]))
-    store.write(path, *settle(rows, ledger.rules, days, path), days)
+    close_span(ledger, days[0], days[-1], store, again=True)
     return (_named(before, 1, 0).unionByName(_named(store.pairs(), 0, 1))
             .groupBy("run_date", "rule", "txn_date", "left_id", "right_id")
             .agg(F.sum("first").alias("pairs_first"), F.sum("restated").alias("pairs_restated"))

@@ -280,9 +280,12 @@ def near_misses(a: DataFrame, b: DataFrame, days: int = 3, amount: int = 1) -> D
     ).where((F.abs("day_diff") <= days) & (F.abs("amount_diff") <= amount)).distinct()
 
 
-def rollforward(movements: DataFrame, grid: DataFrame) -> DataFrame:
-    """Rows and amount per run date, feed and movement; ``grid`` holds every combination."""
+def rollforward(movements: DataFrame, totals: DataFrame, grid: DataFrame) -> DataFrame:
+    """Rows and amount per run date, feed and movement; ``grid`` holds every combination.
+
+    ``movements`` has one row for each item, ``totals`` has rows and amounts already summed up.
+    """
     keys = ["run_date", "feed", "movement"]
-    sums = movements.groupBy(*keys).agg(F.count("*").alias("rows"), _total().alias("amount"))
+    sums = movements.groupBy(*keys).agg(F.count("*").alias("rows"), _total().alias("amount")).unionByName(totals)
     return grid.join(sums, keys, "left").select(
         *keys, F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), F.coalesce("amount", zero_total()).alias("amount"))

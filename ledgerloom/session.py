@@ -61,13 +61,14 @@ def work_folder(spark: SparkSession, label: str, key: str | None = None) -> str:
     return f"{checkpoint_root(spark)}/ledgerloom/{label}-{suffix}"
 
 
-def by_size(df: DataFrame) -> DataFrame:
+def by_size(df: DataFrame, *columns: str) -> DataFrame:
     """Let Spark choose the partitions of a frame by their size before it is stored.
 
     Unions add up their inputs' partitions, so iterative plans would otherwise
-    multiply tiny ones; large or skewed partitions are split.
+    multiply tiny ones; large or skewed partitions are split.  Rows that agree in
+    ``columns`` stay together as far as size allows.
     """
-    return df.hint("rebalance")
+    return df.hint("rebalance", *columns)
 
 
 class Scratch:

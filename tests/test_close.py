@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 import golden as g
 import reference_close as ref
 from ledgerloom.operators.settling import entering, settle
+from ledgerloom.plans import jobs
 from ledgerloom.plans.close import CloseStore, Ledger, ab_pairs, close_day, close_span
 from ledgerloom.schemas import CONFORMED_SCHEMA
 from ledgerloom.session import Scratch, work_folder
@@ -121,3 +122,48 @@ def test_span_close_equals_reference_and_resumes(spark, small_tables):
     assert got_bm == want_bm
     assert got_open == want_open
     assert got_exc == want_exc
+
+
+def _everything(store):
+    pairs = Counter(tuple(r) for r in store.pairs().collect())
+    return pairs, Counter(tuple(r) for r in store.final_rows().drop("until", "entered").collect())
+
+
+def test_dates_can_be_closed_again_in_a_longer_ledger(spark, small_tables):
+    ledger = Ledger.open(spark, small_tables)
+    first, second, third = (dt.date(2026, 3, d) for d in (2, 3, 4))
+    store = CloseStore(spark, work_folder(spark, f"test-again-{uuid.uuid4().hex}"))
+    close_span(ledger, first, third, store)
+    want = _everything(store)
+    close_span(ledger, third, third, store, again=True)
+    assert _everything(store) == want
+    # Closing the second date again withdraws the third, whose opening items may have changed.
+    close_span(ledger, second, second, store, again=True)
+    assert store.committed_dates() == [first, second]
+    assert {r["run_date"] for r in store.pairs().select("run_date").distinct().collect()} == {first, second}
+    close_span(ledger, first, third, store)
+    assert _everything(store) == want
+
+
+def test_a_daily_run_reads_only_the_last_open_items(spark, small_tables):
+    ledger = Ledger.open(spark, small_tables)
+    store = CloseStore(spark, work_folder(spark, f"test-pruned-{uuid.uuid4().hex}"))
+    days = [dt.date(2026, 3, d) for d in (2, 3, 4)]
+    for day in days:
+        close_span(ledger, day, day, store)
+    opened = store.open_on(days[1])
+    assert len({f.split("attempt=")[1].split("/")[0] for f in opened.inputFiles()}) == 1
+    scan = next(line for line in opened._jdf.queryExecution().toString().splitlines() if "PartitionFilters: [" in line)
+    assert "closed" in scan.split("PartitionFilters: [")[1].split("]")[0]
+    assert store.last_before(days[0]) == dt.date(2026, 3, 1)
+    want = Counter(tuple(r) for f in ("A", "B") for r in ledger.backlogs[f].withColumn("feed", F.lit(f)).select("feed", *ref.COLS).collect())
+    assert Counter(tuple(r) for r in store.open_on(dt.date(2026, 3, 1)).collect()) == want
+
+
+def test_a_later_session_goes_on_with_a_balanced_ledger(spark, small_tables):
+    root = work_folder(spark, f"test-goes-on-{uuid.uuid4().hex}")
+    first, second, third = (dt.date(2026, 3, d) for d in (2, 3, 4))
+    whole = jobs.ledger_rollforward(spark, small_tables, first, third, f"{root}/whole").collect()
+    jobs.ledger_rollforward(spark, small_tables, first, second, f"{root}/parts")
+    last = jobs.ledger_rollforward(spark, small_tables, third, third, f"{root}/parts").collect()
+    assert Counter(map(tuple, last)) == Counter(tuple(r) for r in whole if r["run_date"] == third)
