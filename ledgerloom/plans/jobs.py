@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import audit, joins, matching, transforms
-from ledgerloom.operators.settling import entering, settle
-from ledgerloom.plans import late, reports
+from ledgerloom.operators.settling import MOST_DATES, entering, settle
+from ledgerloom.plans import late, named_tables, reports
 from ledgerloom.plans.close import CloseStore, Ledger, ab_pairs, close_span, daily_close, date_span
 from ledgerloom.schemas import CONFORMED_COLUMNS, MOVEMENT_COLUMNS, OPEN_ITEMS_SCHEMA
 from ledgerloom.functions.components import component_labels
@@ -546,6 +546,17 @@ def ledger_rollforward(spark: SparkSession, tables_dir: str, start=SPAN_START, e
     return reports.rollforward(moves, totals, grid)
 
 
+def ledger_tables(spark: SparkSession, tables_dir: str, start=SPAN_START, end=SPAN_END, database: str | None = None,
+                  dates_at_once: int = MOST_DATES) -> DataFrame:
+    """Close the span against named tables and return what each of them holds afterwards.
+
+    ``database`` names an existing ledger to go on with; without it the tables are new.
+    """
+    found = Database(spark, database) if database else _new_database(spark, "ledger-tables")
+    named_tables.close_into_tables(found, _ledger(spark, tables_dir), start, end, dates_at_once)
+    return named_tables.contents(found)
+
+
 def late_row_outcomes(spark: SparkSession, tables_dir: str, start=SPAN_START, end=SPAN_END) -> DataFrame:
     """What became of rows that were loaded after their date had been closed."""
     return late.late_row_outcomes(_ledger(spark, tables_dir), date_span(start, end), work_folder(spark, "late-rows"))
