@@ -39,8 +39,8 @@ SIZES = [(0, 5), (5, 9), (9, 17), (17, 33), (33, SHORT + 1)]
 
 # No token id has these bytes.
 RUN_END = b"\xff\xff\xff\xff"
-CACHED_RUNS = 300_000
-CHARS_AT_ONCE = 2_000_000
+CACHED_CHARS = 4_000_000  # of runs whose tokens are remembered
+BYTES_AT_ONCE = 2_000_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -181,18 +181,21 @@ def merge_words(words: list[bytes], vocabulary: Vocabulary) -> list[bytes]:
 
 
 class Encoder:
-    """Encodes texts; the tokens of recent runs are remembered, up to a fixed number of runs."""
+    """Encodes texts; the tokens of recent runs are remembered, up to a fixed number of characters."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.known: dict[str, bytes] = {}
+        self.known_chars = 0
         self.special = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")")
 
     def _learn(self, runs: set[str]) -> None:
         """Find the tokens of runs that are not remembered."""
-        if len(self.known) > CACHED_RUNS:
+        if self.known_chars > CACHED_CHARS:
             self.known.clear()
+            self.known_chars = 0
         runs = runs - self.known.keys()
+        self.known_chars += sum(map(len, runs))
         blank = {r for r in runs if r.isspace()}
         runs = list(runs - blank)
         # A line break between two runs is always a word of its own, and here it marks where a run ends.
@@ -228,11 +231,18 @@ class Encoder:
                          for i, part in enumerate(text)) for text in runs]
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+def joined_text(ids: list[int], pieces: list[bytes]) -> str:
+    """The text of token ids; bytes that are no valid UTF-8 become replacement characters."""
+    return b"".join(map(pieces.__getitem__, ids)).decode("utf-8", "replace")
+
+
+def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", keep: list[str] | None = None,
+           decoded: str | None = None) -> DataFrame:
     """``docs`` with ``token_ids``, the tokens of each whole text.
 
     The strings of special tokens in a text become those tokens, and none are
-    added.  Null and empty texts have no tokens.
+    added.  Null and empty texts have no tokens.  ``decoded`` names a further column
+    for the text that the tokens give back, so that a round trip takes one pass.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -240,18 +250,18 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", keep: li
         encoder = Encoder(shared.value)
 
         def run(texts: list[bytes]) -> list:
-            rows: list[bytes] = []
-            while len(rows) < len(texts):
-                sizes = np.cumsum([len(t) for t in texts[len(rows):]])
-                some = max(1, int(np.searchsorted(sizes, CHARS_AT_ONCE)))
-                rows += encoder.encode([t.decode() for t in texts[len(rows):len(rows) + some]])
+            rows = encoder.encode([t.decode() for t in texts])
             ends = np.cumsum([0, *map(len, rows)]) // 4
-            values = np.frombuffer(b"".join(rows), np.int32)
-            return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))]
+            columns = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(rows), np.int32)))]
+            if decoded:
+                columns.append([joined_text(np.frombuffer(r, np.int32).tolist(), shared.value.pieces) for r in rows])
+            return columns
 
         return run
 
-    return add_columns(docs, prepare, [T.StructField("token_ids", T.ArrayType(T.IntegerType()))], text, keep)
+    fields = [T.StructField("token_ids", T.ArrayType(T.IntegerType()))]
+    fields += [T.StructField(decoded, T.StringType())] if decoded else []
+    return add_columns(docs, prepare, fields, text, keep, bytes_at_once=BYTES_AT_ONCE)
 
 
 def decode(docs: DataFrame, vocabulary: Vocabulary, tokens: str = "token_ids", into: str = "decoded") -> DataFrame:
@@ -263,8 +273,7 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, tokens: str = "token_ids", i
 
     @F.pandas_udf(T.StringType())
     def texts(rows):
-        piece = shared.value.__getitem__
-        return rows.map(lambda ids: "" if ids is None else b"".join(map(piece, ids.tolist())).decode("utf-8", "replace"))
+        return rows.map(lambda ids: "" if ids is None else joined_text(ids.tolist(), shared.value))
 
     return docs.withColumn(into, texts(tokens))
 
@@ -282,7 +291,7 @@ def encoding_report(spark: SparkSession, tables_dir: str, tokenizer: str | None
     """Digests of each document's token ids and of the text decoded from them."""
     vocabulary = Vocabulary.read(tokenizer or tokenizer_path())
     docs = read_table(spark, tables_dir, "documents")
-    coded = decode(encode(docs, vocabulary, keep=["doc_id"]), vocabulary)
+    coded = encode(docs, vocabulary, keep=["doc_id"], decoded="decoded")
     return coded.select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(_joined("token_ids"), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -266,6 +266,16 @@ def near_copy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The document with the smallest id of each group of near copies, and all that belong to none."""
-    groups = near_copy_groups(docs, words, percent).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near copies, and all rows that belong to none.
+
+    Rows are told apart by id and text together, so an id may repeat or be null: of
+    rows that are equal in both one stays, and a different text under the same id is
+    judged by itself.  Texts without words are in no group and all stay.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    found = near_copy_groups(keyed.select(F.col("_key").alias("doc_id"), "text"), words, percent).where("n_shingles > 0")
+    rows = found.groupBy(F.col("doc_id").alias("_key")).agg(
+        (F.min("component_id") == F.col("doc_id")).alias("_stays"), (F.count("*") > 1).alias("_repeated")).checkpoint()
+    kept = keyed.join(rows.where("NOT _stays OR _repeated").select("_key"), "_key", "left_anti")
+    repeated = keyed.join(rows.where("_stays AND _repeated").select("_key"), "_key", "left_semi").dropDuplicates(["_key"])
+    return kept.unionByName(repeated).select(*docs.columns)

@@ -139,7 +139,9 @@ def test_tokens_equal_those_of_the_tokenizers_library(spark, docs):
     texts = [t or "" for t in TEXTS] + odd
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     vocabulary = byte_pairs.Vocabulary.read(byte_pairs.tokenizer_path())
-    for row in byte_pairs.decode(byte_pairs.encode(frame, vocabulary), vocabulary).collect():
+    coded = byte_pairs.encode(frame, vocabulary, decoded="at_once")
+    for row in byte_pairs.decode(coded, vocabulary).collect():
+        assert row.at_once == row.decoded
         assert row.token_ids == tokenizer.encode(texts[row.doc_id], add_special_tokens=False).ids
         assert row.decoded == texts[row.doc_id]
     assert os.path.basename(byte_pairs.tokenizer_path()) == "byte_bpe_50k.json"
@@ -207,3 +209,12 @@ def test_chain_learns_from_the_ends_of_long_texts(spark):
     chain = toxicity.train_on(frame, frame, ["toxic"])
     clean, toxic = chain.predict([b"w1 w2 w3", b"w1 w2 w3 grubble"])[0]
     assert toxic > clean
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    first, second, third = (" ".join(random_words(n, 80)) for n in (11, 12, 13))
+    # Made up: repeated and null ids, of which one has a copy and a text of its own.
+    rows = [(1, first), (1, first), (2, first), (2, second), (None, third), (None, third), (None, None), (5, ""), (5, "")]
+    kept = near_copies.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted(r.text or "-" for r in kept) == sorted([first, second, third, "-", "-", "-"])
+    assert (2, second) in {tuple(r) for r in kept}
