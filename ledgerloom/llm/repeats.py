@@ -129,9 +129,9 @@ def _share_windows(key: tuple, group: pa.Table) -> pa.Table:
     return table(rows, REPEATED)
 
 
-def _remove(window: int, kept: list[str], schema: pa.Schema):
+def _remove(window: int, kept: list[str], schema: pa.Schema, as_is: bool):
     def run(key: tuple, group: pa.Table, answers: pa.Table) -> pa.Table:
-        raw = text_bytes(group["text"])
+        raw, missing = text_bytes(group["text"]), group["text"].is_null().to_pylist()
         ids, docs = _documents(group)
         known = _join([unpack(k) for k in answers["keys"].to_pylist()], np.uint64)
         order = np.argsort(known, kind="stable")
@@ -153,16 +153,19 @@ def _remove(window: int, kept: list[str], schema: pa.Schema):
         gone = ~(leads[places] & (owners == owners[lead]) & (begins == begins[lead]))
         texts, counts, removed = [], [], []
         low = 0
-        for text, hashes, start in zip(raw, docs, starts, strict=True):
+        for text, null, hashes, start in zip(raw, missing, docs, starts, strict=True):
             covered = np.zeros(len(hashes) + 1, np.int64)
             begin = start[gone[low:low + len(start)]]
             low += len(start)
             np.add.at(covered, begin, 1)
             np.add.at(covered, np.minimum(begin + window, len(hashes)), -1)
             drop = np.cumsum(covered[:-1]) > 0
-            words = spaced_words(text)
-            texts.append(b" ".join([w for w, d in zip(words, drop.tolist(), strict=True) if not d] if len(begin) else words))
-            counts.append(len(words))
+            counts.append(len(hashes))
+            if as_is and not len(begin):
+                texts.append(None if null else text)
+            else:
+                words = spaced_words(text)
+                texts.append(b" ".join([w for w, d in zip(words, drop.tolist(), strict=True) if not d] if len(begin) else words))
             removed.append(int(drop.sum()))
         out = [group[c].combine_chunks() for c in kept]
         out += [pa.array(texts, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64()), pa.array(removed, pa.int64())]
@@ -171,7 +174,7 @@ def _remove(window: int, kept: list[str], schema: pa.Schema):
     return run
 
 
-def without_repeats(docs: DataFrame, window: int = WINDOW, keep: list[str] | None = None) -> DataFrame:
+def without_repeats(docs: DataFrame, window: int = WINDOW, keep: list[str] | None = None, as_is: bool = False) -> DataFrame:
     """``docs`` without the words of passages that also start earlier in the corpus.
 
     ``docs`` has an integer doc_id and text.  A passage is ``window``
@@ -179,7 +182,8 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, keep: list[str] | Non
     also starts in a document with a smaller id, or earlier in its own.  New
     columns: kept_text, the other words joined by single spaces; n_words;
     n_removed.  Null and empty texts have no words.  Rows that repeat an id
-    count as the same document, and a null id as the last one.
+    count as the same document, and a null id as the last one.  With ``as_is``, a
+    text that loses nothing stays as it is.
     """
     if window < PERIOD:
         raise ValueError(f"a passage needs at least {PERIOD} words")
@@ -193,7 +197,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, keep: list[str] | Non
     repeated = blocks.cogroup(shared.groupBy("block")).applyInArrow(_send_windows(buckets, window), from_arrow_schema(WINDOWS)).groupBy(
         "bucket").applyInArrow(_share_windows, from_arrow_schema(REPEATED))
     schema = T.StructType([docs.schema[c] for c in kept] + new)
-    return blocks.cogroup(repeated.groupBy("block")).applyInArrow(_remove(window, kept, to_arrow_schema(schema)), schema)
+    return blocks.cogroup(repeated.groupBy("block")).applyInArrow(_remove(window, kept, to_arrow_schema(schema), as_is), schema)
 
 
 def repeat_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -204,7 +208,11 @@ def repeat_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
-    """The documents without repeated passages; those that lose all their words go."""
-    found = without_repeats(docs)
-    changed = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text")).alias("text")
-    return found.where("n_removed = 0 OR n_removed < n_words").select(*[changed if c == "text" else c for c in docs.columns])
+    """The documents without repeated passages; those that lose all their words go.
+
+    All columns but ``text`` stay as they are, whatever their names.
+    """
+    names = {c: f"_column{i}" for i, c in enumerate(docs.columns) if c != "text"}
+    given = docs.select("doc_id", "text", *[F.col(f"`{c}`").alias(name) for c, name in names.items()])
+    found = without_repeats(given, keep=list(names.values()), as_is=True).where("n_removed = 0 OR n_removed < n_words")
+    return found.select(*[F.col(names.get(c, "kept_text")).alias(c) for c in docs.columns])

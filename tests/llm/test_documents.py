@@ -218,3 +218,13 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     kept = near_copies.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
     assert sorted(r.text or "-" for r in kept) == sorted([first, second, third, "-", "-", "-"])
     assert (2, second) in {tuple(r) for r in kept}
+
+
+def test_documents_without_repeats_keep_their_columns(spark):
+    # Made up: columns that have the names of the operator's own.
+    rows = [(1, PASSAGE, "x", 7), (2, f"new  words {PASSAGE}", "y", 8), (3, PASSAGE, "z", 9), (4, None, None, None), (5, "a  b", "", 0)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, block string, n_words long").repartition(2)
+    kept = repeats.remove_repeats(frame)
+    assert kept.columns == frame.columns
+    assert {r.doc_id: tuple(r)[1:] for r in kept.collect()} == {
+        1: (PASSAGE, "x", 7), 2: ("new words", "y", 8), 4: (None, None, None), 5: ("a  b", "", 0)}
