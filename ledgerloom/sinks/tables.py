@@ -7,6 +7,7 @@
   a failed write leaves it as it was.
 * The replaced rows are dropped if this session wrote them; those of earlier
   sessions stay in the database as ``<name>_before_<hex>``, for their owner to drop.
+* Writes return how many rows they wrote, counted on the way without another scan.
 
 A table has one writer at a time.  A frame that was read before its table was
 replaced can't be computed afterwards.
@@ -18,7 +19,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,9 +70,21 @@ class Database:
             self._create(table, self.spark.createDataFrame([], df.schema))
         return self.read(table)
 
-    def _create(self, table: str, df: DataFrame) -> None:
-        df.write.format(self.fmt).saveAsTable(self.full_name(table))
+    def _create(self, table: str, df: DataFrame) -> int:
+        counted, rows = self._counted(df)
+        counted.write.format(self.fmt).saveAsTable(self.full_name(table))
         self._written.add(table.lower())
+        return rows.get.get("rows", 0)
+
+    def _insert(self, table: str, df: DataFrame) -> int:
+        counted, rows = self._counted(df)
+        counted.write.insertInto(self.full_name(table))
+        return rows.get.get("rows", 0)
+
+    @staticmethod
+    def _counted(df: DataFrame) -> tuple[DataFrame, Observation]:
+        rows = Observation()
+        return by_size(df).observe(rows, F.count(F.lit(1)).alias("rows")), rows
 
     def _rename(self, table: str, new: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.full_name(table)} RENAME TO {self.full_name(new)}")
@@ -79,20 +92,20 @@ class Database:
             self._written.remove(table.lower())
             self._written.add(new.lower())
 
-    def replace(self, table: str, df: DataFrame) -> None:
+    def replace(self, table: str, df: DataFrame) -> int:
         """Replace all rows, also by rows of the table itself; create the table when absent."""
         if not self.exists(table):
-            self._create(table, by_size(df))
-            return
+            return self._create(table, df)
         new, old = (f"{table}_{state}_{uuid.uuid4().hex[:12]}" for state in ("next", "before"))
-        self._create(new, by_size(align(df, self.read(table).schema)))
+        count = self._create(new, align(df, self.read(table).schema))
         self._rename(table, old)
         self._rename(new, table)
         if old.lower() in self._written:
             self.spark.sql(f"DROP TABLE {self.full_name(old)}")
             self._written.remove(old.lower())
+        return count
 
-    def append(self, table: str, df: DataFrame, stage: str | Column | None = None, trace_suffix: str = "_trace") -> None:
+    def append(self, table: str, df: DataFrame, stage: str | Column | None = None, trace_suffix: str = "_trace") -> int:
         """Append rows without removing duplicates; create the table when absent, also for no rows.
 
         With ``stage``, a name or a column of ``df``, each appended row is also kept
@@ -100,27 +113,26 @@ class Database:
         """
         schema = self.create_empty_like(table, df).schema
         if stage is None:
-            by_size(align(df, schema)).write.insertInto(self.full_name(table))
-            return
+            return self._insert(table, align(df, schema))
         staged = df.withColumn("_stage", F.lit(stage) if isinstance(stage, str) else stage.cast("string"))
         staged = staged.persist()
         try:
-            by_size(align(staged, schema)).write.insertInto(self.full_name(table))
+            count = self._insert(table, align(staged, schema))
             traced = T.StructType([*schema.fields, T.StructField("stage", T.StringType())])
             rows = align(staged.drop("stage").withColumnRenamed("_stage", "stage"), traced)
             self.create_empty_like(f"{table}{trace_suffix}", rows)
-            by_size(rows).write.insertInto(self.full_name(f"{table}{trace_suffix}"))
+            self._insert(f"{table}{trace_suffix}", rows)
+            return count
         finally:
             staged.unpersist()
 
-    def write(self, table: str, df: DataFrame, mode: str) -> None:
+    def write(self, table: str, df: DataFrame, mode: str) -> int:
         """Write with an explicit mode; unknown modes are an error, never a silent no-op."""
         if mode == "replace":
-            self.replace(table, df)
-        elif mode == "append":
-            self.append(table, df)
-        else:
-            raise ValueError(f"unknown write mode {mode!r}; use one of {WRITE_MODES}")
+            return self.replace(table, df)
+        if mode == "append":
+            return self.append(table, df)
+        raise ValueError(f"unknown write mode {mode!r}; use one of {WRITE_MODES}")
 
 
 # --------------------------------------------------------------------------

@@ -54,9 +54,10 @@ def test_rows_of_earlier_sessions_are_kept_and_a_failed_replace_changes_nothing(
 
 
 def test_append_twice_traced_and_empty_append(spark, store):
-    store.append("m", _df(spark, [(1, "a")]), stage="S1")
-    store.append("m", _df(spark, [(1, "a")]), stage="S2")
-    store.append("m", _df(spark, []), stage="S3")
+    written = [store.append("m", _df(spark, [(1, "a")]), stage="S1"), store.append("m", _df(spark, [(1, "a")]), stage="S2"),
+               store.append("m", _df(spark, []), stage="S3"), store.replace("n", _df(spark, [(1, "a"), (2, "b")])),
+               store.replace("n", store.read("n").where("id = 2"))]
+    assert written == [1, 1, 0, 2, 1]
     assert _ids(store.read("m")) == [1, 1]
     assert sorted(r["stage"] for r in store.read("m_trace").collect()) == ["S1", "S2"]
     store.append("empty", _df(spark, []))
