@@ -610,6 +610,17 @@ def approx_distinct_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.approx_distinct_cards(_conformed_all(_ledger(spark, tables_dir)))
 
 
+def weekly_active_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct cards per feed and week, from daily sketches kept in a table.
+
+    A day's sketch is made once; weeks, months and any other span are merged from them.
+    """
+    database = _new_database(spark, "card-sketches")
+    database.append("card_sketches", reports.card_sketches(_conformed_all(_ledger(spark, tables_dir))))
+    return reports.distinct_cards(database.read("card_sketches"), "feed",
+                                  F.date_trunc("week", "txn_date").cast("date").alias("week"))
+
+
 def card_families(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every card with its family: the smallest card linked to it by reissue or covering relations."""
     ledger = _ledger(spark, tables_dir)

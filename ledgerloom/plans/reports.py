@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.schemas import CONFORMED_COLUMNS, LOAD_TIME_COLUMN, TOTAL_TYPE
@@ -211,6 +211,18 @@ def approx_distinct_cards(conformed: DataFrame, rsd: float = 0.01) -> DataFrame:
             .groupBy("feed", "txn_date").agg(F.approx_count_distinct("card", rsd).cast("bigint").alias("cards")))
 
 
+def card_sketches(conformed: DataFrame) -> DataFrame:
+    """A mergeable sketch of the distinct cards of each feed and date, small however many rows there are."""
+    # The mark in front lets an empty card count, too.
+    return conformed.where("txn_date IS NOT NULL AND card IS NOT NULL").groupBy("feed", "txn_date").agg(
+        F.hll_sketch_agg(F.concat(F.lit("="), "card"), F.lit(14)).alias("cards"))
+
+
+def distinct_cards(sketches: DataFrame, *keys: str | Column) -> DataFrame:
+    """Distinct cards per group of ``keys``, merged from daily sketches without reading the feeds."""
+    return sketches.groupBy(*keys).agg(F.hll_sketch_estimate(F.hll_union_agg("cards")).alias("cards"))
+
+
 def card_edges(frames: Sequence[DataFrame]) -> tuple[DataFrame, DataFrame]:
     """Nodes (every usable card value) and edges (card to reissued / covering card) of the frames."""
     def usable(c):

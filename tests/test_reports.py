@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from ledgerloom.plans import jobs, reports
 from ledgerloom.plans.close import Ledger
 
@@ -60,3 +62,11 @@ def test_top_open_cards_breaks_ties_by_card(spark):
                                      "reissued_card string, parent_card string")
     got = [(r["rank"], r["card"]) for r in reports.top_open_cards(df, 2).collect()]
     assert got == [(1, "c"), (2, "a")]
+
+
+def test_weekly_cards_merged_from_daily_sketches_are_close(spark, small_tables):
+    rows = jobs.union_mapped(spark, small_tables).where("txn_date IS NOT NULL AND card IS NOT NULL")
+    week = F.date_trunc("week", "txn_date").cast("date").alias("week")
+    exact = {(r["feed"], r["week"]): r["n"] for r in rows.groupBy("feed", week).agg(F.countDistinct("card").alias("n")).collect()}
+    found = {(r["feed"], r["week"]): r["cards"] for r in jobs.weekly_active_cards(spark, small_tables).collect()}
+    assert found.keys() == exact.keys() and all(abs(found[k] - n) <= 0.05 * n for k, n in exact.items())
