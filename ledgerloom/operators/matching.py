@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.key_sketch import sift, sketch_keys
 from ledgerloom.schemas import ALTERNATE_CARD_COLUMNS, CONFORMED_COLUMNS
 from ledgerloom.sources.feeds import with_alternates
 from ledgerloom.sources.tables import read_table
@@ -100,31 +102,38 @@ class PassResult:
 def apply_rule(left: DataFrame, right: DataFrame, rule: Rule) -> PassResult:
     """One rule alone on two frames; pairs are (txn_date, <left>_id, <right>_id).
 
-    Pairs come from one join of the usable keys; a side stays open where no
-    distinct key of the other side fits, so neither open side multiplies rows.
+    Rows whose key is missing from a sketch of the other side's keys stay where they
+    are: they can't pair, so they are open without being shuffled.  The others are
+    joined once for the pairs, and stay open where no distinct key of the other side
+    fits, so neither open side multiplies rows.
     """
     sides = [with_alternates(df).select(*CONFORMED_COLUMNS) for df in (left, right)]
     feeds = (rule.left_feed, rule.right_feed)
+    names = [[rule.key_for(feed), "amount", *(["txn_date"] if rule.same_date else [])] for feed in feeds]
+    keys = [[F.col(n) for n in side] for side in names]
 
-    def keys(side: int, prefix: str) -> DataFrame:
-        column = rule.key_for(feeds[side])
-        rows = sides[side].where(usable_key(column) & F.col("amount").isNotNull())
-        return rows.select(F.col(column).alias(f"{prefix}key"), F.col("amount").alias(f"{prefix}amount"),
-                           F.col("txn_date").alias(f"{prefix}date"), F.col("id").alias(f"{prefix}id"))
+    def usable(side: int) -> Column:
+        whole = usable_key(names[side][0]) & F.col("amount").isNotNull()
+        return whole & F.col("txn_date").isNotNull() if rule.same_date else whole
 
-    def agree(key: Column, amount: Column, date: Column) -> Column:
-        both = (key == F.col("_rkey")) & (amount == F.col("_ramount"))
-        return both & (date == F.col("_rdate")) if rule.same_date else both
+    sketches = [sketch_keys(sides[n].where(usable(n)), keys[n]) for n in (0, 1)]
+    sifted = [sift(sides[n], keys[n], sketches[1 - n]) for n in (0, 1)]
 
-    pairs = keys(0, "_l").join(keys(1, "_r"), agree(F.col("_lkey"), F.col("_lamount"), F.col("_ldate"))).select(
+    def candidates(side: int, prefix: str) -> DataFrame:
+        return sifted[side][0].where(usable(side)).select(
+            *[F.col(n).alias(f"{prefix}{i}") for i, n in enumerate(names[side])],
+            F.col("txn_date").alias(f"{prefix}date"), F.col("id").alias(f"{prefix}id"))
+
+    same = reduce(Column.__and__, [F.col(f"_l{i}") == F.col(f"_r{i}") for i in range(len(names[0]))])
+    pairs = candidates(0, "_l").join(candidates(1, "_r"), same).select(
         F.col("_ldate" if feeds[0] == "B" else "_rdate").alias("txn_date"),
         F.col("_lid").alias(f"{feeds[0].lower()}_id"), F.col("_rid").alias(f"{feeds[1].lower()}_id"))
 
     def unpaired(side: int) -> DataFrame:
-        column = rule.key_for(feeds[side])
-        other = keys(1 - side, "_r").select("_rkey", "_ramount", *(["_rdate"] if rule.same_date else [])).distinct()
-        fits = agree(F.col(column), F.col("amount"), F.col("txn_date")) & usable_key(column)
-        return sides[side].join(other, fits, "left_anti")
+        possible, alone = sifted[side]
+        other = candidates(1 - side, "_r").drop("_rdate", "_rid").distinct()
+        fits = reduce(Column.__and__, [k == F.col(f"_r{i}") for i, k in enumerate(keys[side])])
+        return possible.join(other, fits & usable(side), "left_anti").unionByName(alone)
 
     return PassResult(pairs, unpaired(0), unpaired(1))
 

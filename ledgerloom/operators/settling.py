@@ -6,6 +6,8 @@ depend on one another.  Every row copy is live for a known range of dates under
 each rule: an A row from its date on, a B row on its date and the next, an M row
 on its date.  The closes are settled in rounds over all dates together:
 
+0. rows whose keys are missing from a sketch of the other side's keys can't pair and
+   are left out before anything is shuffled;
 1. for each key of each rule, the dates on which either side has live rows are
    gathered as bits (one small row per key, combined before the shuffle);
 2. each row finds the first step (date, then rule) at which the other side of one
@@ -29,6 +31,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.key_sketch import holds, key_bits, key_word
 from ledgerloom.operators.matching import Rule, rules_between, usable_key
 from ledgerloom.schemas import CONFORMED_COLUMNS, OPEN_ITEMS_SCHEMA
 from ledgerloom.session import by_size, checkpoint_root
@@ -75,6 +78,16 @@ def _entries(rows: DataFrame, rules: Sequence[Rule], n_dates: int) -> DataFrame:
             .select("_row", "e.key", "e.left", "e.dates"))
 
 
+def _with_partner(entries: DataFrame) -> DataFrame:
+    """The entries whose key may stand on the other side too, by a sketch of each side's keys."""
+    key = [F.col("key")]
+    words = entries.select(key_word(key).alias("_word"), "left", key_bits(key).alias("_set")).groupBy("_word").agg(
+        F.bit_or(F.when(F.col("left"), F.col("_set"))).alias("_left"),
+        F.bit_or(F.when(~F.col("left"), F.col("_set"))).alias("_right")).where("_left IS NOT NULL AND _right IS NOT NULL")
+    other = F.when(F.col("left"), F.col("_right")).otherwise(F.col("_left"))
+    return entries.join(F.broadcast(words), key_word(key) == F.col("_word")).where(holds(other, key)).select(*entries.columns)
+
+
 def _first_steps(entries: DataFrame, n_rules: int) -> DataFrame:
     """Each row's first possible step and its key there, and whether the row surely pairs then."""
     sides = (entries.groupBy(F.col("key").alias("_key"))
@@ -111,7 +124,7 @@ def settle(rows: DataFrame, rules: Sequence[Rule], days: Sequence[dt.date], fold
     rows = by_size(rows.withColumn("_date_no", F.datediff("entered", F.lit(days[0])))).select(
         "*", F.monotonically_increasing_id().alias("_row")).checkpoint()
     enabled = [number for number, rule in enumerate(ordered) if rule.enabled]
-    entries = _entries(rows, ordered, len(days)).where(F.col("key.rule").isin(enabled)).checkpoint()
+    entries = _with_partner(_entries(rows, ordered, len(days)).where(F.col("key.rule").isin(enabled))).checkpoint()
     left, number = entries, 0
     while True:
         path = f"{folder}/rounds/round={number}"
