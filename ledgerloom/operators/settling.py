@@ -107,6 +107,33 @@ def _first_steps(entries: DataFrame, n_rules: int) -> DataFrame:
         "_row", F.struct("step", "key").alias("at"), "left", (F.col("_held").bitwiseAND(date) == 0).alias("pairs"))
 
 
+def _in_order(rules: Sequence[Rule]) -> tuple[list[Rule], list[int]]:
+    """The rules in the order of a close, and the places of those that are switched on."""
+    ordered = [*rules_between(rules, {"A", "B"}), *rules_between(rules, {"B", "M"})]
+    return ordered, [number for number, rule in enumerate(ordered) if rule.enabled]
+
+
+def reached_items(rows: DataFrame, changed: DataFrame, rules: Sequence[Rule], days: Sequence[dt.date]) -> DataFrame:
+    """The items (feed and id, as ``item``) whose close may differ once the ``changed`` ones enter on other dates.
+
+    A row's fate hangs only on rows that share a key with it, so what a change can
+    reach are the rows linked to it by keys, step by step.  All rows of an id go
+    together.  Each step reads the entries of new items only; they end when none is new.
+    """
+    checkpoint_root(rows.sparkSession)
+    ordered, enabled = _in_order(rules)
+    placed = rows.withColumns({"_date_no": F.datediff("entered", F.lit(days[0])), "_row": F.struct("feed", "id")})
+    entries = _with_partner(_entries(placed, ordered, len(days)).where(F.col("key.rule").isin(enabled)))
+    entries = entries.select(F.col("_row").alias("item"), "key").distinct().checkpoint()
+    new = changed.select(F.struct("feed", "id").alias("item")).distinct().checkpoint()
+    found = new
+    while not new.isEmpty():
+        keys = entries.join(new, "item", "left_semi").select("key").distinct()
+        new = entries.join(keys, "key", "left_semi").select("item").distinct().join(found, "item", "left_anti").checkpoint()
+        found = found.unionByName(new)
+    return by_size(found).checkpoint()
+
+
 def settle(rows: DataFrame, rules: Sequence[Rule], days: Sequence[dt.date], folder: str) -> tuple[DataFrame, DataFrame]:
     """Close ``days`` for rows made by :func:`entering`: what became of each row, and all pairs.
 
@@ -118,12 +145,11 @@ def settle(rows: DataFrame, rules: Sequence[Rule], days: Sequence[dt.date], fold
     spark = rows.sparkSession
     checkpoint_root(spark)
     extra = [c for c in rows.columns if c not in (*OPEN_ITEMS_SCHEMA.fieldNames(), "entered", "loaded")]
-    ordered = [*rules_between(rules, {"A", "B"}), *rules_between(rules, {"B", "M"})]
     # A rule that is switched off keeps its place, so the next one doesn't become the first.
+    ordered, enabled = _in_order(rules)
     names = F.array(*[F.lit(r.name) for r in ordered])
     rows = by_size(rows.withColumn("_date_no", F.datediff("entered", F.lit(days[0])))).select(
         "*", F.monotonically_increasing_id().alias("_row")).checkpoint()
-    enabled = [number for number, rule in enumerate(ordered) if rule.enabled]
     entries = _with_partner(_entries(rows, ordered, len(days)).where(F.col("key.rule").isin(enabled))).checkpoint()
     left, number = entries, 0
     while True:

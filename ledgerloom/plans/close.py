@@ -289,6 +289,11 @@ class CloseStore:
         """Every pair with its rule, run date and common amount."""
         return self._read("pairs", PAIR_SCHEMA, (a for a in self._attempts().values() if not a.opening))
 
+    def stored_with(self, date: dt.date) -> tuple[DataFrame, DataFrame]:
+        """The rows and pairs that were stored together with one closed date."""
+        attempt = self._attempts()[date]
+        return self._read("rows", ROW_SCHEMA, [attempt]), self._read("pairs", PAIR_SCHEMA, [attempt])
+
     def final_rows(self) -> DataFrame:
         """Every row copy once, with its state after the last close."""
         attempts = self._attempts()

@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.settling import settle
-from ledgerloom.plans.close import CloseStore, Ledger, close_span, opening_rows
+from ledgerloom.operators.settling import reached_items, settle
+from ledgerloom.plans.close import CloseStore, Ledger, opening_rows
 from ledgerloom.schemas import CONFORMED_COLUMNS, LOAD_TIME_COLUMN, OPEN_ITEMS_SCHEMA
 
 
@@ -68,8 +68,29 @@ def _named(pairs: DataFrame, first: int, restated: int) -> DataFrame:
                         F.lit(first).alias("first"), F.lit(restated).alias("restated"))
 
 
+def close_reached_again(ledger: Ledger, days: Sequence[dt.date], store: CloseStore) -> DataFrame:
+    """Close dates that were stored together again, with late rows on their own dates, and return the items concerned.
+
+    Only items that late rows can reach through shared keys are settled anew; all
+    others keep the rows and pairs they have.  The result is that of closing all
+    rows of the dates again, and takes the place of the stored one.
+    """
+    rows = opening_rows(store.open_items(store.last_before(days[0])), days[0]).unionByName(ledger.arrivals(days[0], days[-1]))
+    late = arrived_rows(ledger, days).where("load_date IS NOT NULL")
+    reached = reached_items(rows, late, ledger.rules, days)
+    item = F.struct("feed", "id")
+    path = store.new_attempt()
+    fates, pairs = settle(rows.withColumn("item", item).join(reached, "item", "left_semi").drop("item"), ledger.rules, days, path)
+    old_fates, old_pairs = store.stored_with(days[-1])
+    left = F.struct(F.col("left_feed").alias("feed"), F.col("left_id").alias("id"))
+    kept_fates, kept_pairs = [old.withColumn("item", of).join(reached, "item", "left_anti").drop("item")
+                              for old, of in ((old_fates, item), (old_pairs, left))]
+    store.write(path, kept_fates.unionByName(fates), kept_pairs.unionByName(pairs), days)
+    return reached
+
+
 def restate(ledger: Ledger, days: Sequence[dt.date], store: CloseStore) -> DataFrame:
-    """Close the dates as rows arrived, close them again with all rows on their own dates, and compare the pairs.
+    """Close the dates as rows arrived, then again with all rows on their own dates, and compare the pairs.
 
     Both versions start from the open items stored before the first date.  The second
     one replaces the first in ``store``, whose open items are then the restated ones.
@@ -80,9 +101,10 @@ def restate(ledger: Ledger, days: Sequence[dt.date], store: CloseStore) -> DataF
     path = store.new_attempt()
     fates, pairs = close_as_arrived(ledger, days, store.open_items(store.last_before(days[0])), path)
     store.write(path, fates.drop("load_date"), pairs, days)
-    before = store.pairs()
-    close_span(ledger, days[0], days[-1], store, again=True)
-    return (_named(before, 1, 0).unionByName(_named(store.pairs(), 0, 1))
+    _, before = store.stored_with(days[-1])
+    close_reached_again(ledger, days, store)
+    _, after = store.stored_with(days[-1])
+    return (_named(before, 1, 0).unionByName(_named(after, 0, 1))
             .groupBy("run_date", "rule", "txn_date", "left_id", "right_id")
             .agg(F.sum("first").alias("pairs_first"), F.sum("restated").alias("pairs_restated"))
             .where("pairs_first <> pairs_restated"))
