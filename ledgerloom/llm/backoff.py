@@ -200,12 +200,12 @@ def score_texts(docs: DataFrame, backoff: float = BACKOFF, keep: list[str] | Non
     new = [T.StructField("n_tokens", T.LongType()), T.StructField("n_known", T.LongType()),
            T.StructField("train_tokens", T.LongType()), T.StructField("base_score", T.DoubleType()),
            T.StructField("score", T.DoubleType())]
-    kept = [c for c in (docs.columns if keep is None else keep) if c not in {"block", *(f.name for f in new)}]
+    kept = [c for c in (docs.columns if keep is None else keep) if c not in {"_block", *(f.name for f in new)}]
     docs = docs.select(*dict.fromkeys([*kept, "doc_id", "text", "learn"])).withColumn(
         "learn", F.coalesce("learn", F.lit(False)))
     docs, buckets = in_blocks(docs, BLOCK_BYTES)
     total, distinct = corpus_size(docs.where("learn"), buckets)
-    blocks = docs.groupBy("block")
+    blocks = docs.groupBy("_block")
     answers = blocks.applyInArrow(_ask(buckets, order), from_arrow_schema(ASKED)).groupBy("bucket").applyInArrow(
         _answer, from_arrow_schema(ANSWER))
     schema = T.StructType([docs.schema[c] for c in kept] + new)

@@ -25,9 +25,9 @@ def block_count(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> int:
 
 
 def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
-    """``docs`` with a column ``block``, and the number of blocks; texts are spread evenly by id and length."""
+    """``docs`` with a column ``_block``, and the number of blocks; texts are spread evenly by id and length."""
     count = block_count(docs, block_bytes)
-    return docs.withColumn("block", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(count)).cast("int")), count
+    return docs.withColumn("_block", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(count)).cast("int")), count
 
 
 def pack(keys: np.ndarray) -> bytes:

@@ -11,6 +11,7 @@ get their exact integer product.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -84,19 +85,27 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
     Both inputs have vec_id and values (an array of longs without nulls).  A
     query isn't matched with the vector of its own id; ties go to the smaller
-    id; fewer candidates give fewer rows.  Repeated rows count once, and only
-    vectors as long as the longest of ``queries`` take part.
+    id; fewer candidates give fewer rows.  Repeated rows count once.  A query is
+    compared with vectors of its own length only; empty vectors take no part.
     """
+    lengths = queries.where("vec_id IS NOT NULL AND size(values) > 0").groupBy(F.size("values").alias("width")).count().orderBy("width").collect()
+    parts = [_top_of_length(vectors, queries, k, width, count) for width, count in lengths]
+    if not parts:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _top_of_length(vectors: DataFrame, queries: DataFrame, k: int, width: int, count: int) -> DataFrame:
+    """The same among vectors of one length; ``count`` is the number of queries."""
     spark = vectors.sparkSession
-    width, count = queries.agg(F.max(F.size("values")), F.count("*")).first()
-    if not width:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     whole = F.size("values") == width
     vectors = vectors.select("vec_id", "values").where(whole & F.col("vec_id").isNotNull()).distinct()
     queries = queries.select("vec_id", "values").where(whole & F.col("vec_id").isNotNull()).distinct()
     squares = F.aggregate("values", F.lit(0.0), lambda total, x: total + x * x)
     sample = vectors.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).toArrow()
-    _, _, axes = np.linalg.svd(_matrix(sample["values"].combine_chunks(), width).astype(float), full_matrices=True)
+    rows = _matrix(sample["values"].combine_chunks(), width).astype(float)
+    # The right singular vectors, by falling singular value.
+    axes = np.linalg.eigh(rows.T @ rows)[1][:, ::-1]
     longest = vectors.orderBy(squares.desc(), "vec_id").limit(max(LONGEST, k + 1)).toArrow()
     first_ids, first = longest["vec_id"].to_numpy(), _matrix(longest["values"].combine_chunks(), width)
     blocks = -(-count * width // QUERY_VALUES)
@@ -107,8 +116,8 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
             continue
         query_ids, matrix = asked["vec_id"].to_numpy(), _matrix(asked["values"].combine_chunks(), width)
         start = Best(query_ids, k)
-        search_block(first_ids, first, query_ids, matrix, axes.T, k, start)
-        shared = spark.sparkContext.broadcast((query_ids, matrix, axes.T, start.least))
+        search_block(first_ids, first, query_ids, matrix, axes, k, start)
+        shared = spark.sparkContext.broadcast((query_ids, matrix, axes, start.least))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             query_ids, matrix, rotation, least = shared.value

@@ -24,6 +24,7 @@ from ledgerloom.sources.tables import read_table
 
 UNKNOWN = "und"
 PER_LANGUAGE = 1_000     # sample rows for each language
+LEAST_STEPS = 600        # of training; with few rows they are gone through more often
 BUCKETS = 1 << 14
 GRAMS = (2, 3, 4)
 LETTER = regex.compile(r"\p{L}")
@@ -88,6 +89,7 @@ class LanguageModel:
         fit, held = order[len(order) // 5:], order[:len(order) // 5]
         embed = rng.normal(0, 0.1, (BUCKETS, size)).astype(np.float32)
         out = np.zeros((size, len(languages)), np.float32)
+        epochs = max(epochs, -(-LEAST_STEPS * batch // max(1, len(fit))))
         for epoch in range(epochs):
             step = rate * (1 - epoch / epochs)
             for low in range(0, len(fit), batch):

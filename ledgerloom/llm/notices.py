@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +60,8 @@ class Notice:
     text: bytes
     edits: int
     pieces: tuple[tuple[int, bytes], ...]
-    pattern: regex.Pattern
+    pattern: regex.Pattern  # finds the best match
+    first: regex.Pattern    # finds the first one
 
     @classmethod
     def compile(cls, text: str, label: str, chars_per_edit: int) -> Notice:
@@ -67,7 +69,8 @@ class Notice:
         edits = len(raw) // chars_per_edit
         cuts = [len(raw) * i // (edits + 1) for i in range(edits + 2)]
         pieces = tuple((a, raw[a:b]) for a, b in zip(cuts, cuts[1:], strict=False))
-        return cls(label, raw, edits, pieces, regex.compile(b"(?b)(?:%s){e<=%d}" % (regex.escape(raw), edits)))
+        near = b"(?:%s){e<=%d}" % (regex.escape(raw), edits)
+        return cls(label, raw, edits, pieces, regex.compile(b"(?b)" + near), regex.compile(near))
 
 
 def _places(text: bytes, part: bytes) -> list[int]:
@@ -78,13 +81,20 @@ def _places(text: bytes, part: bytes) -> list[int]:
     return found
 
 
-def _word_at(text: bytes, offset: int) -> int:
-    """The number of the word that holds a character; words are single-spaced, after one space."""
-    return text.count(b" ", 0, offset + 1) - 1
+def _words_at(text: bytes, offsets: list[int]) -> list[int]:
+    """The numbers of the words that hold some characters; words are single-spaced, after one space."""
+    if not offsets:
+        return []
+    blanks = np.flatnonzero(np.frombuffer(text, np.uint8) == ord(" "))
+    return (np.searchsorted(blanks, offsets, "right") - 1).tolist()
 
 
 def match_notice(text: bytes, notice: Notice) -> list[tuple]:
-    """(label, first word, last word, edits, score) of each place of a notice, best match first in overlaps."""
+    """(label, first word, last word, edits, score) of each place of a notice.
+
+    Where matches overlap, the best one near the first counts.  Each search for it
+    covers two lengths of the notice at most, so that time grows with the text alone.
+    """
     reach = len(notice.text) + notice.edits
     areas: list[list[int]] = []
     for start in sorted(at - offset for offset, piece in notice.pieces for at in _places(text, piece)):
@@ -97,21 +107,24 @@ def match_notice(text: bytes, notice: Notice) -> list[tuple]:
     least = max(1, len(notice.text) - notice.edits)
     while areas:
         low, high = areas.pop()
-        if high - low >= least and (found := notice.pattern.search(text, low, high)):
+        if high - low >= least and (first := notice.first.search(text, low, high)):
+            low = first.start()
+            found = notice.pattern.search(text, low, min(high, low + 2 * reach))
             start, end = found.span()
-            # The best match of an area can have worse ones on both sides.
+            # The best match can have worse ones on both sides.
             areas += [[low, start], [max(end, low + 1), high]]
-            start += text[start:start + 1] == b" "
-            edits = sum(found.fuzzy_counts)
-            hits.append((notice.label, _word_at(text, start), _word_at(text, end - 1), edits,
-                         1 - edits / len(notice.text)))
-    return sorted(hits, key=lambda hit: hit[1:3])
+            hits.append((start + (text[start:start + 1] == b" "), end - 1, sum(found.fuzzy_counts)))
+    hits.sort()
+    first_words, last_words = (_words_at(text, [hit[n] for hit in hits]) for n in (0, 1))
+    return [(notice.label, a, b, edits, 1 - edits / len(notice.text))
+            for a, b, (_, _, edits) in zip(first_words, last_words, hits, strict=True)]
 
 
 def scan_text(text: bytes, phrases: list[tuple[bytes, str]], notices: list[Notice]) -> tuple[int, list, list]:
     words = alphanumeric_words(text)
     joined = b" " + b" ".join(words) + b" "
-    exact = [(label, _word_at(joined, at + 1)) for phrase, label in phrases for at in _places(joined, phrase)]
+    places = [(label, at + 1) for phrase, label in phrases for at in _places(joined, phrase)]
+    exact = [(label, word) for (label, _), word in zip(places, _words_at(joined, [at for _, at in places]), strict=True)]
     return len(words), exact, [hit for notice in notices for hit in match_notice(joined, notice)]
 
 

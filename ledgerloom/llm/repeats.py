@@ -189,9 +189,9 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, keep: list[str] | Non
         raise ValueError(f"a passage needs at least {PERIOD} words")
     new = [T.StructField("kept_text", T.StringType()), T.StructField("n_words", T.LongType()),
            T.StructField("n_removed", T.LongType())]
-    kept = [c for c in (docs.columns if keep is None else keep) if c not in {"block", *(f.name for f in new)}]
+    kept = [c for c in (docs.columns if keep is None else keep) if c not in {"_block", *(f.name for f in new)}]
     docs, buckets = in_blocks(docs.select(*dict.fromkeys([*kept, "doc_id", "text"])))
-    blocks = docs.groupBy("block")
+    blocks = docs.groupBy("_block")
     shared = blocks.applyInArrow(_send_anchors(buckets, window), from_arrow_schema(ANCHORS)).groupBy("bucket").applyInArrow(
         _share_anchors, from_arrow_schema(SHARED))
     repeated = blocks.cogroup(shared.groupBy("block")).applyInArrow(_send_windows(buckets, window), from_arrow_schema(WINDOWS)).groupBy(

@@ -34,6 +34,17 @@ def unescape(text: Column) -> Column:
     return text
 
 
+def escape_role(role: Column) -> Column:
+    """The role, so that neither its end nor the end mark of a turn can be read in it."""
+    safe = F.replace(escape(role), F.lit("|"), F.lit("&#124;"))
+    return F.when(role == "end", "&#101;nd").otherwise(safe)
+
+
+def unescape_role(role: Column) -> Column:
+    """The role that :func:`escape_role` was given."""
+    return F.when(role == "&#101;nd", "end").otherwise(unescape(F.replace(role, F.lit("&#124;"), F.lit("|"))))
+
+
 def _same(left: str, right: str) -> Column:
     return F.col(left).eqNullSafe(F.col(right))
 
@@ -105,7 +116,7 @@ def format_trees(messages: DataFrame, branches: int | None = None, learn_from: s
     turns = turns.withColumn("branch_rank", F.row_number().over(best))
     if branches is not None:
         turns = turns.where(F.col("branch_rank") <= branches)
-    head = lambda t: F.concat(F.lit("<|"), escape(t.role), F.lit("|>\n"))
+    head = lambda t: F.concat(F.lit("<|"), escape_role(t.role), F.lit("|>\n"))
     parts = turns.withColumn("parts", F.transform("turns", lambda t: F.struct(
         head(t).alias("head"), escape(t.text).alias("body"), (t.role == learn_from).alias("learn"))))
     # Walk over the turns with the number of characters so far, keeping the spans to learn from.
@@ -127,7 +138,7 @@ def read_turns(formatted: Column) -> Column:
     """The turns of a formatted conversation: an array of role and text."""
     pieces = F.split(formatted, r"<\|end\|>\n")
     return F.transform(F.slice(pieces, 1, F.size(pieces) - 1), lambda p: F.struct(
-        unescape(F.regexp_extract(p, r"^<\|([^<]*?)\|>\n", 1)).alias("role"),
+        unescape_role(F.regexp_extract(p, r"^<\|([^<]*?)\|>\n", 1)).alias("role"),
         unescape(F.regexp_replace(p, r"^<\|[^<]*?\|>\n", "")).alias("text")))
 
 

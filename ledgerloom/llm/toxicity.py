@@ -127,7 +127,7 @@ def _features(texts: list[bytes]) -> list[list]:
     """The word buckets and the fold of each text."""
     # Copies of a text share a fold; otherwise a model would have seen its test rows.
     return [[word_buckets(t).astype("<i4").tobytes() for t in texts],
-            [xxhash.xxh3_64_intdigest(t[:200]) % FOLDS for t in texts]]
+            [xxhash.xxh3_64_intdigest(t) % FOLDS for t in texts]]
 
 
 def train_on(docs: DataFrame, labels: DataFrame, categories: list[str], sample: int = SAMPLE) -> ClassifierChain:
@@ -135,13 +135,16 @@ def train_on(docs: DataFrame, labels: DataFrame, categories: list[str], sample:
 
     At most ``sample`` labelled documents are used, chosen by a hash of their
     id, with the words of their whole texts.  Rows with a null label are left
-    out; repeated rows count once.
+    out; repeated rows count once.  Without any labelled row no text is in a category.
     """
     known = labels.select("doc_id", *categories).dropna().distinct()
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     fields = [T.StructField("_buckets", T.BinaryType()), T.StructField("_fold", T.LongType())]
     rows = add_columns(texts, lambda: _features, fields, keep=categories).toArrow().to_pydict()
+    if not rows["_fold"]:
+        never = [(np.zeros(BUCKETS), np.append(-30.0, np.zeros(n))) for n in range(len(categories))]
+        return ClassifierChain(categories, never, [0.5] * len(categories))
     given = np.array([rows[c] for c in categories], float).reshape(len(categories), -1).T
     buckets = [np.frombuffer(b, "<i4").astype(np.int64) for b in rows["_buckets"]]
     return ClassifierChain.train(buckets, np.array(rows["_fold"], np.int64), given, categories)
