@@ -2,10 +2,10 @@
 
 States are the words that can precede, up to one less than the model's order.
 A state has an arc for each word seen after it, weighted with the smoothed log
-probability, and a failure arc to the state without its first word; the last
-one leads to the root, whose arcs hold the smoothed word frequencies.  A text
-is scored in one pass from left to right: the state is carried from word to
-word, and failure arcs are taken until an arc fits.
+probability and leading to the next state, and a failure arc to the state without
+its first word; the last one leads to the root, whose arcs hold the smoothed word
+frequencies.  A text is scored in one pass from left to right: the state is carried
+from word to word, and failure arcs are taken until an arc fits.
 
 The counts behind the arcs grow with the corpus, so there is no single copy of
 the automaton.  Each block of documents asks for the counts of its own n-grams
@@ -14,6 +14,8 @@ and builds the part of the automaton that its texts can reach.
 
 from __future__ import annotations
 
+from array import array
+from bisect import bisect_left
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
-from ledgerloom.llm.blocks import bucket_slices, columns, in_blocks, pack, table, unpack
+from ledgerloom.llm.blocks import bucket_slices, columns, in_blocks, pack, pack_sorted, table, unpack, unpack_sorted
 from ledgerloom.llm.text import hash_windows, hash_words, lower_spaced_words, text_bytes
 from ledgerloom.sources.tables import read_table
 
@@ -37,6 +39,10 @@ ORDER = 3
 # How many observations a state's failure arc is worth against those after the state.
 BACKOFF = 400.0
 
+# N-grams of two words and more are told apart by so many bits more than the number of learned tokens has.
+# One that was never learned is then taken for a learned one at most once in 2 ** 20 times.
+MARGIN_BITS = 20
+
 BLOCK_BYTES = 8_000_000
 
 ASKED = columns("bucket int32, block int32, keys binary, counts binary")
@@ -51,28 +57,41 @@ def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([*parts, np.empty(0, np.uint64)]), np.array([len(p) for p in parts], np.int64)
 
 
-def _grams(tokens: np.ndarray, sizes: np.ndarray, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys in order, a place of each, and the number of the key at every place."""
+    places = np.argsort(keys)
+    keys = keys[places]
+    new = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
+    numbers = np.empty(len(keys), np.int64)
+    numbers[places] = np.cumsum(new) - 1
+    return keys[new], places[new], numbers
+
+
+def _grams(tokens: np.ndarray, sizes: np.ndarray, order: int, spare: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each length up to ``order``: where in ``tokens`` an n-gram ends, and its hash.
 
-    A text's n-grams start with the end before it at the earliest.
+    A text's n-grams start with the end before it at the earliest.  From two words on,
+    the lowest ``spare`` bits of a hash are 0.
     """
+    used = ~np.uint64((1 << spare) - 1)
     place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     found = [(np.arange(len(tokens)), tokens)]
     for n in range(2, order + 1):
         at = np.flatnonzero(place >= n - 2)
-        found.append((at, hash_windows(np.concatenate([np.full(n - 1, END), tokens]), n)[at]))
+        found.append((at, hash_windows(np.concatenate([np.full(n - 1, END), tokens]), n)[at] & used))
     return found
 
 
-def _ask(buckets: int, order: int):
+def _ask(buckets: int, order: int, spare: int):
     def run(key: tuple, group: pa.Table) -> pa.Table:
         tokens, sizes = _tokens(text_bytes(group["text"]))
         learn = np.repeat(group["learn"].to_numpy().astype(np.int64), sizes)
         rows = []
-        for n, (at, grams) in enumerate(_grams(tokens, sizes, order)):
+        for n, (at, grams) in enumerate(_grams(tokens, sizes, order, spare)):
             keys, inverse = np.unique(grams, return_inverse=True)
             counts = np.bincount(inverse, learn[at], len(keys)).astype(np.uint64)
-            rows += [(n * buckets + b, key[0].as_py(), pack(keys[s]), pack(counts[s]))
+            sent = keys >> np.uint64(spare if n else 0)
+            rows += [(n * buckets + b, key[0].as_py(), pack_sorted(sent[s]), pack(counts[s]))
                      for b, s in bucket_slices(keys, buckets)]
         return table(rows, ASKED)
 
@@ -81,7 +100,7 @@ def _ask(buckets: int, order: int):
 
 def _answer(key: tuple, group: pa.Table) -> pa.Table:
     """The corpus counts of the n-grams that each block asked for."""
-    parts = [unpack(k) for k in group["keys"].to_pylist()]
+    parts = [unpack_sorted(k) for k in group["keys"].to_pylist()]
     counts = np.concatenate([unpack(c) for c in group["counts"].to_pylist()])
     _, inverse = np.unique(np.concatenate(parts), return_inverse=True)
     totals = np.bincount(inverse, counts)[inverse].astype(np.uint64)
@@ -92,73 +111,95 @@ def _answer(key: tuple, group: pa.Table) -> pa.Table:
 
 @dataclass(frozen=True)
 class Automaton:
-    """Arc weights in log10: ``root`` by word; for n-grams of two words and more, longest first, ``arcs`` by
-    n-gram (above 0: none) and ``failures`` by the state before its last word.  The last entry of both is for
-    places too near a text's start."""
+    """States and arcs by number; state 0 is the root, and the next ones are the single words.
 
-    root: np.ndarray
-    arcs: list[np.ndarray]
-    failures: list[np.ndarray]
+    The arcs of state s are those from ``first[s]`` up to ``first[s + 1]``, sorted by
+    word; the root has one for each word.  Weights are in log10.
+    """
+
+    n_words: int
+    first: array
+    labels: array     # of arcs: state * n_words + word
+    weights: array
+    targets: array
+    failures: array   # weight of each state's failure arc
+    fallbacks: array  # and the state that it leads to
 
     @classmethod
-    def build(cls, counts: list[np.ndarray], lower: list[np.ndarray], states: list[np.ndarray], total: int,
-              distinct: int, backoff: float) -> Automaton:
-        """From the counts of distinct n-grams by length; ``lower`` and ``states`` number the n-grams of one word
-        less that each one of two words and more ends and starts with."""
+    def build(cls, counts: list[np.ndarray], words: list[np.ndarray], prefixes: list[np.ndarray],
+              suffixes: list[np.ndarray], total: int, distinct: int, backoff: float) -> Automaton:
+        """From the counts of distinct n-grams by length.
+
+        For each length from two on, the other lists have the last word of each n-gram
+        and the numbers of the n-grams without the last and without the first word.
+        """
+        order, n_words = len(counts), np.arange(len(counts[0]))
+        states = np.cumsum([1, *map(len, counts)])
         chance = (counts[0] + 1) / (total + distinct + 1)
-        root, arcs, failures = np.log10(chance), [], []
-        for seen, before, suffix, state in zip(counts[1:], counts, lower, states, strict=False):
-            chance = (seen + backoff * chance[suffix]) / (before[state] + backoff)
-            arcs.insert(0, np.append(np.where(seen > 0, np.log10(chance), 1.0), 1.0))
-            failures.insert(0, np.append(np.log10(backoff / (before + backoff)), 0.0))
-        return cls(root, arcs, failures)
-
-    def traverse(self, words: np.ndarray, grams: list[np.ndarray], states: list[np.ndarray]) -> float:
-        """The log10 probability of a text, given the numbers of its words, and of its n-grams and their states,
-        longest first."""
-        total = 0.0
-        links = [zip(arcs[g].tolist(), failures[s].tolist(), strict=True)
-                 for arcs, failures, g, s in zip(self.arcs, self.failures, grams, states, strict=True)]
-        for root, *path in zip(self.root[words].tolist(), *links, strict=True):
-            for arc, failure in path:
-                if arc <= 0:
-                    total += arc
+        arcs = [(np.zeros_like(n_words), n_words, np.log10(chance), n_words + 1 if order > 1 else np.zeros_like(n_words))]
+        failures, fallbacks = [np.zeros(1)], [np.zeros(1, np.int64)]
+        for n, (seen, before, word, prefix, suffix) in enumerate(zip(counts[1:], counts, words, prefixes, suffixes, strict=False)):
+            failures.append(np.log10(backoff / (before + backoff)))
+            fallbacks.append(suffixes[n - 1] + states[n - 1] if n else np.zeros(len(before), np.int64))
+            chance = (seen + backoff * chance[suffix]) / (before[prefix] + backoff)
+            # The longest n-grams are no states; their arcs lead to what they end with.
+            target = suffix + states[n] if n == order - 2 else np.arange(len(seen)) + states[n + 1]
+            known = seen > 0
+            arcs.append((prefix[known] + states[n], word[known], np.log10(chance[known]), target[known]))
+        source, word, weight, target = (np.concatenate(parts) for parts in zip(*arcs, strict=True))
+        labels = source * len(n_words) + word
+        place = np.argsort(labels)
+        failures, fallbacks = np.concatenate(failures), np.concatenate(fallbacks)
+        first = np.concatenate([[0], np.cumsum(np.bincount(source, minlength=len(failures)))])
+        numbers = [array("q", x.astype(np.int64).tobytes()) for x in (first, labels[place], target[place], fallbacks)]
+        return cls(len(n_words), numbers[0], numbers[1], array("d", weight[place].tobytes()), numbers[2],
+                   array("d", failures.tobytes()), numbers[3])
+
+    def traverse(self, words: list[int], state: int) -> float:
+        """The log10 probability of the words that follow a state."""
+        total, n_words, first, labels, weights, targets = 0.0, self.n_words, self.first, self.labels, self.weights, self.targets
+        for word in words:
+            while state:
+                label, arc, end = state * n_words + word, first[state], first[state + 1]
+                # Most states have a single arc.
+                if end - arc > 1:
+                    arc = bisect_left(labels, label, arc, end)
+                if arc < end and labels[arc] == label:
                     break
-                total += failure
+                total += self.failures[state]
+                state = self.fallbacks[state]
             else:
-                total += root
+                arc = word
+            total += weights[arc]
+            state = targets[arc]
         return total
 
 
-def _score(buckets: int, order: int, total: int, distinct: int, backoff: float, kept: list[str], schema: pa.Schema):
+def _score(buckets: int, order: int, spare: int, total: int, distinct: int, backoff: float, kept: list[str], schema: pa.Schema):
     def run(key: tuple, group: pa.Table, answers: pa.Table) -> pa.Table:
         tokens, sizes = _tokens(text_bytes(group["text"]))
         answered = sorted(zip(answers["bucket"].to_pylist(), answers["totals"].to_pylist(), strict=True))
         counts = [np.concatenate([np.empty(0, np.uint64)] + [unpack(t) for b, t in answered if b // buckets == n]
                                  ).astype(float) for n in range(order)]
-        numbers, states, firsts = [], [], []
-        for at, grams in _grams(tokens, sizes, order):
-            names, first, inverse = np.unique(grams, return_index=True, return_inverse=True)
-            number = np.full(len(tokens), -1)
-            number[at] = inverse
-            if numbers:
-                # The first text follows an end like all others.
-                state = np.full(len(tokens), -1)
-                state[at] = np.concatenate([[start], numbers[-1][:-1]])[at]
-                states.append(state)
-                firsts.append(at[first])
-            else:
-                start = int(np.searchsorted(names, END))
-            numbers.append(number)
-        automaton = Automaton.build(counts, [n[f] for n, f in zip(numbers, firsts, strict=False)],
-                                    [s[f] for s, f in zip(states, firsts, strict=True)], total, distinct, backoff)
-        words, longest, before = numbers[0], numbers[:0:-1], states[::-1]
         ends = np.cumsum(sizes)
         begins = ends - sizes
-        scores = [automaton.traverse(words[a:b], [g[a:b] for g in longest], [s[a:b] for s in before])
-                  for a, b in zip(begins, ends, strict=True)]
+        (_, hashes), *longer = _grams(tokens, sizes, order, spare)
+        names, _, words = _distinct(hashes)
+        end = int(np.searchsorted(names, END))
+        shorter, parts = words, []
+        for at, grams in longer:
+            _, found, numbers = _distinct(grams)
+            places = at[found]
+            # The first text follows an end like all others.
+            parts.append((words[places], np.where(places > 0, shorter[places - 1], end), shorter[places]))
+            shorter = np.full(len(tokens), -1)
+            shorter[at] = numbers
+        automaton = Automaton.build(counts, *([p[i] for p in parts] for i in range(3)), total, distinct, backoff)
+        start = end + 1 if order > 1 else 0
+        scores = [automaton.traverse(words[a:b].tolist(), start) for a, b in zip(begins, ends, strict=True)]
         known = np.add.reduceat((counts[0][words] > 0).astype(np.int64), begins) if len(begins) else begins
-        base = np.add.reduceat(automaton.root[words], begins) if len(begins) else begins.astype(float)
+        base = np.log10((counts[0] + 1) / (total + distinct + 1))
+        base = np.add.reduceat(base[words], begins) if len(begins) else begins.astype(float)
         new = [sizes, known, np.full(len(sizes), total), base, scores]
         return pa.table([group[c].combine_chunks() for c in kept] + [
             pa.array(v, schema.field(len(kept) + i).type) for i, v in enumerate(new)], schema=schema)
@@ -205,12 +246,13 @@ def score_texts(docs: DataFrame, backoff: float = BACKOFF, keep: list[str] | Non
         "learn", F.coalesce("learn", F.lit(False)))
     docs, buckets = in_blocks(docs, BLOCK_BYTES)
     total, distinct = corpus_size(docs.where("learn"), buckets)
+    spare = max(0, 64 - MARGIN_BITS - total.bit_length())
     blocks = docs.groupBy("_block")
-    answers = blocks.applyInArrow(_ask(buckets, order), from_arrow_schema(ASKED)).groupBy("bucket").applyInArrow(
+    answers = blocks.applyInArrow(_ask(buckets, order, spare), from_arrow_schema(ASKED)).groupBy("bucket").applyInArrow(
         _answer, from_arrow_schema(ANSWER))
     schema = T.StructType([docs.schema[c] for c in kept] + new)
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(
-        _score(buckets, order, total, distinct, backoff, kept, to_arrow_schema(schema)), schema)
+        _score(buckets, order, spare, total, distinct, backoff, kept, to_arrow_schema(schema)), schema)
 
 
 def model_report(spark: SparkSession, tables_dir: str, folds: int = 7, held_out: int = 2) -> DataFrame:

@@ -39,6 +39,15 @@ def unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").reshape(-1)
 
 
+def pack_sorted(keys: np.ndarray) -> bytes:
+    """Sorted keys by their differences, which take fewer bytes the more keys there are."""
+    return pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpack_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(unpack(data), dtype=np.uint64)
+
+
 def bucket_slices(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, slice]]:
     """The non-empty range of sorted keys for each bucket."""
     borders = np.array([(b << 64) // buckets for b in range(1, buckets)], np.uint64)

@@ -113,7 +113,9 @@ def test_automaton_probabilities_add_up_to_one(spark):
             assert row.score == pytest.approx(expected)
 
 
-def test_scores_use_the_two_words_before(spark):
+@pytest.mark.parametrize("block_bytes", [backoff.BLOCK_BYTES, 100])
+def test_scores_use_the_two_words_before(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(backoff, "BLOCK_BYTES", block_bytes)
     texts = [None, "", *[" ".join(random_words(i, 30, 3)) for i in range(6)], "w0 w1 new w1 w2", "w2"]
     rows = [(i, t, i % 3 != 2) for i, t in enumerate(texts)]
     found = backoff.score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean"), backoff=2.0)
