@@ -16,7 +16,9 @@ from __future__ import annotations
 
 from array import array
 from bisect import bisect_left
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -62,12 +64,12 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     places = np.argsort(keys)
     keys = keys[places]
     new = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
-    numbers = np.empty(len(keys), np.int64)
-    numbers[places] = np.cumsum(new) - 1
+    numbers = np.empty(len(keys), np.int32)
+    numbers[places] = np.cumsum(new, dtype=np.int32) - 1
     return keys[new], places[new], numbers
 
 
-def _grams(tokens: np.ndarray, sizes: np.ndarray, order: int, spare: int) -> list[tuple[np.ndarray, np.ndarray]]:
+def _grams(tokens: np.ndarray, sizes: np.ndarray, order: int, spare: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length up to ``order``: where in ``tokens`` an n-gram ends, and its hash.
 
     A text's n-grams start with the end before it at the earliest.  From two words on,
@@ -75,11 +77,10 @@ def _grams(tokens: np.ndarray, sizes: np.ndarray, order: int, spare: int) -> lis
     """
     used = ~np.uint64((1 << spare) - 1)
     place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    found = [(np.arange(len(tokens)), tokens)]
+    yield np.arange(len(tokens)), tokens
     for n in range(2, order + 1):
         at = np.flatnonzero(place >= n - 2)
-        found.append((at, hash_windows(np.concatenate([np.full(n - 1, END), tokens]), n)[at] & used))
-    return found
+        yield at, hash_windows(np.concatenate([np.full(n - 1, END), tokens]), n)[at] & used
 
 
 def _ask(buckets: int, order: int, spare: int):
@@ -133,27 +134,28 @@ class Automaton:
         For each length from two on, the other lists have the last word of each n-gram
         and the numbers of the n-grams without the last and without the first word.
         """
-        order, n_words = len(counts), np.arange(len(counts[0]))
-        states = np.cumsum([1, *map(len, counts)])
+        order, n_words = len(counts), np.arange(len(counts[0]), dtype=np.int32)
+        states = np.cumsum([1, *map(len, counts)]).tolist()
         chance = (counts[0] + 1) / (total + distinct + 1)
         arcs = [(np.zeros_like(n_words), n_words, np.log10(chance), n_words + 1 if order > 1 else np.zeros_like(n_words))]
-        failures, fallbacks = [np.zeros(1)], [np.zeros(1, np.int64)]
+        failures, fallbacks = [np.zeros(1)], [np.zeros(1, np.int32)]
         for n, (seen, before, word, prefix, suffix) in enumerate(zip(counts[1:], counts, words, prefixes, suffixes, strict=False)):
             failures.append(np.log10(backoff / (before + backoff)))
-            fallbacks.append(suffixes[n - 1] + states[n - 1] if n else np.zeros(len(before), np.int64))
+            fallbacks.append(suffixes[n - 1] + states[n - 1] if n else np.zeros(len(before), np.int32))
             chance = (seen + backoff * chance[suffix]) / (before[prefix] + backoff)
             # The longest n-grams are no states; their arcs lead to what they end with.
-            target = suffix + states[n] if n == order - 2 else np.arange(len(seen)) + states[n + 1]
+            target = suffix + states[n] if n == order - 2 else np.arange(len(seen), dtype=np.int32) + states[n + 1]
             known = seen > 0
             arcs.append((prefix[known] + states[n], word[known], np.log10(chance[known]), target[known]))
         source, word, weight, target = (np.concatenate(parts) for parts in zip(*arcs, strict=True))
-        labels = source * len(n_words) + word
+        del arcs, chance
+        first = np.append(0, np.cumsum(np.bincount(source, minlength=states[order - 1])))
+        labels = source.astype(np.int64) * len(n_words) + word
+        del source, word
         place = np.argsort(labels)
-        failures, fallbacks = np.concatenate(failures), np.concatenate(fallbacks)
-        first = np.concatenate([[0], np.cumsum(np.bincount(source, minlength=len(failures)))])
-        numbers = [array("q", x.astype(np.int64).tobytes()) for x in (first, labels[place], target[place], fallbacks)]
-        return cls(len(n_words), numbers[0], numbers[1], array("d", weight[place].tobytes()), numbers[2],
-                   array("d", failures.tobytes()), numbers[3])
+        return cls(len(n_words), array("i", first.astype(np.int32).tobytes()), array("q", labels[place].tobytes()),
+                   array("d", weight[place].tobytes()), array("i", target[place].tobytes()),
+                   array("d", np.concatenate(failures).tobytes()), array("i", np.concatenate(fallbacks).tobytes()))
 
     def traverse(self, words: list[int], state: int) -> float:
         """The log10 probability of the words that follow a state."""
@@ -183,18 +185,18 @@ def _score(buckets: int, order: int, spare: int, total: int, distinct: int, back
                                  ).astype(float) for n in range(order)]
         ends = np.cumsum(sizes)
         begins = ends - sizes
-        (_, hashes), *longer = _grams(tokens, sizes, order, spare)
-        names, _, words = _distinct(hashes)
+        names, _, words = _distinct(tokens)
         end = int(np.searchsorted(names, END))
         shorter, parts = words, []
-        for at, grams in longer:
+        for at, grams in islice(_grams(tokens, sizes, order, spare), 1, None):
             _, found, numbers = _distinct(grams)
             places = at[found]
             # The first text follows an end like all others.
             parts.append((words[places], np.where(places > 0, shorter[places - 1], end), shorter[places]))
-            shorter = np.full(len(tokens), -1)
+            shorter = np.full(len(tokens), -1, np.int32)
             shorter[at] = numbers
         automaton = Automaton.build(counts, *([p[i] for p in parts] for i in range(3)), total, distinct, backoff)
+        del parts, shorter
         start = end + 1 if order > 1 else 0
         scores = [automaton.traverse(words[a:b].tolist(), start) for a, b in zip(begins, ends, strict=True)]
         known = np.add.reduceat((counts[0][words] > 0).astype(np.int64), begins) if len(begins) else begins
