@@ -6,8 +6,9 @@ depend on one another.  Every row copy is live for a known range of dates under
 each rule: an A row from its date on, a B row on its date and the next, an M row
 on its date.  The closes are settled in rounds over all dates together:
 
-0. rows whose keys are missing from a sketch of the other side's keys can't pair and
-   are left out before anything is shuffled;
+0. loaded rows that the first rule pairs leave at once, as nothing can come before it;
+   of the others, only those whose card and amount stand on the other side of a rule,
+   too, are looked at;
 1. for each key of each rule, the dates on which either side has live rows are
    gathered as bits (one small row per key, combined before the shuffle);
 2. each row finds the first step (date, then rule) at which the other side of one
@@ -31,10 +32,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.key_sketch import holds, key_bits, key_word
+from ledgerloom.functions.components import component_labels
 from ledgerloom.operators.matching import Rule, rules_between, usable_key
 from ledgerloom.schemas import CONFORMED_COLUMNS, OPEN_ITEMS_SCHEMA
-from ledgerloom.session import by_size, checkpoint_root
+from ledgerloom.session import by_size, checkpoint_root, stored
 
 # Dates are bits of a 64-bit number while they are settled; longer spans are closed in several parts.
 MOST_DATES = 60
@@ -61,31 +62,85 @@ def _live_dates(rule: Rule, first_rule: bool, n_dates: int) -> Column:
     return F.when(F.col("feed") == "A", F.lit(1 << n_dates) - own).otherwise(next_too)
 
 
-def _entries(rows: DataFrame, rules: Sequence[Rule], n_dates: int) -> DataFrame:
-    """One entry for each row and rule that it can take part in: the key it needs and its live dates."""
+def _uses(rows: DataFrame, rules: Sequence[Rule], keep: Sequence[str]) -> tuple[DataFrame, dict[tuple[str, str], int]]:
+    """One row for each card of a row that a rule may pair, where one has its other side; and the bit of each feed and column.
+
+    ``_there`` holds the bits of all feeds and columns that have this card and amount.
+    """
+    sides = [((r.left_feed, r.left_key), (r.right_feed, r.right_key)) for r in rules]
+    bits = {use: 1 << n for n, use in enumerate(dict.fromkeys(use for side in sides for use in side))}
+    wanted = {use: sum({bits[y if x == use else x] for x, y in sides if use in (x, y)}) for use in bits}
+    found = [F.when((F.col("feed") == feed) & usable_key(column), F.struct(
+        F.col(column).alias("card"), F.lit(bits[feed, column]).cast("long").alias("bit"),
+        F.lit(wanted[feed, column]).cast("long").alias("wanted"))) for feed, column in bits]
+    if not found:
+        found = [F.lit(None).cast("struct<card: string, bit: bigint, wanted: bigint>")]
+    uses = rows.where("card IS NOT NULL AND amount IS NOT NULL").select(
+        *keep, "amount", F.explode(F.array_compact(F.array(*found))).alias("use")).select(*keep, "amount", "use.*")
+    there = uses.groupBy(F.col("card").alias("_card"), F.col("amount").alias("_amount")).agg(
+        F.bit_or("bit").alias("_there"), F.bit_or("wanted").alias("_wanted")).where("(_there & _wanted) <> 0").drop("_wanted")
+    met = uses.join(there, (F.col("card") == F.col("_card")) & (F.col("amount") == F.col("_amount")))
+    return met.where("(wanted & _there) <> 0").drop("_card", "_amount", "wanted"), bits
+
+
+def _entries(rows: DataFrame, rules: Sequence[Rule], enabled: Sequence[int], n_dates: int) -> DataFrame:
+    """One entry for each row and rule that it may take part in: the key it needs and its live dates."""
+    uses, bits = _uses(rows, [rules[n] for n in enabled], ["_row", "feed", "txn_date", "entered", "loaded", "_date_no"])
     found = []
-    for order, rule in enumerate(rules):
-        for feed, column in ((rule.left_feed, rule.left_key), (rule.right_feed, rule.right_key)):
-            usable = (F.col("feed") == feed) & usable_key(column)
+    for order in enabled:
+        rule = rules[order]
+        left, right = bits[rule.left_feed, rule.left_key], bits[rule.right_feed, rule.right_key]
+        for own, other in ((left, right), (right, left)):
+            usable = (F.col("bit") == own) & (F.col("_there").bitwiseAND(F.lit(other).cast("long")) != 0)
             if rule.same_date:
                 usable = usable & F.col("txn_date").isNotNull()
             found.append(F.when(usable, F.struct(
-                F.struct(F.lit(order).alias("rule"), F.col(column).alias("card"), F.col("amount").alias("amount"),
+                F.struct(F.lit(order).alias("rule"), F.col("card").alias("card"), F.col("amount").alias("amount"),
                          (F.col("txn_date") if rule.same_date else F.lit(None).cast("date")).alias("day")).alias("key"),
-                F.lit(feed == rule.left_feed).alias("left"), _live_dates(rule, order == 0, n_dates).alias("dates"))))
+                F.lit(own == left).alias("left"), _live_dates(rule, order == 0, n_dates).alias("dates"))))
+    if not found:
+        return rows.sparkSession.createDataFrame(
+            [], "_row long, key struct<rule: int, card: string, amount: decimal(18,2), day: date>, left boolean, dates long")
     one = F.explode(F.filter(F.array(*found), lambda e: e.isNotNull() & (e.dates != 0)))
-    return (rows.where("card IS NOT NULL AND amount IS NOT NULL").select("_row", one.alias("e"))
-            .select("_row", "e.key", "e.left", "e.dates"))
+    return uses.select("_row", one.alias("e")).select("_row", "e.key", "e.left", "e.dates")
 
 
-def _with_partner(entries: DataFrame) -> DataFrame:
-    """The entries whose key may stand on the other side too, by a sketch of each side's keys."""
-    key = [F.col("key")]
-    words = entries.select(key_word(key).alias("_word"), "left", key_bits(key).alias("_set")).groupBy("_word").agg(
-        F.bit_or(F.when(F.col("left"), F.col("_set"))).alias("_left"),
-        F.bit_or(F.when(~F.col("left"), F.col("_set"))).alias("_right")).where("_left IS NOT NULL AND _right IS NOT NULL")
-    other = F.when(F.col("left"), F.col("_right")).otherwise(F.col("_left"))
-    return entries.join(F.broadcast(words), key_word(key) == F.col("_word")).where(holds(other, key)).select(*entries.columns)
+def _first_rule_keys(rule: Rule) -> list[Column]:
+    """Card, amount and dates by which loaded rows pair under the first rule; without a card where a row takes no part."""
+    card = F.when(F.col("feed") == rule.left_feed, F.when(usable_key(rule.left_key), F.col(rule.left_key))).when(
+        F.col("feed") == rule.right_feed, F.when(usable_key(rule.right_key), F.col(rule.right_key)))
+    day = F.col("txn_date") if rule.same_date else F.col("entered")
+    takes = F.col("loaded") & F.col("card").isNotNull() & card.isNotNull() & F.col("amount").isNotNull() & day.isNotNull()
+    # Rows that take no part are dealt by their ids, so that they don't all meet in one task.
+    return [F.when(takes, card), F.when(takes, F.col("amount")), F.when(takes, day),
+            F.when(takes, F.col("_date_no").cast("long")).otherwise(F.xxhash64("feed", "id"))]
+
+
+def _pair_loaded(rows: DataFrame, rule: Rule) -> DataFrame:
+    """Rows with ``_first``: whether the first rule of a close pairs them.
+
+    Nothing comes before it on the date that a row enters, so a row pairs wherever the
+    other side has its key, whatever happens to others.
+    """
+    keys = _first_rule_keys(rule)
+    is_left = F.col("feed") == rule.left_feed
+    both = rows.select(*[k.alias(f"_key{n}") for n, k in enumerate(keys)], is_left.alias("_left")).where("_key0 IS NOT NULL").groupBy(
+        *[f"_key{n}" for n in range(len(keys))]).agg(
+        F.bool_or("_left").alias("_lefts"), F.bool_or(~F.col("_left")).alias("_rights")).where("_lefts AND _rights")
+    return rows.join(both, [k == F.col(f"_key{n}") for n, k in enumerate(keys)], "left").select(
+        *rows.columns, F.col("_lefts").isNotNull().alias("_first"))
+
+
+def _first_pairs(rows: DataFrame, rule: Rule) -> DataFrame:
+    """All pairs of rows that the first rule pairs."""
+    sides = []
+    for side, feed in (("left", rule.left_feed), ("right", rule.right_feed)):
+        keys = [k.alias(f"{side}{n}") for n, k in enumerate(_first_rule_keys(rule))]
+        sides.append(rows.where(F.col("feed") == feed).select(
+            *keys, F.col("id").alias(f"{side}_id"), F.col("txn_date").alias(f"{side}_date"), F.col("entered").alias(f"{side}_entered")))
+    return sides[0].join(sides[1], [F.col(f"left{n}") == F.col(f"right{n}") for n in range(4)]).select(
+        F.col("left_entered").alias("run_date"), F.lit(rule.name).alias("rule"), F.lit(rule.left_feed).alias("left_feed"),
+        "left_id", "left_date", "right_id", "right_date", F.col("left1").alias("amount"))
 
 
 def _first_steps(entries: DataFrame, n_rules: int) -> DataFrame:
@@ -113,25 +168,29 @@ def _in_order(rules: Sequence[Rule]) -> tuple[list[Rule], list[int]]:
     return ordered, [number for number, rule in enumerate(ordered) if rule.enabled]
 
 
-def reached_items(rows: DataFrame, changed: DataFrame, rules: Sequence[Rule], days: Sequence[dt.date]) -> DataFrame:
+def reached_items(rows: DataFrame, changed: DataFrame, rules: Sequence[Rule], folder: str) -> DataFrame:
     """The items (feed and id, as ``item``) whose close may differ once the ``changed`` ones enter on other dates.
 
-    A row's fate hangs only on rows that share a key with it, so what a change can
-    reach are the rows linked to it by keys, step by step.  All rows of an id go
-    together.  Each step reads the entries of new items only; they end when none is new.
+    A row's fate hangs only on rows that share a card and amount with it, so what a
+    change can reach are the rows linked to it in this way, step by step.  All rows of
+    an id go together.  Most items have one card and amount; only the others link
+    groups, and just those links are followed.  ``folder`` is a new shared folder.
     """
     checkpoint_root(rows.sparkSession)
     ordered, enabled = _in_order(rules)
-    placed = rows.withColumns({"_date_no": F.datediff("entered", F.lit(days[0])), "_row": F.struct("feed", "id")})
-    entries = _with_partner(_entries(placed, ordered, len(days)).where(F.col("key.rule").isin(enabled)))
-    entries = entries.select(F.col("_row").alias("item"), "key").distinct().checkpoint()
-    new = changed.select(F.struct("feed", "id").alias("item")).distinct().checkpoint()
-    found = new
-    while not new.isEmpty():
-        keys = entries.join(new, "item", "left_semi").select("key").distinct()
-        new = entries.join(keys, "key", "left_semi").select("item").distinct().join(found, "item", "left_anti").checkpoint()
-        found = found.unionByName(new)
-    return by_size(found).checkpoint()
+    placed = rows.withColumn("item", F.struct("feed", "id"))
+    uses, _ = _uses(placed, [ordered[n] for n in enabled], ["item"])
+    # Should two keys have one number, more items are settled again, with the same result.
+    uses = stored(uses.select("item", F.xxhash64("card", "amount").alias("key")), f"{folder}/uses")
+    several = uses.groupBy("item").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a <> b")
+    links = uses.join(several.select("item", "a"), "item").select("a", F.col("key").alias("b")).distinct()
+    labels = stored(component_labels(links), f"{folder}/labels")
+    items = changed.select(F.struct("feed", "id").alias("item")).distinct()
+    keys = uses.join(items, "item", "left_semi").select("key").distinct()
+    groups = keys.join(labels, F.col("key") == F.col("node")).select("label").distinct()
+    linked = labels.join(groups, "label", "left_semi").select(F.col("node").alias("key"))
+    found = uses.join(keys.unionByName(linked).distinct(), "key", "left_semi").select("item")
+    return stored(found.unionByName(items).distinct(), f"{folder}/reached")
 
 
 def settle(rows: DataFrame, rules: Sequence[Rule], days: Sequence[dt.date], folder: str) -> tuple[DataFrame, DataFrame]:
@@ -148,9 +207,12 @@ def settle(rows: DataFrame, rules: Sequence[Rule], days: Sequence[dt.date], fold
     # A rule that is switched off keeps its place, so the next one doesn't become the first.
     ordered, enabled = _in_order(rules)
     names = F.array(*[F.lit(r.name) for r in ordered])
-    rows = by_size(rows.withColumn("_date_no", F.datediff("entered", F.lit(days[0])))).select(
-        "*", F.monotonically_increasing_id().alias("_row")).checkpoint()
-    entries = _with_partner(_entries(rows, ordered, len(days)).where(F.col("key.rule").isin(enabled))).checkpoint()
+    rows = rows.withColumn("_date_no", F.datediff("entered", F.lit(days[0])))
+    first = ordered[0] if 0 in enabled and "M" not in ordered[0].feeds else None
+    rows = _pair_loaded(rows, first) if first else by_size(rows).withColumn("_first", F.lit(False))
+    rows = stored(rows.select("*", F.monotonically_increasing_id().alias("_row")), f"{folder}/rows")
+    others = rows.where("NOT _first")
+    entries = stored(_entries(others, ordered, [n for n in enabled if n or not first], len(days)), f"{folder}/entries")
     left, number = entries, 0
     while True:
         path = f"{folder}/rounds/round={number}"
@@ -171,11 +233,11 @@ def settle(rows: DataFrame, rules: Sequence[Rule], days: Sequence[dt.date], fold
               .when(expired, "expired").otherwise("open"))
     closed = (F.when(F.col("card").isNull(), F.col("entered")).when(F.col("at").isNotNull(), run_date)
               .when(expired, expiry))
-    fates = rows.join(pairing, "_row", "left").select(
-        *OPEN_ITEMS_SCHEMA.fieldNames(), "entered", closed.alias("closed"), status.alias("status"), rule.alias("rule"),
-        last.alias("until"), *extra)
+    columns = [*OPEN_ITEMS_SCHEMA.fieldNames(), "entered"]
+    fates = others.join(pairing, "_row", "left").select(
+        *columns, closed.alias("closed"), status.alias("status"), rule.alias("rule"), last.alias("until"), *extra)
 
-    paired = rows.select("_row", "feed", "id", "txn_date").join(pairing, "_row")
+    paired = others.select("_row", "feed", "id", "txn_date").join(pairing, "_row")
     lefts = paired.where("left").select(
         "at", F.col("feed").alias("left_feed"), F.col("id").alias("left_id"), F.col("txn_date").alias("left_date"))
     rights = paired.where("NOT left").select(
@@ -183,4 +245,10 @@ def settle(rows: DataFrame, rules: Sequence[Rule], days: Sequence[dt.date], fold
     pairs = lefts.join(rights, F.col("at") == F.col("_right_at")).select(
         run_date.alias("run_date"), rule.alias("rule"), "left_feed", "left_id", "left_date", "right_id", "right_date",
         F.col("at.key.amount").alias("amount"))
+    if first:
+        at_once = rows.where("_first")
+        fates = fates.unionByName(at_once.select(
+            *columns, F.col("entered").alias("closed"), F.lit("matched").alias("status"), F.lit(first.name).alias("rule"),
+            last.alias("until"), *extra))
+        pairs = pairs.unionByName(_first_pairs(at_once, first))
     return fates, pairs

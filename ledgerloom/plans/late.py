@@ -77,9 +77,9 @@ def close_reached_again(ledger: Ledger, days: Sequence[dt.date], store: CloseSto
     """
     rows = opening_rows(store.open_items(store.last_before(days[0])), days[0]).unionByName(ledger.arrivals(days[0], days[-1]))
     late = arrived_rows(ledger, days).where("load_date IS NOT NULL")
-    reached = reached_items(rows, late, ledger.rules, days)
     item = F.struct("feed", "id")
     path = store.new_attempt()
+    reached = reached_items(rows, late, ledger.rules, f"{path}/reach")
     fates, pairs = settle(rows.withColumn("item", item).join(reached, "item", "left_semi").drop("item"), ledger.rules, days, path)
     old_fates, old_pairs = store.stored_with(days[-1])
     left = F.struct(F.col("left_feed").alias("feed"), F.col("left_id").alias("id"))

@@ -71,6 +71,12 @@ def by_size(df: DataFrame, *columns: str) -> DataFrame:
     return df.hint("rebalance", *columns)
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write a frame to a new shared folder and read it back: a lineage cut in fewer bytes than a checkpoint."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class Scratch:
     """Cuts lineage with a reliable checkpoint into ``spark.checkpoint.dir``.
 
