@@ -244,7 +244,8 @@ class CloseStore:
     def write(self, path: str, fates: DataFrame, pairs: DataFrame, days: Sequence[dt.date]) -> None:
         """Store the results under a path from :meth:`new_attempt`, then commit their dates together."""
         name = path.rsplit("=", 1)[1]
-        by_size(fates, "closed").write.partitionBy("closed").parquet(f"{self.root}/rows/attempt={name}")
+        # Rows already come in partitions of a fair size; dealing them by date would shuffle the whole ledger once more.
+        fates.write.partitionBy("closed").parquet(f"{self.root}/rows/attempt={name}")
         by_size(pairs, "run_date").write.partitionBy("run_date").parquet(f"{self.root}/pairs/attempt={name}")
         (self.spark.createDataFrame([(d, name) for d in days], "run_date date, attempt string")
          .withColumn("committed_at", F.current_timestamp()).coalesce(1)
