@@ -17,7 +17,7 @@ from ledgerloom.operators.matching import rules_between
 from ledgerloom.operators.settling import MOST_DATES, settle
 from ledgerloom.plans.close import Ledger, ab_pairs, bm_pairs, date_span, opening_rows
 from ledgerloom.schemas import CONFORMED_COLUMNS, MOVEMENT_COLUMNS
-from ledgerloom.session import work_folder
+from ledgerloom.session import stored, work_folder
 from ledgerloom.sinks.tables import Database
 from ledgerloom.sources.feeds import DateLike
 
@@ -52,9 +52,10 @@ def close_into_tables(database: Database, ledger: Ledger, start: DateLike, end:
         days = dates[at:at + dates_at_once]
         opening = {feed: database.read(OPEN_TABLES[feed]) for feed in ("A", "B")}
         rows = opening_rows(opening, days[0]).unionByName(ledger.arrivals(days[0], days[-1]))
-        fates, pairs = settle(rows.withColumn("arrived", F.col("loaded")), ledger.rules, days, work_folder(database.spark, "tables"))
-        # The open tables are replaced below, and the fates come from them.
-        fates = fates.checkpoint()
+        folder = work_folder(database.spark, "tables")
+        fates, pairs = settle(rows.withColumn("arrived", F.col("loaded")), ledger.rules, days, folder)
+        # Each table below reads them.
+        fates = stored(fates, f"{folder}/fates")
         database.append("ec_match", ab_pairs(pairs), stage=F.col("rule"))
         database.append("cm_match", bm_pairs(pairs), stage=F.col("rule"))
         for feed, table in OPEN_TABLES.items():
