@@ -27,7 +27,7 @@ so a lasting open item isn't copied from day to day.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,6 +40,9 @@ from ledgerloom.session import by_size, checkpoint_root, stored
 # Dates are bits of a 64-bit number while they are settled; longer spans are closed in several parts.
 MOST_DATES = 60
 
+# What the copies that were paired with one another have in common.
+GROUP = ["run_date", "rule", "card", "day", "amount"]
+
 
 def entering(rows: DataFrame, feed: str, entered: Column, loaded: bool | Column, keep: Sequence[str] = ()) -> DataFrame:
     """Rows of a feed with the close that they enter; only loaded rows take part in its first rule."""
@@ -168,6 +171,43 @@ def _in_order(rules: Sequence[Rule]) -> tuple[list[Rule], list[int]]:
     return ordered, [number for number, rule in enumerate(ordered) if rule.enabled]
 
 
+def of_rule(rules: Sequence[Rule], value: Callable[[Rule], Column]) -> Column:
+    """``value(rule)`` for the rule that settled a row; NULL without one."""
+    return F.coalesce(*[F.when(F.col("rule") == r.name, value(r)) for r in rules], F.lit(None))
+
+
+def paired_copies(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Settled row copies that were paired, each with its side and the ``GROUP`` that it belongs to.
+
+    All copies on the left of a group are paired with all on its right.  So these rows
+    hold every pair, while their number doesn't grow with that of the pairs.
+    """
+    left = of_rule(rules, lambda r: F.col("feed") == r.left_feed)
+    card = of_rule(rules, lambda r: F.when(F.col("feed") == r.left_feed, F.col(r.left_key)).otherwise(F.col(r.right_key)))
+    day = of_rule(rules, lambda r: F.col("txn_date") if r.same_date else F.lit(None).cast("date"))
+    return rows.where("status = 'matched'").select(
+        F.col("closed").alias("run_date"), "rule", card.cast("string").alias("card"), day.cast("date").alias("day"), "amount",
+        left.cast("boolean").alias("left"), "feed", "id", "txn_date")
+
+
+def across(copies: DataFrame, *columns: str) -> DataFrame:
+    """Every left row of a group with every right one: its run date, rule and amount, and ``columns`` of both sides."""
+    lefts, rights = [copies.where(F.col("left") == F.lit(side == "left")).select(
+        *[F.col(c).alias(f"_{side}_{c}") for c in GROUP], *[F.col(c).alias(f"{side}_{c}") for c in columns])
+        for side in ("left", "right")]
+    # Rules without dates leave the day empty.
+    same = [F.col(f"_left_{c}").eqNullSafe(F.col(f"_right_{c}")) if c == "day" else F.col(f"_left_{c}") == F.col(f"_right_{c}")
+            for c in GROUP]
+    return lefts.join(rights, same).select(
+        *[F.col(f"_left_{c}").alias(c) for c in ("run_date", "rule", "amount")], *[f"{side}_{c}" for side in ("left", "right") for c in columns])
+
+
+def pair_counts(copies: DataFrame) -> DataFrame:
+    """Run date, rule, amount and number of pairs of each group, counted without making the pairs."""
+    return copies.groupBy(*GROUP).agg((F.count_if("left") * F.count_if(~F.col("left"))).alias("pairs")).select(
+        "run_date", "rule", "amount", "pairs")
+
+
 def reached_items(rows: DataFrame, changed: DataFrame, rules: Sequence[Rule], folder: str) -> DataFrame:
     """The items (feed and id, as ``item``) whose close may differ once the ``changed`` ones enter on other dates.
 

@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom.operators.matching import Rule, load_rules
-from ledgerloom.operators.settling import MOST_DATES, entering, settle
+from ledgerloom.operators.settling import MOST_DATES, across, entering, paired_copies, settle
 from ledgerloom.schemas import AMOUNT_TYPE, CONFORMED_COLUMNS, FEED_TABLES, OPEN_ITEMS_SCHEMA, TOTAL_TYPE
-from ledgerloom.session import Scratch, by_size
+from ledgerloom.session import Scratch
 from ledgerloom.sources.feeds import DateLike, as_date, load_backlog, load_column_maps, load_feed
 from ledgerloom.sources.tables import read_table
 
@@ -43,15 +43,16 @@ ROW_SCHEMA = T.StructType([
     T.StructField("rule", T.StringType()),
     T.StructField("until", T.DateType()),     # the last date closed together with this row
 ])
-PAIR_SCHEMA = T.StructType([
+PAIRED_SCHEMA = T.StructType([
     T.StructField("run_date", T.DateType()),
     T.StructField("rule", T.StringType()),
-    T.StructField("left_feed", T.StringType()),
-    T.StructField("left_id", T.LongType()),
-    T.StructField("left_date", T.DateType()),
-    T.StructField("right_id", T.LongType()),
-    T.StructField("right_date", T.DateType()),
+    T.StructField("card", T.StringType()),    # by which the rule paired the row
+    T.StructField("day", T.DateType()),       # NULL for a rule without dates
     T.StructField("amount", AMOUNT_TYPE),
+    T.StructField("left", T.BooleanType()),
+    T.StructField("feed", T.StringType()),
+    T.StructField("id", T.LongType()),
+    T.StructField("txn_date", T.DateType()),
 ])
 COMMIT_SCHEMA = T.StructType([
     T.StructField("run_date", T.DateType()),
@@ -65,6 +66,13 @@ def date_span(start: DateLike, end: DateLike) -> list[dt.date]:
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
 
 
+def all_pairs(paired: DataFrame) -> DataFrame:
+    """The pairs that groups of paired copies stand for."""
+    return across(paired, "feed", "id", "txn_date").select(
+        "run_date", "rule", "left_feed", "left_id", F.col("left_txn_date").alias("left_date"),
+        "right_id", F.col("right_txn_date").alias("right_date"), "amount")
+
+
 def ab_pairs(pairs: DataFrame) -> DataFrame:
     """A-B pairs: run_date, rule, B's txn_date, a_id, b_id."""
     return pairs.where("left_feed = 'A'").select(
@@ -203,6 +211,9 @@ class Attempt:
 class CloseStore:
     """Closed dates: the fate of every row copy, and the pairs.
 
+    Pairs are stored as groups: one row for each paired copy, with what its group
+    shares.  A card with n equal rows on either side takes 2n rows, not n * n.
+
     ``rows/attempt=X`` and ``pairs/attempt=X`` hold what one call wrote for one or
     more dates, rows partitioned by the date that closed them and pairs by run date;
     ``commits`` is an append-only log that names the attempt of each closed date and
@@ -241,12 +252,13 @@ class CloseStore:
         """A folder for the steps of one call, whose name also names its results."""
         return f"{self.root}/closes/attempt={kind}-{uuid.uuid4().hex}"
 
-    def write(self, path: str, fates: DataFrame, pairs: DataFrame, days: Sequence[dt.date]) -> None:
-        """Store the results under a path from :meth:`new_attempt`, then commit their dates together."""
+    def write(self, path: str, fates: DataFrame, rules: Sequence[Rule], days: Sequence[dt.date]) -> None:
+        """Store what ``rules`` made of each row under a path from :meth:`new_attempt`, then commit the dates together."""
         name = path.rsplit("=", 1)[1]
         # Rows already come in partitions of a fair size; dealing them by date would shuffle the whole ledger once more.
         fates.write.partitionBy("closed").parquet(f"{self.root}/rows/attempt={name}")
-        by_size(pairs, "run_date").write.partitionBy("run_date").parquet(f"{self.root}/pairs/attempt={name}")
+        written = self.spark.read.schema(ROW_SCHEMA).parquet(f"{self.root}/rows/attempt={name}")
+        paired_copies(written, rules).write.partitionBy("run_date").parquet(f"{self.root}/pairs/attempt={name}")
         (self.spark.createDataFrame([(d, name) for d in days], "run_date date, attempt string")
          .withColumn("committed_at", F.current_timestamp()).coalesce(1)
          .write.mode("append").json(f"{self.root}/commits"))
@@ -257,10 +269,10 @@ class CloseStore:
         rows = opening_rows(backlog, before).select(
             *OPEN_ITEMS_SCHEMA.fieldNames(), "entered", F.lit(None).cast("date").alias("closed"), F.lit("open").alias("status"),
             F.lit(None).cast("string").alias("rule"), F.lit(before).alias("until"))
-        self.write(self.new_attempt("opening"), rows, self.spark.createDataFrame([], PAIR_SCHEMA), [before])
+        self.write(self.new_attempt("opening"), rows, [], [before])
 
     def _read(self, name: str, schema: T.StructType, attempts: Iterable[Attempt]) -> DataFrame:
-        """Stored rows or pairs of some attempts, each up to its last valid date."""
+        """Stored rows or paired copies of some attempts, each up to its last valid date."""
 
         def stored(some: list[Attempt]) -> DataFrame:
             reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
@@ -286,14 +298,18 @@ class CloseStore:
         """Every row copy with the closes that it entered and left; an open one appears again in the next part."""
         return self._read("rows", ROW_SCHEMA, (a for a in self._attempts().values() if not a.opening))
 
+    def paired(self) -> DataFrame:
+        """Every paired row copy with its side and group; all lefts of a group are paired with all its rights."""
+        return self._read("pairs", PAIRED_SCHEMA, (a for a in self._attempts().values() if not a.opening))
+
     def pairs(self) -> DataFrame:
         """Every pair with its rule, run date and common amount."""
-        return self._read("pairs", PAIR_SCHEMA, (a for a in self._attempts().values() if not a.opening))
+        return all_pairs(self.paired())
 
     def stored_with(self, date: dt.date) -> tuple[DataFrame, DataFrame]:
         """The rows and pairs that were stored together with one closed date."""
         attempt = self._attempts()[date]
-        return self._read("rows", ROW_SCHEMA, [attempt]), self._read("pairs", PAIR_SCHEMA, [attempt])
+        return self._read("rows", ROW_SCHEMA, [attempt]), all_pairs(self._read("pairs", PAIRED_SCHEMA, [attempt]))
 
     def final_rows(self) -> DataFrame:
         """Every row copy once, with its state after the last close."""
@@ -383,5 +399,6 @@ def close_span(ledger: Ledger, start: DateLike, end: DateLike, store: CloseStore
         opening = store.open_items(store.last_before(days[0]))
         rows = opening_rows(opening, days[0]).unionByName(ledger.arrivals(days[0], days[-1]))
         path = store.new_attempt()
-        store.write(path, *settle(rows, ledger.rules, days, path), days)
+        fates, _ = settle(rows, ledger.rules, days, path)
+        store.write(path, fates, ledger.rules, days)
     return store

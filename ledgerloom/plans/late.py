@@ -80,12 +80,10 @@ def close_reached_again(ledger: Ledger, days: Sequence[dt.date], store: CloseSto
     item = F.struct("feed", "id")
     path = store.new_attempt()
     reached = reached_items(rows, late, ledger.rules, f"{path}/reach")
-    fates, pairs = settle(rows.withColumn("item", item).join(reached, "item", "left_semi").drop("item"), ledger.rules, days, path)
-    old_fates, old_pairs = store.stored_with(days[-1])
-    left = F.struct(F.col("left_feed").alias("feed"), F.col("left_id").alias("id"))
-    kept_fates, kept_pairs = [old.withColumn("item", of).join(reached, "item", "left_anti").drop("item")
-                              for old, of in ((old_fates, item), (old_pairs, left))]
-    store.write(path, kept_fates.unionByName(fates), kept_pairs.unionByName(pairs), days)
+    fates, _ = settle(rows.withColumn("item", item).join(reached, "item", "left_semi").drop("item"), ledger.rules, days, path)
+    old_fates, _ = store.stored_with(days[-1])
+    kept = old_fates.withColumn("item", item).join(reached, "item", "left_anti").drop("item")
+    store.write(path, kept.unionByName(fates), ledger.rules, days)
     return reached
 
 
@@ -99,8 +97,8 @@ def restate(ledger: Ledger, days: Sequence[dt.date], store: CloseStore) -> DataF
     if store.last_before(days[0]) is None:
         store.begin(ledger.backlog(), days[0])
     path = store.new_attempt()
-    fates, pairs = close_as_arrived(ledger, days, store.open_items(store.last_before(days[0])), path)
-    store.write(path, fates.drop("load_date"), pairs, days)
+    fates, _ = close_as_arrived(ledger, days, store.open_items(store.last_before(days[0])), path)
+    store.write(path, fates.drop("load_date"), ledger.rules, days)
     _, before = store.stored_with(days[-1])
     close_reached_again(ledger, days, store)
     _, after = store.stored_with(days[-1])

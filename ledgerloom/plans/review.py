@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.matching import Rule, load_rules, rules_between, usable_key
+from ledgerloom.operators.settling import GROUP, of_rule, paired_copies
 from ledgerloom.plans.jobs import SPAN_END, near_miss_review, span_store
 from ledgerloom.schemas import TOTAL_TYPE
 from ledgerloom.session import work_folder
@@ -24,25 +25,15 @@ CARD_KEYS = ("card", "reissued_card", "parent_card")
 # settled groups
 
 
-def _of_rule(rules: Sequence[Rule], value) -> Column:
-    """``value(rule)`` for the rule that settled a row."""
-    return F.coalesce(*[F.when(F.col("rule") == r.name, value(r)) for r in rules])
-
-
 def group_surplus(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Groups of rows settled together that hold more ids on one side than on the other.
 
     ``rows`` are stored row copies.  A group shares run date, rule, card, amount and,
     for dated rules, transaction date.  An id delivered twice counts once.
     """
-    left = _of_rule(rules, lambda r: F.col("feed") == r.left_feed)
-    card = _of_rule(rules, lambda r: F.when(F.col("feed") == r.left_feed, F.col(r.left_key)).otherwise(F.col(r.right_key)))
-    date = _of_rule(rules, lambda r: F.col("txn_date") if r.same_date else F.lit(None).cast("date"))
-    keys = ["run_date", "rule", "card", "txn_date", "amount"]
-    ids = rows.where("status = 'matched'").select(
-        F.col("closed").alias("run_date"), "rule", card.alias("card"), date.alias("txn_date"), "amount",
-        left.alias("left"), "id").distinct()
-    groups = ids.groupBy(*keys).agg(F.count_if("left").alias("left_ids"), F.count_if(~F.col("left")).alias("right_ids"))
+    ids = paired_copies(rows, rules).select(*GROUP, "left", "id").distinct()
+    groups = ids.withColumnRenamed("day", "txn_date").groupBy("run_date", "rule", "card", "txn_date", "amount").agg(
+        F.count_if("left").alias("left_ids"), F.count_if(~F.col("left")).alias("right_ids"))
     surplus = F.col("amount") * (F.col("left_ids") - F.col("right_ids")).cast("decimal(12,0)")
     return groups.where("left_ids <> right_ids").withColumn("surplus_amount", surplus.cast(TOTAL_TYPE))
 
@@ -66,7 +57,7 @@ def movement_causes(rows: DataFrame, feed_b: DataFrame, rules: Sequence[Rule]) -
     open_m = rows.where("feed = 'M' AND status = 'open'").select(
         F.col("entered").alias("run_date"), F.col("id").alias("m_id"), "txn_date", "card", "amount")
     ordered = rules_between(rules, {"A", "B"})
-    order = _of_rule(ordered, lambda r: F.struct(F.lit(r.order).alias("order"), F.lit(r.name).alias("name")))
+    order = of_rule(ordered, lambda r: F.struct(F.lit(r.order).alias("order"), F.lit(r.name).alias("name")))
     settled = (rows.where("feed = 'B' AND status = 'matched' AND closed = entered AND txn_date = entered")
                .where(F.col("rule").isin([r.name for r in ordered]))
                .groupBy(F.col("closed").alias("run_date"), "card", "amount")

@@ -8,7 +8,8 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 import golden as g
-from ledgerloom.operators.settling import entering, reached_items, settle
+from ledgerloom.operators.settling import entering, pair_counts, reached_items, settle
+from ledgerloom.plans.close import CloseStore
 from ledgerloom.schemas import CONFORMED_SCHEMA
 from ledgerloom.session import work_folder
 
@@ -39,3 +40,18 @@ def test_a_late_row_reaches_the_end_of_a_long_chain(spark):
     late = spark.createDataFrame([("B", 100)], "feed string, id long")
     found = reached_items(_entering(spark, a, b), late, g.DEFAULT_RULES, work_folder(spark, f"test-{uuid.uuid4().hex}"))
     assert sorted(r["item"]["id"] for r in found.collect()) == [*range(n), *range(100, 100 + n)]
+
+
+def test_equal_rows_of_a_card_are_stored_once_each_however_many_pairs_they_make(spark):
+    # Made-up rows: one card with 30 equal rows on either side.
+    n = 30
+    a, b = ([(first + i, "c", g.D1, Decimal("5.00"), None, None) for i in range(n)] for first in (1, 1000))
+    store = CloseStore(spark, work_folder(spark, f"test-groups-{uuid.uuid4().hex}"))
+    path = store.new_attempt()
+    fates, _ = settle(_entering(spark, a, b), g.DEFAULT_RULES, [g.D1], path)
+    store.write(path, fates, g.DEFAULT_RULES, [g.D1])
+    stored = spark.read.parquet(f"{store.root}/pairs")
+    assert stored.count() == 2 * n
+    assert {(r["left_id"], r["right_id"]) for r in store.pairs().collect()} == {(i, 1000 + j) for i in range(1, n + 1) for j in range(n)}
+    assert store.pairs().count() == n * n
+    assert [r["pairs"] for r in pair_counts(store.paired()).collect()] == [n * n]
