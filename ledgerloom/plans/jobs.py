@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import audit, joins, matching, transforms
-from ledgerloom.operators.settling import MOST_DATES, entering, settle
+from ledgerloom.operators.settling import MOST_DATES, entering, pair_counts, settle
 from ledgerloom.plans import late, named_tables, reports
 from ledgerloom.plans.close import CloseStore, Ledger, ab_pairs, close_span, daily_close, date_span
 from ledgerloom.schemas import CONFORMED_COLUMNS, MOVEMENT_COLUMNS, OPEN_ITEMS_SCHEMA
@@ -342,9 +342,9 @@ def close_date_range(spark: SparkSession, tables_dir: str, start=SPAN_START, end
     """
     store = span_store(spark, tables_dir, start, end, root)
     rule_names = [r.name for r in _ledger(spark, tables_dir).rules]
-    marks = (store.pairs().select("run_date", F.col("rule").alias("measure"))
-             .unionByName(store.results("exception").select("run_date", F.col("reason").alias("measure"))))
-    counts = marks.groupBy("run_date", "measure").agg(F.count("*").alias("value")).unionByName(
+    marks = (pair_counts(store.paired()).select("run_date", F.col("rule").alias("measure"), F.col("pairs").alias("n"))
+             .unionByName(store.results("exception").select("run_date", F.col("reason").alias("measure"), F.lit(1).cast("long").alias("n"))))
+    counts = marks.groupBy("run_date", "measure").agg(F.sum("n").alias("value")).unionByName(
         store.open_totals(_dates_and_feeds(spark, start, end)).select(
             "run_date", F.concat(F.lit("open_"), F.lower("feed")).alias("measure"), F.col("rows").alias("value")))
     grid = reports.label_grid(reports.date_grid(spark, start, end), "measure",
@@ -423,7 +423,7 @@ def match_rate_by_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs and distinct ids per rule over the span, every rule listed."""
     store = span_store(spark, tables_dir)
     names = [r.name for r in _ledger(spark, tables_dir).rules]
-    return reports.match_rate_by_rule(store.results("ab_pair"), store.results("bm_pair"), names)
+    return reports.match_rate_by_rule(store.paired(), names)
 
 
 def backlog_aging(spark: SparkSession, tables_dir: str, as_of=SPAN_END) -> DataFrame:
@@ -507,12 +507,12 @@ def paired_amount_by_rule(spark: SparkSession, tables_dir: str, start=SPAN_START
     """Pairs and paired amounts per run date and rule."""
     store, rules = span_store(spark, tables_dir, start, end), _ledger(spark, tables_dir).rules
     grid = reports.label_grid(reports.date_grid(spark, start, end), "rule", [r.name for r in rules])
-    return reports.paired_amounts(store.pairs(), store.rows(), grid, [r.name for r in rules if "M" in r.feeds])
+    return reports.paired_amounts(store.paired(), store.rows(), grid, [r.name for r in rules if "M" in r.feeds])
 
 
 def open_item_age_at_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long rows had waited when a close paired them, per rule."""
-    return reports.age_at_match(span_store(spark, tables_dir).pairs())
+    return reports.age_at_match(span_store(spark, tables_dir).paired())
 
 
 def near_miss_review(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.settling import GROUP, across, pair_counts
 from ledgerloom.schemas import CONFORMED_COLUMNS, LOAD_TIME_COLUMN, TOTAL_TYPE
 from ledgerloom.sources.feeds import ColumnMapping, DateLike, as_date
 
@@ -100,13 +101,13 @@ def open_items_by_channel(open_b: DataFrame, raw_b: DataFrame, id_column: str =
 # over pairs and exceptions
 
 
-def match_rate_by_rule(ab_pairs: DataFrame, bm_pairs: DataFrame, rule_names: Sequence[str]) -> DataFrame:
+def match_rate_by_rule(paired: DataFrame, rule_names: Sequence[str]) -> DataFrame:
     """Pairs and distinct left / right ids per rule, every rule listed (zeros kept)."""
-    pairs = (ab_pairs.select("rule", F.col("a_id").alias("l"), F.col("b_id").alias("r"))
-             .unionByName(bm_pairs.select("rule", F.col("b_id").alias("l"), F.col("m_id").alias("r"))))
-    stats = pairs.groupBy("rule").agg(F.count(F.lit(1)).alias("pairs"), F.countDistinct("l").alias("left_ids"),
-                                      F.countDistinct("r").alias("right_ids"))
-    names = ab_pairs.sparkSession.createDataFrame([(n,) for n in rule_names], "rule string")
+    made = pair_counts(paired).groupBy("rule").agg(F.sum("pairs").alias("pairs"))
+    ids = paired.select("rule", "left", "id").distinct().groupBy("rule").agg(
+        F.count_if("left").alias("left_ids"), F.count_if(~F.col("left")).alias("right_ids"))
+    stats = made.join(ids, "rule")
+    names = paired.sparkSession.createDataFrame([(n,) for n in rule_names], "rule string")
     return names.join(stats, "rule", "left").select(
         "rule", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("pairs", "left_ids", "right_ids")])
 
@@ -244,12 +245,13 @@ def card_edges(frames: Sequence[DataFrame]) -> tuple[DataFrame, DataFrame]:
 # over the rows and pairs of closes
 
 
-def paired_amounts(pairs: DataFrame, rows: DataFrame, grid: DataFrame, movement_rules: Sequence[str]) -> DataFrame:
+def paired_amounts(paired: DataFrame, rows: DataFrame, grid: DataFrame, movement_rules: Sequence[str]) -> DataFrame:
     """Pairs and paired amounts per run date and rule; each paired row copy counts once for its side.
 
     ``grid`` holds the run_date and rule of every result row.
     """
-    made = pairs.groupBy("run_date", "rule").agg(F.count("*").alias("pairs"), _total().alias("pair_amount"))
+    made = pair_counts(paired).groupBy("run_date", "rule").agg(
+        F.sum(F.col("amount") * F.col("pairs").cast("decimal(18,0)")).cast(TOTAL_TYPE).alias("pair_amount"), F.sum("pairs").alias("pairs"))
     left = (F.col("feed") == "A") | ((F.col("feed") == "B") & F.col("rule").isin(list(movement_rules)))
     sides = rows.where("status = 'matched'").groupBy(F.col("closed").alias("run_date"), "rule").agg(
         F.sum(F.when(left, F.col("amount"))).cast(TOTAL_TYPE).alias("left_amount"),
@@ -260,10 +262,12 @@ def paired_amounts(pairs: DataFrame, rows: DataFrame, grid: DataFrame, movement_
         *[F.coalesce(c, zero_total()).alias(c) for c in ("pair_amount", "left_amount", "right_amount")])
 
 
-def age_at_match(pairs: DataFrame) -> DataFrame:
+def age_at_match(paired: DataFrame) -> DataFrame:
     """Pairs per rule and days from either row's transaction date to the close that paired them."""
-    return pairs.groupBy("rule", F.datediff("run_date", "left_date").alias("left_days"),
-                         F.datediff("run_date", "right_date").alias("right_days")).agg(F.count("*").alias("pairs"))
+    dates = paired.groupBy(*GROUP, "left", "txn_date").agg(F.count("*").alias("copies"))
+    return across(dates, "txn_date", "copies").groupBy(
+        "rule", F.datediff("run_date", "left_txn_date").alias("left_days"), F.datediff("run_date", "right_txn_date").alias("right_days")
+    ).agg(F.sum(F.col("left_copies") * F.col("right_copies")).alias("pairs"))
 
 
 def near_misses(a: DataFrame, b: DataFrame, days: int = 3, amount: int = 1) -> DataFrame:
