@@ -515,11 +515,16 @@ def open_item_age_at_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.age_at_match(span_store(spark, tables_dir).paired())
 
 
-def near_miss_review(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Likely counterparts of A and B rows that no rule paired, for those who clear exceptions."""
+def unpaired_items(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The A and the B rows that no rule paired over the span: still open, or expired."""
     left = _closing(spark, tables_dir)
     expired = _exceptions(spark, tables_dir).where("reason = 'expired'").select(*left.columns)
-    return reports.near_misses(left.where("feed = 'A'"), left.where("feed = 'B'").unionByName(expired))
+    return left.where("feed = 'A'"), left.where("feed = 'B'").unionByName(expired)
+
+
+def near_miss_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Likely counterparts of A and B rows that no rule paired, for those who clear exceptions."""
+    return reports.near_misses_of_all(*unpaired_items(spark, tables_dir))
 
 
 def ledger_rollforward(spark: SparkSession, tables_dir: str, start=SPAN_START, end=SPAN_END,

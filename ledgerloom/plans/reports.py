@@ -296,6 +296,25 @@ def near_misses(a: DataFrame, b: DataFrame, days: int = 3, amount: int = 1) -> D
     ).where((F.abs("day_diff") <= days) & (F.abs("amount_diff") <= amount)).distinct()
 
 
+def alike(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Items in groups of equal ones: each id with the smallest id of its group, and the rows of those smallest ids.
+
+    Items are equal if their rows agree in card, date and amount.
+    """
+    items = rows.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("card", "txn_date", "amount"))).alias("kinds"))
+    items = items.withColumn("group", F.min("id").over(Window.partitionBy("kinds")))
+    return items.select("group", "id"), items.where("id = group").select("id", F.explode("kinds").alias("kind")).select("id", "kind.*")
+
+
+def near_misses_of_all(a: DataFrame, b: DataFrame) -> DataFrame:
+    """The near misses of all items, found between groups of equal ones and only then written out for each pair of items."""
+    (a_items, a_rows), (b_items, b_rows) = alike(a), alike(b)
+    near = near_misses(a_rows, b_rows).withColumnsRenamed({"a_id": "a", "b_id": "b"})
+    return (near.join(a_items.select(F.col("group").alias("a"), F.col("id").alias("a_id")), "a")
+            .join(b_items.select(F.col("group").alias("b"), F.col("id").alias("b_id")), "b")
+            .select("a_id", "b_id", "day_diff", "amount_diff", "same_card"))
+
+
 def rollforward(movements: DataFrame, totals: DataFrame, grid: DataFrame) -> DataFrame:
     """Rows and amount per run date, feed and movement; ``grid`` holds every combination.
 

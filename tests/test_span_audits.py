@@ -77,6 +77,18 @@ def test_near_misses_differ_slightly(spark):
         (1, 10, 3, Decimal("1.00"), False), (1, 12, -3, Decimal("-1.00"), True)]
 
 
+def test_near_misses_of_equal_items_are_found_once(spark):
+    # Made-up open items for the test; id 1 was delivered twice, with two dates.
+    schema = "id long, card string, txn_date date, amount decimal(18,2)"
+    a = [(n, "c", dt.date(2026, 3, 10), Decimal("10.50")) for n in range(1, 31)] + [(1, " c", dt.date(2026, 3, 9), Decimal("10.50"))]
+    b = [(n, "c", dt.date(2026, 3, 12), Decimal("10.00")) for n in range(100, 140)]
+    frames = [spark.createDataFrame(rows, schema) for rows in (a, b)]
+    want = {(x[0], y[0], (y[2] - x[2]).days, Decimal("-0.50"), x[1] == y[1]) for x in a for y in b}
+    assert sorted(map(tuple, reports.near_misses_of_all(*frames).collect())) == sorted(want)
+    # Two groups of equal items in A and one in B; id 1 has two rows.
+    assert reports.near_misses(*[reports.alike(rows)[1] for rows in frames]).count() == 3
+
+
 def test_first_pass_rejects_rows_without_a_card(spark):
     # Made-up rows for the test.
     schema = "id long, card string, txn_date date, amount decimal(18,2)"
