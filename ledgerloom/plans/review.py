@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.matching import Rule, load_rules, rules_between, usable_key
 from ledgerloom.operators.settling import GROUP, of_rule, paired_copies
-from ledgerloom.plans.jobs import SPAN_END, near_miss_review, span_store
+from ledgerloom.plans.jobs import SPAN_END, span_store, unpaired_items
+from ledgerloom.plans.reports import alike, near_misses
 from ledgerloom.schemas import TOTAL_TYPE
 from ledgerloom.session import work_folder
 from ledgerloom.sources.feeds import load_feed
@@ -120,30 +121,70 @@ def rule_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 # proposals
 
 
-def one_to_one(near: DataFrame) -> DataFrame:
+def _next_proposals(links: DataFrame, a: DataFrame, b: DataFrame) -> DataFrame:
+    """Near misses that surely are accepted next: a_id, b_id and their difference.
+
+    ``links`` holds the near misses between groups of equal items, ``a`` and ``b`` the
+    items that are left.  Where some groups of A are the closest to some of B and the
+    other way round, each with each, their items are paired in the order of their ids,
+    all at once.  Elsewhere a pair is accepted if it comes first for both of its items.
+    """
+    heads = [side.groupBy(F.col("group").alias(name)).agg(F.min("id").alias(f"{name}_head")) for name, side in (("a", a), ("b", b))]
+    order = F.struct("level", "a_head", "b_head")
+    links = links.join(heads[0], "a").join(heads[1], "b").withColumn("order", order).withColumns(
+        {f"{n}_first": F.min("order").over(Window.partitionBy(n)) for n in ("a", "b")})
+    # The closest partners of each group.
+    near = links.where("level = a_first.level OR level = b_first.level").withColumns({
+        "of_a": F.sort_array(F.collect_set(F.when(F.col("level") == F.col("a_first.level"), F.col("b"))).over(Window.partitionBy("a"))),
+        "of_b": F.sort_array(F.collect_set(F.when(F.col("level") == F.col("b_first.level"), F.col("a"))).over(Window.partitionBy("b")))})
+    mutual = near.where("level = a_first.level AND level = b_first.level")
+    for own, partners, theirs in (("a", "of_a", "of_b"), ("b", "of_b", "of_a")):
+        group = Window.partitionBy(own)
+        mutual = mutual.withColumn(f"{own}_whole", (F.count("*").over(group) == F.size(partners))
+                                   & (F.min(theirs).over(group) == F.max(theirs).over(group)))
+    mutual = mutual.withColumns({"whole": F.col("a_whole") & F.col("b_whole"), "set": F.col("of_b")[0]}).select(
+        "a", "b", "a_head", "b_head", "difference", "whole", "set", F.expr("order = a_first AND order = b_first").alias("first")).checkpoint()
+    whole = mutual.where("whole")
+    numbered = [whole.select("set", F.col(name).alias("group")).distinct().join(side, "group").select(
+        "set", F.row_number().over(Window.partitionBy("set").orderBy("id")).alias("n"), F.col("group").alias(name), F.col("id").alias(f"{name}_id"))
+        for name, side in (("a", a), ("b", b))]
+    together = numbered[0].join(numbered[1], ["set", "n"]).join(whole.select("a", "b", "difference"), ["a", "b"])
+    return together.select("a_id", "b_id", "difference").unionByName(mutual.where("first AND NOT whole").select(
+        F.col("a_head").alias("a_id"), F.col("b_head").alias("b_id"), "difference"))
+
+
+def one_to_one(near: DataFrame, a: DataFrame | None = None, b: DataFrame | None = None) -> DataFrame:
     """At most one counterpart for each item: the closest near misses first, each unless one of its items is taken.
 
     Closer means a smaller difference of amounts, then of dates, then the same card,
-    then smaller ids.  A near miss that comes first for both of its items is accepted
-    whatever happens elsewhere, so all of those are accepted at once, round by round.
-    Usually one or two rounds do; n equal items of one card on either side take n.
+    then smaller ids.  ``a`` and ``b`` may say which items are equal (see
+    :func:`reports.alike`); ``near`` then names groups, and the near misses between
+    their items aren't made.  Equal items are settled together, so the number of
+    rounds doesn't grow with them.
     """
     folder, number = work_folder(near.sparkSession, "proposals"), 0
-    rank = F.struct(F.abs("amount_diff").alias("amount"), F.abs("day_diff").alias("days"), (~F.col("same_card")).alias("other_card"),
-                    "a_id", "b_id", "amount_diff", "day_diff")
-    left = near.select("a_id", "b_id", rank.alias("rank")).checkpoint()
+    level = F.struct(F.abs("amount_diff").alias("amount"), F.abs("day_diff").alias("days"), (~F.col("same_card")).alias("other_card"))
+    links = near.groupBy(F.col("a_id").alias("a"), F.col("b_id").alias("b")).agg(
+        F.min(F.struct(level.alias("level"), "amount_diff", "day_diff")).alias("difference")).select(
+        "a", "b", "difference.level", "difference").checkpoint()
+    left = [side.checkpoint() if side is not None else links.select(F.col(name).alias("group"), F.col(name).alias("id")).distinct().checkpoint()
+            for name, side in (("a", a), ("b", b))]
     while True:
-        of_a, of_b = (left.groupBy(c).agg(F.min("rank").alias("rank")).select("rank") for c in ("a_id", "b_id"))
-        of_a.join(of_b, "rank").select("rank.*").write.parquet(f"{folder}/round={number}")
+        _next_proposals(links, *left).write.parquet(f"{folder}/round={number}")
         taken = near.sparkSession.read.parquet(f"{folder}/round={number}")
-        left = left.join(taken.select("a_id"), "a_id", "left_anti").join(taken.select("b_id"), "b_id", "left_anti").checkpoint()
-        if left.isEmpty():
+        left = [side.join(taken.select(F.col(f"{name}_id").alias("id")), "id", "left_anti").checkpoint()
+                for name, side in zip("ab", left, strict=True)]
+        for name, side in zip("ab", left, strict=True):
+            links = links.join(side.select(F.col("group").alias(name)).distinct(), name, "left_semi")
+        links = links.checkpoint()
+        if links.isEmpty():
             break
         number += 1
     return near.sparkSession.read.parquet(folder).select(
-        "a_id", "b_id", "day_diff", "amount_diff", (~F.col("other_card")).alias("same_card"))
+        "a_id", "b_id", "difference.day_diff", "difference.amount_diff", (~F.col("difference.level.other_card")).alias("same_card"))
 
 
 def proposed_settlements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One likely counterpart at most for each item that no rule paired."""
-    return one_to_one(near_miss_review(spark, tables_dir))
+    (a, a_rows), (b, b_rows) = (alike(rows) for rows in unpaired_items(spark, tables_dir))
+    return one_to_one(near_misses(a_rows, b_rows), a, b)

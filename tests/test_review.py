@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 from decimal import Decimal
 
 import golden as g
-from ledgerloom.plans import jobs, review
+from ledgerloom.plans import jobs, reports, review
 from ledgerloom.plans.close import ROW_SCHEMA
 
 DAY = dt.date(2026, 3, 10)
@@ -88,6 +88,39 @@ def test_proposals_are_those_of_going_through_the_near_misses_in_order(spark):
     assert review.one_to_one(spark.createDataFrame([], schema)).count() == 0
 
 
+def _items(draw, ids, n):
+    """Rows of which many are equal but for their ids; some ids have several rows."""
+    return [(draw.choice(ids), draw.choice(["7", " 7", "8"]), dt.date(2026, 3, draw.randint(1, 5)), Decimal(draw.randint(10, 14)) / 4)
+            for _ in range(n)]
+
+
+def test_proposals_for_equal_items(spark):
+    schema = "id long, card string, txn_date date, amount decimal(18,2)"
+    for seed in (1, 2):
+        draw = random.Random(seed)
+        a, b = _items(draw, range(60), 70), _items(draw, range(100, 150), 60)
+        near = {(x[0], y[0], (y[2] - x[2]).days, y[3] - x[3], x[1] == y[1]) for x, y in itertools.product(a, b)
+                if x[1].strip() == y[1].strip() and abs((y[2] - x[2]).days) <= 3 and abs(y[3] - x[3]) <= 1}
+        frames = [spark.createDataFrame(rows, schema) for rows in (a, b)]
+        taken, want = set(), []
+        for row in sorted(near, key=lambda r: (abs(r[3]), abs(r[2]), not r[4], r[0], r[1], r[3], r[2])):
+            if not taken & {row[0], row[1]}:
+                taken |= {row[0], row[1]}
+                want.append(row)
+        (a_items, a_rows), (b_items, b_rows) = map(reports.alike, frames)
+        found = review.one_to_one(reports.near_misses(a_rows, b_rows), a_items, b_items)
+        assert sorted(map(tuple, found.collect())) == sorted(want)
+
+
+def test_equal_items_are_proposed_in_one_round(spark, monkeypatch):
+    rounds, settle = [], review._next_proposals
+    monkeypatch.setattr(review, "_next_proposals", lambda *args: rounds.append(1) or settle(*args))
+    near = [(x, y, 1, Decimal(1), True) for x in range(20) for y in range(100, 130)]
+    found = review.one_to_one(spark.createDataFrame(near, "a_id long, b_id long, day_diff int, amount_diff decimal(18,2), same_card boolean"))
+    assert sorted((r["a_id"], r["b_id"]) for r in found.collect()) == [(x, x + 100) for x in range(20)]
+    assert len(rounds) == 1
+
+
 def test_reviews_of_a_month_agree_with_its_pairs(spark, small_tables):
     sides = defaultdict(lambda: (set(), set()))
     rules = {r.name: r for r in review.load_rules(spark, small_tables)}
