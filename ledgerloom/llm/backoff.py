@@ -9,7 +9,7 @@ from word to word, and failure arcs are taken until an arc fits.
 
 The counts behind the arcs grow with the corpus, so there is no single copy of
 the automaton.  Each block of documents asks for the counts of its own n-grams
-and builds the part of the automaton that its texts can reach.
+and builds the parts of the automaton that its texts can reach, one after another.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from ledgerloom.llm.blocks import bucket_slices, columns, in_blocks, pack, pack_sorted, table, unpack, unpack_sorted
-from ledgerloom.llm.text import hash_windows, hash_words, lower_spaced_words, text_bytes
+from ledgerloom.llm.text import hash_windows, hash_words, lower_spaced_words, slices_by_size, text_bytes
 from ledgerloom.sources.tables import read_table
 
 # The end of a text is a token too, and the state in which the next one starts; no word holds a blank.
@@ -47,6 +47,9 @@ MARGIN_BITS = 20
 
 BLOCK_BYTES = 8_000_000
 
+# An automaton is built for texts of so many tokens at once; a longer text has one of its own.
+PART_TOKENS = 200_000
+
 ASKED = columns("bucket int32, block int32, keys binary, counts binary")
 ANSWER = columns("block int32, bucket int32, totals binary")
 DISTINCT = columns("bucket int32, tokens int64, keys binary")
@@ -59,11 +62,16 @@ def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([*parts, np.empty(0, np.uint64)]), np.array([len(p) for p in parts], np.int64)
 
 
+def _firsts(keys: np.ndarray) -> np.ndarray:
+    """Where sorted keys differ from the one before."""
+    return np.append(True, keys[1:] != keys[:-1])[:len(keys)]
+
+
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct keys in order, a place of each, and the number of the key at every place."""
     places = np.argsort(keys)
     keys = keys[places]
-    new = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
+    new = _firsts(keys)
     numbers = np.empty(len(keys), np.int32)
     numbers[places] = np.cumsum(new, dtype=np.int32) - 1
     return keys[new], places[new], numbers
@@ -86,11 +94,15 @@ def _grams(tokens: np.ndarray, sizes: np.ndarray, order: int, spare: int) -> Ite
 def _ask(buckets: int, order: int, spare: int):
     def run(key: tuple, group: pa.Table) -> pa.Table:
         tokens, sizes = _tokens(text_bytes(group["text"]))
-        learn = np.repeat(group["learn"].to_numpy().astype(np.int64), sizes)
+        learn = np.repeat(group["learn"].to_numpy().astype(np.uint8), sizes)
         rows = []
         for n, (at, grams) in enumerate(_grams(tokens, sizes, order, spare)):
-            keys, inverse = np.unique(grams, return_inverse=True)
-            counts = np.bincount(inverse, learn[at], len(keys)).astype(np.uint64)
+            places = np.argsort(grams)
+            keys = grams[places]
+            first = _firsts(keys)
+            counts = np.add.reduceat(learn[at][places], np.flatnonzero(first), dtype=np.uint64) if len(keys) else keys
+            keys = keys[first]
+            del places, first
             sent = keys >> np.uint64(spare if n else 0)
             rows += [(n * buckets + b, key[0].as_py(), pack_sorted(sent[s]), pack(counts[s]))
                      for b, s in bucket_slices(keys, buckets)]
@@ -177,32 +189,46 @@ class Automaton:
         return total
 
 
+def _score_part(tokens: np.ndarray, sizes: np.ndarray, order: int, spare: int, known: list[tuple[np.ndarray, np.ndarray]],
+                total: int, distinct: int, backoff: float) -> list[np.ndarray]:
+    """Number of learned tokens, base score and score of each text; ``known`` has n-grams by length and their counts."""
+    ends = np.cumsum(sizes)
+    begins = ends - sizes
+    names, _, words = _distinct(tokens)
+    end = int(np.searchsorted(names, END))
+    shorter, parts = words, []
+    counts = [known[0][1][np.searchsorted(known[0][0], names)].astype(float)]
+    for (keys, seen), (at, grams) in zip(known[1:], islice(_grams(tokens, sizes, order, spare), 1, None), strict=True):
+        grams, found, numbers = _distinct(grams)
+        counts.append(seen[np.searchsorted(keys, grams)].astype(float))
+        places = at[found]
+        # The first text follows an end like all others.
+        parts.append((words[places], np.where(places > 0, shorter[places - 1], end), shorter[places]))
+        shorter = np.full(len(tokens), -1, np.int32)
+        shorter[at] = numbers
+    automaton = Automaton.build(counts, *([p[i] for p in parts] for i in range(3)), total, distinct, backoff)
+    start = end + 1 if order > 1 else 0
+    scores = [automaton.traverse(words[a:b].tolist(), start) for a, b in zip(begins, ends, strict=True)]
+    base = np.log10((counts[0] + 1) / (total + distinct + 1))
+    return [np.add.reduceat((counts[0][words] > 0).astype(np.int64), begins), np.add.reduceat(base[words], begins), np.array(scores)]
+
+
 def _score(buckets: int, order: int, spare: int, total: int, distinct: int, backoff: float, kept: list[str], schema: pa.Schema):
     def run(key: tuple, group: pa.Table, answers: pa.Table) -> pa.Table:
         tokens, sizes = _tokens(text_bytes(group["text"]))
-        answered = sorted(zip(answers["bucket"].to_pylist(), answers["totals"].to_pylist(), strict=True))
-        counts = [np.concatenate([np.empty(0, np.uint64)] + [unpack(t) for b, t in answered if b // buckets == n]
-                                 ).astype(float) for n in range(order)]
-        ends = np.cumsum(sizes)
-        begins = ends - sizes
-        names, _, words = _distinct(tokens)
-        end = int(np.searchsorted(names, END))
-        shorter, parts = words, []
-        for at, grams in islice(_grams(tokens, sizes, order, spare), 1, None):
-            _, found, numbers = _distinct(grams)
-            places = at[found]
-            # The first text follows an end like all others.
-            parts.append((words[places], np.where(places > 0, shorter[places - 1], end), shorter[places]))
-            shorter = np.full(len(tokens), -1, np.int32)
-            shorter[at] = numbers
-        automaton = Automaton.build(counts, *([p[i] for p in parts] for i in range(3)), total, distinct, backoff)
-        del parts, shorter
-        start = end + 1 if order > 1 else 0
-        scores = [automaton.traverse(words[a:b].tolist(), start) for a, b in zip(begins, ends, strict=True)]
-        known = np.add.reduceat((counts[0][words] > 0).astype(np.int64), begins) if len(begins) else begins
-        base = np.log10((counts[0] + 1) / (total + distinct + 1))
-        base = np.add.reduceat(base[words], begins) if len(begins) else begins.astype(float)
-        new = [sizes, known, np.full(len(sizes), total), base, scores]
+        asked, totals = answers["bucket"].to_numpy(), answers["totals"]
+        in_order = np.argsort(asked)
+        known = []
+        for n, (_, grams) in enumerate(_grams(tokens, sizes, order, spare)):
+            grams = np.sort(grams)
+            counts = [unpack(totals[i].as_py()) for i in in_order[asked[in_order] // buckets == n].tolist()]
+            known.append((grams[_firsts(grams)], np.concatenate([np.empty(0, np.uint64), *counts])))
+        # An automaton takes many times the memory of its texts, so each serves a part of the block.
+        ends = np.append(0, np.cumsum(sizes))
+        parts = [_score_part(tokens[ends[a]:ends[b]], sizes[a:b], order, spare, known, total, distinct, backoff)
+                 for a, b in slices_by_size(sizes.tolist(), PART_TOKENS)]
+        scored = [np.concatenate(p) for p in zip(*parts, strict=True)] or [np.empty(0)] * 3
+        new = [sizes, scored[0], np.full(len(sizes), total), *scored[1:]]
         return pa.table([group[c].combine_chunks() for c in kept] + [
             pa.array(v, schema.field(len(kept) + i).type) for i, v in enumerate(new)], schema=schema)
 

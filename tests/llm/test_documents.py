@@ -6,6 +6,8 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from ledgerloom.llm import backoff, byte_pairs, contamination, language, near_copies, notices, repeats, toxicity
@@ -135,6 +137,25 @@ def test_scores_use_the_two_words_before(spark, monkeypatch, block_bytes):
         assert row.score == pytest.approx(sum(np.log10(chance(path[max(0, i - 2):i], path[i])) for i in range(1, len(path))))
 
 
+def test_automata_of_a_block_are_built_for_a_few_texts_at_a_time(monkeypatch):
+    texts = pa.table({"doc_id": range(40), "text": [" ".join(random_words(i, 50, 90)) for i in range(40)], "learn": [True] * 40})
+    asked = backoff._ask(2, 3, 17)((pa.scalar(0),), texts)
+    answers = pa.concat_tables([backoff._answer((pa.scalar(b),), asked.filter(pc.field("bucket") == b)) for b in range(6)])
+    schema = pa.schema([("doc_id", pa.int64()), *[(c, pa.int64()) for c in ("n", "known", "total")],
+                        ("base", pa.float64()), ("score", pa.float64())])
+    build, sizes = backoff.Automaton.build, []
+    monkeypatch.setattr(backoff.Automaton, "build", lambda counts, *rest: sizes.append(len(counts[2])) or build(counts, *rest))
+
+    def score(tokens_at_once: int) -> list[dict]:
+        monkeypatch.setattr(backoff, "PART_TOKENS", tokens_at_once, raising=False)
+        return backoff._score(2, 3, 17, 2040, 91, 2.0, ["doc_id"], schema)((pa.scalar(0),), texts, answers).to_pylist()
+
+    whole = score(10_000)
+    del sizes[:]
+    assert score(200) == whole
+    assert max(sizes) <= 200
+
+
 def test_tokens_equal_those_of_the_tokenizers_library(spark, docs):
     tokenizer = pytest.importorskip("tokenizers").Tokenizer.from_file(byte_pairs.tokenizer_path())
     odd = ["<|endoftext|>a <|endoftext|>", "a\x1cb  \n\n c's", "z" * 3000, "é" * 33, "　x\x85", "😀 ١٢"]
