@@ -14,7 +14,9 @@ Work that no link can come from is avoided without losing one:
   n-grams of its own; a document is first compared with the best of its hubs, so
   that a large group of copies is joined by as many comparisons as it has
   members; only documents that are still apart are then compared with their
-  other hubs and with one another.
+  other hubs and with one another;
+* two of these are only paired if few enough n-grams can differ, by those that no
+  other document has and by a digest of the rest.
 """
 
 from __future__ import annotations
@@ -36,6 +38,7 @@ from ledgerloom.sources.tables import read_table
 PERCENT = 90      # two documents link when the common n-grams are at least this part of all
 WORDS = 3
 MOST_MATCHES = 8  # longest prefix extension that is considered
+FIRST_BITS = 40   # of an n-gram's hash in the first count; n-grams taken for equal only keep a document longer
 CHECK_COST = 10   # of comparing two whole sets, in units of reading one entry of the index
 
 # The ids of so few documents are broadcast (24 bytes each).
@@ -44,7 +47,8 @@ BROADCAST_ROWS = 400_000
 ASKED = columns("bucket int32, block int32, keys binary, counts binary")
 ANSWER = columns("block int32, bucket int32, totals binary")
 KEPT = columns("doc_id int64, print binary")
-PREFIXES = columns("doc_id int64, size int32, own int32, rest int32, grams binary")
+MARKS = [f"marks_{i}" for i in range(4)]
+PREFIXES = columns("doc_id int64, size int32, own int32, rest int32, grams binary, " + ", ".join(f"{m} int64" for m in MARKS))
 PRINT = T.StructField("print", T.BinaryType())
 
 
@@ -69,9 +73,11 @@ def first_look(percent: int) -> int:
 def set_prints(docs: DataFrame, words: int, part: int) -> DataFrame:
     """doc_id, n_shingles, a digest that equal sets share, and one in ``part`` of the n-grams."""
 
+    used = ~np.uint64((1 << 64 - FIRST_BITS) - 1)
+
     def measure(texts: list[bytes]) -> list[list]:
         sets = [gram_set(t, words) for t in texts]
-        return [[len(s) for s in sets], [_print(s) for s in sets], [pack(s[s % np.uint64(part) == 0]) for s in sets]]
+        return [[len(s) for s in sets], [_print(s) for s in sets], [pack(s[s % np.uint64(part) == 0] & used) for s in sets]]
 
     fields = [T.StructField("n_shingles", T.LongType()), PRINT, T.StructField("grams", T.BinaryType())]
     return add_columns(docs, lambda: measure, fields, keep=["doc_id"])
@@ -146,6 +152,16 @@ def choose_prefix(grams: np.ndarray, counts: np.ndarray, percent: int) -> tuple[
     return len(grams) - length, grams[own:max(own, length)]
 
 
+def odd_bins(grams: np.ndarray) -> list[int]:
+    """Which of 64 bins for each of ``MARKS`` hold an odd number of the n-grams, as bits.
+
+    One n-gram more or less changes one bit, so two sets differ in as many n-grams as bits, or more.
+    """
+    bins = 64 * len(MARKS)
+    odd = np.bincount((grams % np.uint64(bins)).astype(np.int64), minlength=bins) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
 def _prefixes(percent: int):
     def run(key: tuple, group: pa.Table, answers: pa.Table) -> pa.Table:
         ids, sets = _split(group)
@@ -155,7 +171,7 @@ def _prefixes(percent: int):
             if 100 * (len(s) - own) >= percent * len(s):
                 rest, grams = choose_prefix(s, counts, percent)
                 if len(grams):
-                    rows.append((i, len(s), own, rest, pack(grams)))
+                    rows.append((i, len(s), own, rest, pack(grams), *odd_bins(s[counts > 1])))
         return table(rows, PREFIXES)
 
     return run
@@ -167,6 +183,15 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     return common * 100 >= (F.col(f"{a}.size") + F.col(f"{b}.size") - common) * percent
 
 
+def _few_differ(a: str, b: str, percent: int) -> Column:
+    """Whether the n-grams that surely stand in only one of the two are few enough for a link."""
+    differ = F.col(f"{a}.own") + F.col(f"{b}.own")
+    for marks in MARKS:
+        differ += F.bit_count(F.col(f"{a}.{marks}").bitwiseXOR(F.col(f"{b}.{marks}")))
+    sizes = F.col(f"{a}.size") + F.col(f"{b}.size")
+    return (sizes - differ) * 100 >= (sizes + differ) * percent
+
+
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
 
@@ -222,13 +247,15 @@ def link_classes(docs: DataFrame, firsts: DataFrame, words: int, percent: int) -
     links = links.unionByName(_links(others, sets, percent)).checkpoint()
     labels = component_labels(links).checkpoint()
     # What is left to compare: documents of different components that share enough of their prefixes.
-    placed = index.join(labels.withColumnRenamed("node", "_node"), F.col("doc.doc_id") == F.col("_node"), "left").select(
-        "gram", "doc", F.coalesce("label", "doc.doc_id").alias("label"))
+    placed = prefixes.join(labels, F.col("doc_id") == F.col("node"), "left").select(
+        F.explode(keys("grams")).alias("gram"), F.struct("doc_id", "size", "own", "rest", *MARKS).alias("doc"),
+        F.coalesce("label", "doc_id").alias("label"))
     mixed = placed.groupBy("gram").agg(F.min("label").alias("_low"), F.max("label").alias("_high")).where("_low < _high")
     placed = placed.join(mixed.select("gram"), "gram")
     other = placed.select("gram", F.col("doc").alias("other"), F.col("label").alias("other_label"))
     apart = (placed.join(other, (placed["gram"] == other["gram"]) & (F.col("doc.doc_id") < F.col("other.doc_id"))
-                         & (F.col("label") != F.col("other_label")) & _may_link("doc", "other", percent))
+                         & (F.col("label") != F.col("other_label")) & _may_link("doc", "other", percent)
+                         & _few_differ("doc", "other", percent))
              .groupBy(F.col("doc.doc_id").alias("a"), F.col("other.doc_id").alias("b"))
              .agg(F.count("*").alias("common"), F.first(F.greatest("doc.rest", "other.rest")).alias("rest"),
                   F.first(F.col("doc.size") + F.col("other.size")).alias("sizes"))
